@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlab.operators import evaluation as ev
+from churnlab.operators.merge import upsert
 from churnlab.sources.tables import read_named
+from churnlab.workarea import run_area
 
 SCORES = "model_scores"
 MODEL = ["config_id", "model_name"]
@@ -88,3 +90,14 @@ def probability_auc(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_probability_auc(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ranking ROC area from probability buckets, for very many scored rows."""
     return _probability_auc(spark, tables_dir, exact=False)
+
+
+def scores_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge the delivered predictions into a scores table keyed by ``score_id``.
+
+    The merge keeps the latest delivery of each id (re-deliveries are
+    identical), so running it again, or on a prefix first, gives the same table.
+    """
+    area = run_area(spark, "scores")
+    scores = read_named(spark, tables_dir, SCORES)
+    return upsert(spark, scores, area.table_path("scores"), "score_id", "received_at")

@@ -81,3 +81,5 @@ a as (
 select m.config_id, m.model_name, a.score_auc
 from models m left join a on a.config_id = m.config_id and a.model_name = m.model_name
 """
+
+SCORES_UPSERT = "select distinct on (score_id) * from model_scores"

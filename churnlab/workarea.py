@@ -73,3 +73,23 @@ class RunArea:
 def run_area(spark: SparkSession, job: str, path: str | None = None) -> RunArea:
     """Open the run folder of ``job``; a new unique folder unless ``path`` is given."""
     return RunArea(spark, job, path)
+
+
+def _filesystem(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` exists on the cluster's file system."""
+    fs, p = _filesystem(spark, path)
+    return bool(fs.exists(p))
+
+
+def child_dirs(spark: SparkSession, path: str) -> list[str]:
+    """Names of the sub-folders of ``path`` (empty when it does not exist)."""
+    fs, p = _filesystem(spark, path)
+    if not fs.exists(p):
+        return []
+    return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())

@@ -78,3 +78,25 @@ def test_ranking_auc_brute_force(spark):
     df = spark.createDataFrame(rows, "label double, probability double")
     got = ev.ranking_auc(df, [], bucket_bits=2).collect()[0].score_auc
     assert abs(got - wins / (len(pos) * len(neg))) < 1e-12
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_scores_upsert(spark, request, folder):
+    tables_dir = request.getfixturevalue(folder)
+    assert_same(scores.scores_upsert(spark, tables_dir), tables_dir, sql.SCORES_UPSERT)
+
+
+def test_upsert_prefix_then_rest_is_idempotent(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from churnlab.operators.merge import upsert
+    from churnlab.sources.tables import read_named
+    from churnlab.workarea import run_area
+
+    table = run_area(spark, "upsert-test").table_path("scores")
+    rows = read_named(spark, sf001, "model_scores")
+    cut = rows.agg(F.percentile_approx("received_at", 0.5)).collect()[0][0]
+    upsert(spark, rows.filter(F.col("received_at") <= cut), table, "score_id", "received_at")
+    upsert(spark, rows.filter(F.col("received_at") > cut), table, "score_id", "received_at")
+    final = upsert(spark, rows, table, "score_id", "received_at")
+    assert_same(final, sf001, sql.SCORES_UPSERT)
