@@ -93,3 +93,17 @@ def child_dirs(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(p):
         return []
     return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
+
+
+def is_directory(spark: SparkSession, path: str) -> bool:
+    fs, p = _filesystem(spark, path)
+    return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
+
+
+def complete_subdirs(spark: SparkSession, path: str, prefix: str) -> list[str]:
+    """Sub-folders of ``path`` named ``<prefix><n>`` that hold a ``_SUCCESS`` marker."""
+    return [
+        f"{path}/{name}"
+        for name in child_dirs(spark, path)
+        if name.startswith(prefix) and path_exists(spark, f"{path}/{name}/_SUCCESS")
+    ]
