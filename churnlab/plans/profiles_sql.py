@@ -192,3 +192,56 @@ CLASS_COUNTS = f"with {CLEAN_SUBSCRIBERS} select churn, count(*) as n from clean
 
 CLASS_RATES = _class_rates(CLEAN_SUBSCRIBERS, "churn", "phone_number")
 OFFER_CLASS_RATES = _class_rates(CLEAN_OFFERS, "responded", "account_id")
+
+_NUMERIC_STATISTICS = [
+    "total_obs", "unique_obs", "missing_obs", "min", "pct_1", "pct_5", "pct_10", "pct_25",
+    "median", "average", "pct_75", "pct_85", "pct_95", "pct_99", "max",
+]
+
+CHURN_EDA_REPORTS = (
+    f"with np as (select * from ({NUMERIC_PROFILE}))\n"
+    + "\nunion all\n".join(
+        f"select 'numeric' as report, column_name, null::varchar as value, null::varchar as churn,"
+        f" '{s}' as statistic, {s}::double as number from np"
+        for s in _NUMERIC_STATISTICS
+    )
+    + f"""
+union all
+select 'class_mean', column_name, null, churn, 'average', average from ({CLASS_MEANS})
+union all
+select 'categorical', column_name, value, churn, 'count', n::double from ({CATEGORICAL_PROFILE})
+union all
+select 'class_rate', null, null, churn, 'count', count::double from ({CLASS_RATES})
+union all
+select 'class_rate', null, null, churn, 'count_pct', count_pct from ({CLASS_RATES})
+"""
+)
+
+_SPARK_TYPE = """case when data_type = 'VARCHAR' then 'string' when data_type = 'INTEGER' then 'int'
+     when data_type = 'BIGINT' then 'bigint' when data_type = 'DOUBLE' then 'double'
+     when data_type = 'BOOLEAN' then 'boolean' when data_type = 'DATE' then 'date'
+     when data_type like 'TIMESTAMP%' then 'timestamp' else lower(replace(data_type, ' ', '')) end"""
+
+
+def _columns(table: str) -> str:
+    return (
+        f"select ordinal_position::integer as position, column_name, {_SPARK_TYPE} as data_type"
+        f" from information_schema.columns where table_name = '{table}'"
+    )
+
+
+def _roles(table: str, id_column: str, target: str) -> str:
+    return f"""
+with c as ({_columns(table)})
+select position, column_name, data_type,
+       case when column_name = '{id_column}' then 'id' when column_name = '{target}' then 'target'
+            when data_type in ('string', 'boolean') then 'categorical'
+            when data_type in ('int', 'bigint', 'double') or data_type like 'decimal%' then 'continuous'
+            else 'unsupported' end as role
+from c
+"""
+
+
+SCHEMA_REPORT = _columns("subscriber_churn")
+COLUMN_ROLES = _roles("subscriber_churn", "phone_number", "churn")
+OFFER_COLUMN_ROLES = _roles("offer_responses", "account_id", "responded")

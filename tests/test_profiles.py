@@ -30,6 +30,9 @@ CASES = [
     ("offer_numeric_profile", profiles.offer_numeric_profile, sql.OFFER_NUMERIC_PROFILE),
     ("offer_categorical_profile", profiles.offer_categorical_profile, sql.OFFER_CATEGORICAL_PROFILE),
     ("offer_class_rates", profiles.offer_class_rates, sql.OFFER_CLASS_RATES),
+    ("schema_report", profiles.schema_report, sql.SCHEMA_REPORT),
+    ("column_roles", profiles.column_roles, sql.COLUMN_ROLES),
+    ("offer_column_roles", profiles.offer_column_roles, sql.OFFER_COLUMN_ROLES),
 ]
 
 
@@ -95,3 +98,11 @@ def test_approx_distinct_within_error(spark, sf001):
             assert approx[c] == exact, c
         else:
             assert abs(approx[c] - exact) <= 0.1 * exact, c
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_eda_reports_match_reference_sql(spark, request, folder):
+    from churnlab.plans import modelling
+
+    tables_dir = request.getfixturevalue(folder)
+    assert_same(modelling.churn_eda_reports(spark, tables_dir), tables_dir, sql.CHURN_EDA_REPORTS)
