@@ -21,6 +21,12 @@ def cleaned_table(spark: SparkSession, tables_dir: str, table: str, area: RunAre
     return area.write(clean(read_named(spark, tables_dir, table)), f"{table}_clean")
 
 
+def clean_rows(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
+    """The cleaned rows of ``table`` as a plan, for reports that read them once:
+    scan, de-duplication and the report then run as one job, with no copy written."""
+    return clean(read_named(spark, tables_dir, table))
+
+
 def spec_and_roles(df: DataFrame, spec: TableSpec) -> Roles:
     return assign_roles(df.schema, spec.id_column, spec.target_column)
 
@@ -29,4 +35,4 @@ def spec_for(table: str) -> TableSpec:
     return table_spec(table)
 
 
-__all__ = ["cleaned_table", "spec_and_roles", "spec_for", "read_named"]
+__all__ = ["clean_rows", "cleaned_table", "spec_and_roles", "spec_for", "read_named"]

@@ -1,8 +1,9 @@
 """Jobs that load, clean and profile a labelled table.
 
 Each job takes the session and the folder holding the tables, reads the table
-it needs, and returns a DataFrame. Jobs over "the cleaned table" write the
-cleaned rows once and profile the written copy.
+it needs, and returns a DataFrame. Reports that scan the cleaned rows several
+times write them once and profile the written copy; reports that need a single
+pass run scan, de-duplication and aggregation as one job.
 """
 
 from __future__ import annotations
@@ -13,16 +14,21 @@ from pyspark.sql import functions as F
 from churnlab.config import table_spec
 from churnlab.operators import cleaning, profiling, schema
 from churnlab.operators.quantiles import exact_percentiles
-from churnlab.plans.common import cleaned_table, spec_and_roles
+from churnlab.plans.common import clean_rows, cleaned_table, spec_and_roles
 from churnlab.sources.tables import read_named
 
 SUBSCRIBERS = "subscriber_churn"
 OFFERS = "offer_responses"
 
 
-def _continuous(spark: SparkSession, tables_dir: str, table: str = SUBSCRIBERS):
+def _continuous(spark: SparkSession, tables_dir: str, table: str = SUBSCRIBERS, passes: int = 1):
+    """The cleaned table, its spec and continuous columns. Reports that scan the
+    cleaned rows more than once get a written copy; single-pass reports the plan."""
     spec = table_spec(table)
-    df = cleaned_table(spark, tables_dir, table)
+    if passes > 1:
+        df = cleaned_table(spark, tables_dir, table)
+    else:
+        df = clean_rows(spark, tables_dir, table)
     return df, spec, list(spec_and_roles(df, spec).continuous)
 
 
@@ -106,25 +112,25 @@ def column_means(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def exact_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact percentiles 1 .. 99 of each continuous column."""
-    df, _, cont = _continuous(spark, tables_dir)
+    df, _, cont = _continuous(spark, tables_dir, passes=2)
     return exact_percentiles(df, cont)
 
 
 def numeric_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Report 1 of the cleaned subscriber table."""
-    df, _, cont = _continuous(spark, tables_dir)
+    df, _, cont = _continuous(spark, tables_dir, passes=4)
     return profiling.numeric_profile(df, cont)
 
 
 def approx_numeric_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Report 1 with percentiles of bounded rank error, for very large tables."""
-    df, _, cont = _continuous(spark, tables_dir)
+    df, _, cont = _continuous(spark, tables_dir, passes=3)
     return profiling.numeric_profile(df, cont, exact=False)
 
 
 def approx_distinct_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate distinct non-NULL values of every column of the cleaned table."""
-    df = cleaned_table(spark, tables_dir, SUBSCRIBERS)
+    df = clean_rows(spark, tables_dir, SUBSCRIBERS)
     return profiling.approx_distinct_counts(df)
 
 
@@ -133,7 +139,7 @@ def approx_distinct_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def target_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct churn values of the cleaned table, NULL included."""
-    df = cleaned_table(spark, tables_dir, SUBSCRIBERS)
+    df = clean_rows(spark, tables_dir, SUBSCRIBERS)
     return profiling.target_classes(df, table_spec(SUBSCRIBERS).target_column)
 
 
@@ -163,13 +169,13 @@ def categorical_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def class_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows per churn class of the cleaned table."""
-    df = cleaned_table(spark, tables_dir, SUBSCRIBERS)
+    df = clean_rows(spark, tables_dir, SUBSCRIBERS)
     return profiling.class_counts(df, table_spec(SUBSCRIBERS).target_column)
 
 
 def _class_rates(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
     spec = table_spec(table)
-    df = cleaned_table(spark, tables_dir, table)
+    df = clean_rows(spark, tables_dir, table)
     return profiling.class_rates(df, spec.target_column, spec.id_column)
 
 
@@ -183,7 +189,7 @@ def class_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def offer_numeric_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Report 1 of the cleaned offer-response table."""
-    df, _, cont = _continuous(spark, tables_dir, OFFERS)
+    df, _, cont = _continuous(spark, tables_dir, OFFERS, passes=4)
     return profiling.numeric_profile(df, cont)
 
 

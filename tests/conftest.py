@@ -1,11 +1,7 @@
-"""Shared fixtures: one local Spark session, the test tables, and a DuckDB
-comparison helper for jobs that have reference SQL."""
+"""Shared fixtures: one local Spark session and the folders of test tables."""
 
 from __future__ import annotations
 
-import datetime as dt
-import decimal
-import math
 import os
 import sys
 import tempfile
@@ -17,8 +13,6 @@ ROOT = Path(__file__).resolve().parents[1]
 if str(ROOT) not in sys.path:
     sys.path.insert(0, str(ROOT))
 
-TABLES = ("subscriber_churn", "offer_responses", "model_scores", "export_lines", "run_configs")
-
 
 def data_root() -> Path:
     """Folder holding the sf0.001, sf0.01, sf0.1 and odd table folders."""
@@ -57,59 +51,3 @@ def sf0001() -> str:
 @pytest.fixture(scope="session")
 def odd() -> str:
     return str(data_root() / "odd")
-
-
-def duck(tables_dir: str):
-    import duckdb
-
-    con = duckdb.connect()
-    for name in TABLES:
-        path = Path(tables_dir) / f"{name}.parquet"
-        if path.exists():
-            con.sql(f"create view {name} as select * from read_parquet('{path}')")
-    return con
-
-
-def _norm(value, digits: int):
-    if value is None:
-        return ("null",)
-    if isinstance(value, float):
-        if math.isnan(value):
-            return ("nan",)
-        if value == 0:
-            return 0.0
-        return float(f"{value:.{digits}g}")
-    if isinstance(value, decimal.Decimal):
-        return _norm(float(value), digits)
-    if isinstance(value, bool):
-        return value
-    if isinstance(value, int):
-        return float(value)
-    if isinstance(value, dt.datetime):
-        if value.tzinfo is not None:
-            value = value.astimezone(dt.timezone.utc).replace(tzinfo=None)
-        return value.isoformat()
-    if isinstance(value, (list, tuple)):
-        return tuple(_norm(v, digits) for v in value)
-    return value
-
-
-def normalise(rows, digits: int = 9):
-    return sorted((tuple(_norm(v, digits) for v in row) for row in rows), key=repr)
-
-
-def spark_rows(df):
-    return [tuple(r) for r in df.collect()]
-
-
-def duck_rows(tables_dir: str, sql: str):
-    return duck(tables_dir).sql(sql).fetchall()
-
-
-def assert_same(df, tables_dir: str, sql: str, digits: int = 9):
-    """The Spark result equals the DuckDB result as a multiset of rows."""
-    got = normalise(spark_rows(df), digits)
-    want = normalise(duck_rows(tables_dir, sql), digits)
-    assert len(got) == len(want), f"{len(got)} rows, expected {len(want)}"
-    for g, w in zip(got, want):
-        assert g == w, f"{g} != {w}"

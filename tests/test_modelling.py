@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 
 import pytest
-from conftest import assert_same, duck_rows
+from helpers import assert_same, duck_rows
 
 from churnlab.config import ModelSettings, WorkflowConfig
 from churnlab.operators import features, sampling

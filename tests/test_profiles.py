@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import assert_same
+from helpers import assert_same
 
 from churnlab.plans import profiles
 from churnlab.plans import profiles_sql as sql
@@ -64,7 +64,7 @@ def test_column_roles(spark, sf001):
 
 
 def test_approx_numeric_profile_within_rank_error(spark, sf001):
-    from conftest import duck_rows
+    from helpers import duck_rows
 
     exact = {r.column_name: r for r in profiles.numeric_profile(spark, sf001).collect()}
     approx = profiles.approx_numeric_profile(spark, sf001).collect()
@@ -88,7 +88,7 @@ def test_approx_numeric_profile_within_rank_error(spark, sf001):
 
 
 def test_approx_distinct_within_error(spark, sf001):
-    from conftest import duck_rows
+    from helpers import duck_rows
 
     approx = {r.column_name: r.approx_distinct for r in profiles.approx_distinct_count(spark, sf001).collect()}
     assert list(approx) == sql.SUBSCRIBER_COLUMNS

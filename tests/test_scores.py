@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import assert_same, duck_rows
+from helpers import assert_same, duck_rows
 
 from churnlab.operators import evaluation as ev
 from churnlab.plans import scores

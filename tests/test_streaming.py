@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 
 import pytest
-from conftest import assert_same
+from helpers import assert_same
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
