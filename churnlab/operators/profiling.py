@@ -13,15 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from churnlab.functions import (
-    as_double,
-    category_text,
-    exact_text,
-    is_float_type,
-    is_missing,
-    mean_of,
-    qcol,
-)
+from churnlab.functions import category_text, exact_text, is_missing, mean_of, qcol
 from churnlab.operators.quantiles import (
     PERCENTILE_COLUMNS,
     PERCENTILES,
@@ -251,21 +243,35 @@ def categorical_profile(df: DataFrame, categorical: list[str], target: str, clas
     return grouped.select("column_name", "value", F.inline(cells))
 
 
-def is_floating(df: DataFrame, column: str) -> bool:
-    return is_float_type(_types(df)[column])
+def class_column_name(value) -> str:
+    """Column name of a class in a wide report: its text, or 'NULL'."""
+    return "NULL" if value is None else str(value)
 
 
-__all__ = [
-    "approx_distinct_counts",
-    "as_double",
-    "categorical_profile",
-    "class_counts",
-    "class_means",
-    "class_rates",
-    "class_values",
-    "crosstab",
-    "distinct_counts",
-    "numeric_profile",
-    "numeric_stats",
-    "target_classes",
-]
+def pivot_by_class(long: DataFrame, index: list[str], target: str, value: str, classes: list | None = None) -> DataFrame:
+    """Wide form of a per-class report: one row per ``index`` and one column per class.
+
+    ``classes`` (default: the classes present, sorted, NULL last) fixes the
+    column order. A conditional aggregate per class replaces a pivot, so NULL
+    classes get a column too; absent cells are NULL.
+    """
+    if classes is None:
+        classes = class_values(long, target)
+    t = qcol(target)
+    cells = [
+        F.max(F.when(t.eqNullSafe(F.lit(cls)), qcol(value))).alias(class_column_name(cls)) for cls in classes
+    ]
+    return long.groupBy(*[qcol(c) for c in index]).agg(*cells)
+
+
+def class_means_wide(df: DataFrame, target: str, continuous: list[str]) -> DataFrame:
+    """Report 2 as the workflow shows it: ``column_name`` then the mean per class."""
+    classes = class_values(df, target)
+    return pivot_by_class(class_means(df, target, continuous), ["column_name"], target, "average", classes)
+
+
+def categorical_profile_wide(df: DataFrame, categorical: list[str], target: str) -> DataFrame:
+    """Report 3 as the workflow shows it: ``column_name, value`` then the count per class."""
+    classes = class_values(df, target)
+    long = categorical_profile(df, categorical, target, classes)
+    return pivot_by_class(long, ["column_name", "value"], target, "n", classes)

@@ -157,3 +157,27 @@ def test_hash_split_matches_md5_rule(spark, sf001):
     for phone, split in got:
         by_id.setdefault(phone, set()).add(split)
     assert all(len(s) == 1 for s in by_id.values())
+
+
+def test_failing_config_is_reported_and_others_run(spark, sf0001):
+    import tempfile
+
+    folder = tempfile.mkdtemp(prefix="configs-", dir="/tmp")
+    spark.read.parquet(f"{sf0001}/subscriber_churn.parquet").write.parquet(f"{folder}/subscriber_churn.parquet")
+    # made-up run settings: a small valid profile and one naming a table that does not exist
+    columns = ("config_id int, config_name string, table_name string, id_column string, target_column string, "
+               "train_fraction double, seed int, max_iter int, max_depth int, max_bins int, n_trees int, "
+               "fit_intercept boolean, lr_standardize boolean, svm_standardize boolean, "
+               "elastic_net_param double, reg_param double")
+    rows = [
+        (1, "small", "subscriber_churn", "phone_number", "churn", 0.8, 1234, 5, 3, 5, 5, True, True, True, 0.0, 0.01),
+        (2, "missing", "no_such_table", "phone_number", "churn", 0.8, 1234, 5, 3, 5, 5, True, True, True, 0.0, 0.01),
+    ]
+    spark.createDataFrame(rows, columns).write.parquet(f"{folder}/run_configs.parquet")
+    table, status = workflow.run_all_configs(spark, folder)
+    states = {r.config_id: r.status for r in status.collect()}
+    assert states == {1: "ok", 2: "failed"}
+    out = table.orderBy("config_id", "model_order").collect()
+    assert [(r.config_id, r.model_order) for r in out] == [(c, m) for c in (1, 2) for m in (1, 2, 3, 4)]
+    assert all(r.accuracy is not None for r in out if r.config_id == 1)
+    assert all(r.accuracy is None for r in out if r.config_id == 2)
