@@ -181,3 +181,27 @@ def test_failing_config_is_reported_and_others_run(spark, sf0001):
     assert [(r.config_id, r.model_order) for r in out] == [(c, m) for c in (1, 2) for m in (1, 2, 3, 4)]
     assert all(r.accuracy is not None for r in out if r.config_id == 1)
     assert all(r.accuracy is None for r in out if r.config_id == 2)
+
+
+def test_models_beat_majority_on_planted_label(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from churnlab.config import TableSpec
+    from churnlab.plans.common import clean_rows
+    from churnlab.workarea import run_area
+
+    area = run_area(spark, "planted")
+    # a label planted for the test: heavy daytime use or many service calls means churn
+    planted = clean_rows(spark, sf001, "subscriber_churn").withColumn(
+        "planted",
+        F.when((F.col("day_mins") > 240) | (F.col("custserv_calls") >= 4), F.lit("yes")).otherwise(F.lit("no")),
+    ).drop("churn")
+    clean = area.write(planted, "clean")
+    cfg = WorkflowConfig(table=TableSpec("planted", "phone_number", "planted", ("notes",)), models=SMALL)
+    samples = workflow.split(workflow.encode(spark, sf001, cfg, area, clean=clean))
+    test = samples.test
+    n = test.count()
+    majority = max(r["count"] for r in test.groupBy("label").count().collect()) / n * 100
+    cards = workflow.compare_models(samples).table.collect()
+    for card in cards:
+        assert card.accuracy > majority, (card.model_name, card.accuracy, majority)
