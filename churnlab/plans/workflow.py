@@ -9,7 +9,9 @@ written tables and a lost executor never forces a replay from the source.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from multiprocessing.pool import ThreadPool
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +24,8 @@ from churnlab.sources.tables import read_named, table_path
 from churnlab.workarea import RunArea, run_area
 
 RUN_CONFIGS = "run_configs"
+# Models fitted at a time: their Spark jobs are small and share the executors.
+MODEL_PARALLELISM = 4
 
 
 @dataclass
@@ -233,13 +237,28 @@ class Comparison:
         return out
 
 
-def compare_models(samples: Samples, names: tuple[str, ...] = ml.MODEL_NAMES) -> Comparison:
+def compare_models(
+    samples: Samples, names: tuple[str, ...] = ml.MODEL_NAMES, parallelism: int = MODEL_PARALLELISM
+) -> Comparison:
     """Fit each model on the train sample and score it on the test sample; the
-    comparison stacks the scorecards in the fixed model order, with no winner."""
+    comparison stacks the scorecards in the fixed model order, with no winner.
+
+    With ``parallelism`` above 1 the models are fitted from that many threads,
+    so their Spark jobs share the executors (as MLlib's model selection does);
+    each model's time then covers its own fit under that sharing.
+    """
     cfg = samples.encoded.config
     area = samples.encoded.area
     train, test = samples.train, samples.test
-    fitted = [ml.fit_and_score(n, cfg.models, train, test, cfg.table.id_column, area) for n in names]
+
+    def fit(name: str) -> ml.FittedModel:
+        return ml.fit_and_score(name, cfg.models, train, test, cfg.table.id_column, area)
+
+    if parallelism > 1 and len(names) > 1:
+        with ThreadPool(processes=min(parallelism, len(names))) as pool:
+            fitted = pool.map(inheritable_thread_target(train.sparkSession)(fit), names)
+    else:
+        fitted = [fit(n) for n in names]
     cards = None
     for f in fitted:
         card = f.scorecard.select(F.lit(ml.MODEL_NAMES.index(f.name) + 1).alias("model_order"), "*")
@@ -256,7 +275,11 @@ class WorkflowRun:
 
 
 def run_workflow(
-    spark: SparkSession, tables_dir: str, config: WorkflowConfig | None = None, area: RunArea | None = None
+    spark: SparkSession,
+    tables_dir: str,
+    config: WorkflowConfig | None = None,
+    area: RunArea | None = None,
+    parallelism: int = MODEL_PARALLELISM,
 ) -> WorkflowRun:
     """Whole workflow from one configuration; every stage is written under ``area``."""
     config = config or default_config(spark, tables_dir)
@@ -265,51 +288,69 @@ def run_workflow(
     encoded = encode(spark, tables_dir, config, area, clean=exploration.clean)
     samples = split(encoded)
     area.write(sampling.split_summary(samples.samples), "split_summary")
-    comparison = compare_models(samples)
+    comparison = compare_models(samples, parallelism=parallelism)
     return WorkflowRun(exploration, samples, comparison)
 
 
-COMPARISON_COLUMNS = "config_id int, config_name string, model_order int, model_name string, " \
+COMPARISON_COLUMNS = (
+    "config_id int, config_name string, model_order int, model_name string, "
     "accuracy double, auc double, precision double, recall double, time_min double"
+)
+
+
+def _run_config(spark: SparkSession, tables_dir: str, cfg: WorkflowConfig, area: RunArea, parallelism: int):
+    """One config's comparison rows and status; a failure becomes NULL metrics."""
+    sub = RunArea(spark, "config", f"{area.path}/config_{cfg.config_id}")
+    try:
+        comparison = compare_models(prepare(spark, tables_dir, cfg, sub), parallelism=parallelism)
+        rows = comparison.table.select(
+            F.lit(cfg.config_id).alias("config_id"), F.lit(cfg.config_name).alias("config_name"), "*"
+        )
+        return rows, (cfg.config_id, cfg.config_name, "ok", None)
+    except Exception as exc:  # one bad config must not stop the others
+        failed = spark.createDataFrame(
+            [(cfg.config_id, cfg.config_name, i + 1, n, None, None, None, None, None)
+             for i, n in enumerate(ml.MODEL_NAMES)],
+            COMPARISON_COLUMNS,
+        )
+        return failed, (cfg.config_id, cfg.config_name, "failed", f"{type(exc).__name__}: {exc}"[:2000])
 
 
-def run_all_configs(spark: SparkSession, tables_dir: str, area: RunArea | None = None) -> tuple[DataFrame, DataFrame]:
+def run_all_configs(
+    spark: SparkSession,
+    tables_dir: str,
+    area: RunArea | None = None,
+    parallelism: int = 2,
+    model_parallelism: int = MODEL_PARALLELISM,
+) -> tuple[DataFrame, DataFrame]:
     """Run the comparison once per row of the run-settings table.
 
     Returns the stacked comparisons and a status table ``(config_id,
     config_name, status, error)``. A failing config is reported there, its
     four rows carry NULL metrics, and the other configs still run.
+    ``parallelism`` configs run at a time, each fitting ``model_parallelism``
+    models at a time, so their small Spark jobs keep the executors busy.
     """
     area = area or run_area(spark, "all-configs")
     configs = [
         WorkflowConfig.from_row(r)
         for r in spark.read.parquet(table_path(tables_dir, RUN_CONFIGS)).orderBy("config_id").collect()
     ]
-    parts = []
-    status = []
-    for cfg in configs:
-        sub = RunArea(spark, "config", f"{area.path}/config_{cfg.config_id}")
-        try:
-            samples = prepare(spark, tables_dir, cfg, sub)
-            comparison = compare_models(samples)
-            parts.append(
-                comparison.table.select(
-                    F.lit(cfg.config_id).alias("config_id"), F.lit(cfg.config_name).alias("config_name"), "*"
-                )
-            )
-            status.append((cfg.config_id, cfg.config_name, "ok", None))
-        except Exception as exc:  # one bad config must not stop the others
-            failed = spark.createDataFrame(
-                [(cfg.config_id, cfg.config_name, i + 1, n, None, None, None, None, None) for i, n in enumerate(ml.MODEL_NAMES)],
-                COMPARISON_COLUMNS,
-            )
-            parts.append(failed)
-            status.append((cfg.config_id, cfg.config_name, "failed", f"{type(exc).__name__}: {exc}"[:2000]))
-    combined = parts[0]
-    for p in parts[1:]:
-        combined = combined.unionByName(p)
+
+    def run(cfg: WorkflowConfig):
+        return _run_config(spark, tables_dir, cfg, area, model_parallelism)
+
+    if parallelism > 1 and len(configs) > 1:
+        with ThreadPool(processes=min(parallelism, len(configs))) as pool:
+            results = pool.map(inheritable_thread_target(spark)(run), configs)
+    else:
+        results = [run(cfg) for cfg in configs]
+    combined = results[0][0]
+    for rows, _ in results[1:]:
+        combined = combined.unionByName(rows)
     table = area.write(combined, "comparison")
     status_df = area.write(
-        spark.createDataFrame(status, "config_id int, config_name string, status string, error string"), "status"
+        spark.createDataFrame([s for _, s in results], "config_id int, config_name string, status string, error string"),
+        "status",
     )
     return table, status_df
