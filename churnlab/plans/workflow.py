@@ -82,7 +82,11 @@ def encode(
     clean: DataFrame | None = None,
 ) -> Encoded:
     """Clean (unless given), fit the encoder on the modelling rows and write the
-    modelling table ``(id, label, features)`` and the quarantine of left-out rows."""
+    modelling table ``(id, label, features)`` and the quarantine of left-out rows.
+
+    The fitted pipeline is saved beside them (``encoder``), so rows that arrive
+    later can be encoded exactly as the training rows were.
+    """
     area = area or run_area(spark, f"encode-{config.table.table_name}")
     if clean is None:
         clean = clean_stage(spark, tables_dir, config, area)
@@ -91,6 +95,7 @@ def encode(
     roles = table_roles.without(spec.exclude_features)
     rows = features.modelling_rows(clean, roles)
     encoder = features.fit_encoder(rows, roles)
+    encoder.pipeline.write().overwrite().save(area.table_path("encoder"))
     modelling = area.write(encoder.transform(rows), "modelling")
     quarantine = area.write(features.invalid_rows(clean, roles), "quarantine")
     return Encoded(config, area, clean, table_roles, roles, encoder, modelling, quarantine)

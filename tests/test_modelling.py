@@ -205,3 +205,19 @@ def test_models_beat_majority_on_planted_label(spark, sf001):
     cards = workflow.compare_models(samples).table.collect()
     for card in cards:
         assert card.accuracy > majority, (card.model_name, card.accuracy, majority)
+
+
+def test_saved_encoder_encodes_new_rows_the_same(spark, sf0001):
+    from pyspark.ml import PipelineModel
+    from pyspark.ml.functions import vector_to_array
+    from pyspark.sql import functions as F
+
+    enc = workflow.encode(spark, sf0001, WorkflowConfig())
+    loaded = PipelineModel.load(enc.area.table_path("encoder"))
+    rows = features.modelling_rows(enc.clean, enc.roles)
+    again = loaded.transform(enc.encoder.prepared(rows)).select(
+        F.col("__id").alias("phone_number"), "label", vector_to_array("features").alias("features")
+    )
+    first = features.as_arrays(enc.modelling)
+    key = ["phone_number", "label", "features"]
+    assert sorted(map(tuple, again.select(key).collect()), key=repr) == sorted(map(tuple, first.select(key).collect()), key=repr)
