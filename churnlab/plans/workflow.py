@@ -202,26 +202,52 @@ class Exploration:
 
 
 def explore(
-    spark: SparkSession, tables_dir: str, config: WorkflowConfig, area: RunArea | None = None
+    spark: SparkSession,
+    tables_dir: str,
+    config: WorkflowConfig,
+    area: RunArea | None = None,
+    parallelism: int = 4,
 ) -> Exploration:
     """Profiling stage: schema report and duplicate audit of the raw table, the
-    cleaned table, and reports 1-4, each written to the run folder."""
+    cleaned table, and reports 1-4, each written to the run folder.
+
+    The reports only read the written cleaned table and are independent, so
+    ``parallelism`` of them are computed at a time.
+    """
     area = area or run_area(spark, f"explore-{config.table.table_name}")
     spec = config.table
     raw = read_named(spark, tables_dir, spec.table_name)
     schema = area.write(schema_report(raw), "schema_report")
-    audit = area.write(cleaning.duplicate_audit(raw), "duplicate_audit")
     clean = area.write(cleaning.clean(raw), "clean")
     roles = assign_roles(clean.schema, spec.id_column, spec.target_column)
     classes = profiling.class_values(clean, spec.target_column)
-    numeric = area.write(profiling.numeric_profile(clean, list(roles.continuous)), "report_numeric")
-    means = area.write(profiling.class_means(clean, spec.target_column, list(roles.continuous)), "report_class_means")
-    categorical = area.write(
-        profiling.categorical_profile(clean, list(roles.categorical), spec.target_column, classes),
-        "report_categorical",
+    target, cont, cats = spec.target_column, list(roles.continuous), list(roles.categorical)
+    reports = {
+        "duplicate_audit": lambda: cleaning.duplicate_audit(raw),
+        "report_numeric": lambda: profiling.numeric_profile(clean, cont),
+        "report_class_means": lambda: profiling.class_means(clean, target, cont),
+        "report_categorical": lambda: profiling.categorical_profile(clean, cats, target, classes),
+        "report_class_rates": lambda: profiling.class_rates(clean, target, spec.id_column),
+    }
+
+    def write(name: str) -> DataFrame:
+        return area.write(reports[name](), name)
+
+    if parallelism > 1:
+        with ThreadPool(processes=parallelism) as pool:
+            written = dict(zip(reports, pool.map(inheritable_thread_target(spark)(write), list(reports))))
+    else:
+        written = {name: write(name) for name in reports}
+    return Exploration(
+        clean,
+        roles,
+        schema,
+        written["duplicate_audit"],
+        written["report_numeric"],
+        written["report_class_means"],
+        written["report_categorical"],
+        written["report_class_rates"],
     )
-    rates = area.write(profiling.class_rates(clean, spec.target_column, spec.id_column), "report_class_rates")
-    return Exploration(clean, roles, schema, audit, numeric, means, categorical, rates)
 
 
 # --- training and comparison -----------------------------------------------------------
