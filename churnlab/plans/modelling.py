@@ -143,6 +143,13 @@ def churn_model_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run.comparison.table
 
 
+def offer_model_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whole workflow on the offer-response table, with the first run setting that
+    names it (the defaults otherwise)."""
+    cfg = workflow.config_for_table(spark, tables_dir, OFFERS)
+    return workflow.run_workflow(spark, tables_dir, cfg).comparison.table
+
+
 def churn_eda_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Profiling stage: the four reports of the cleaned subscriber table, stacked."""
     cfg = _config(spark, tables_dir)

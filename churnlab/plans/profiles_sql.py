@@ -245,3 +245,8 @@ from c
 SCHEMA_REPORT = _columns("subscriber_churn")
 COLUMN_ROLES = _roles("subscriber_churn", "phone_number", "churn")
 OFFER_COLUMN_ROLES = _roles("offer_responses", "account_id", "responded")
+
+OFFER_CLASS_MEANS = f"""
+with {CLEAN_OFFERS}, {_long_cte(OFFER_CONTINUOUS).replace("from clean", ", responded from clean")}
+select column_name, responded, avg(v) as average from long group by column_name, responded
+"""

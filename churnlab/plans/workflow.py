@@ -15,7 +15,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnlab.config import DEFAULT_CONFIG, WorkflowConfig
+from churnlab.config import DEFAULT_CONFIG, TABLE_SPECS, WorkflowConfig
 from churnlab.operators import cleaning, features, profiling, sampling
 from churnlab.operators import models as ml
 from churnlab.operators.quantiles import PERCENTILE_COLUMNS
@@ -69,6 +69,23 @@ def default_config(spark: SparkSession, tables_dir: str) -> WorkflowConfig:
     return WorkflowConfig.from_row(rows[0]) if rows else DEFAULT_CONFIG
 
 
+def config_for_table(spark: SparkSession, tables_dir: str, table: str) -> WorkflowConfig:
+    """The first run setting naming ``table``, or the defaults on that table."""
+    try:
+        rows = (
+            spark.read.parquet(table_path(tables_dir, RUN_CONFIGS))
+            .filter(F.col("table_name") == table)
+            .orderBy("config_id")
+            .limit(1)
+            .collect()
+        )
+    except Exception:
+        rows = []
+    if rows:
+        return WorkflowConfig.from_row(rows[0])
+    return WorkflowConfig(config_name=f"{table}_default", table=TABLE_SPECS[table])
+
+
 def clean_stage(spark: SparkSession, tables_dir: str, config: WorkflowConfig, area: RunArea) -> DataFrame:
     raw = read_named(spark, tables_dir, config.table.table_name)
     return area.write(cleaning.clean(raw), "clean")

@@ -30,6 +30,7 @@ CASES = [
     ("offer_numeric_profile", profiles.offer_numeric_profile, sql.OFFER_NUMERIC_PROFILE),
     ("offer_categorical_profile", profiles.offer_categorical_profile, sql.OFFER_CATEGORICAL_PROFILE),
     ("offer_class_rates", profiles.offer_class_rates, sql.OFFER_CLASS_RATES),
+    ("offer_class_means", profiles.offer_class_means, sql.OFFER_CLASS_MEANS),
     ("schema_report", profiles.schema_report, sql.SCHEMA_REPORT),
     ("column_roles", profiles.column_roles, sql.COLUMN_ROLES),
     ("offer_column_roles", profiles.offer_column_roles, sql.OFFER_COLUMN_ROLES),
