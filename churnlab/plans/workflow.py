@@ -102,7 +102,9 @@ def encode(
     modelling table ``(id, label, features)`` and the quarantine of left-out rows.
 
     The fitted pipeline is saved beside them (``encoder``), so rows that arrive
-    later can be encoded exactly as the training rows were.
+    later can be encoded exactly as the training rows were; the name of every
+    feature slot (``feature_slots``) and the count of rows left out for a NULL
+    or NaN (``left_out``) are recorded too.
     """
     area = area or run_area(spark, f"encode-{config.table.table_name}")
     if clean is None:
@@ -115,6 +117,8 @@ def encode(
     encoder.pipeline.write().overwrite().save(area.table_path("encoder"))
     modelling = area.write(encoder.transform(rows), "modelling")
     quarantine = area.write(features.invalid_rows(clean, roles), "quarantine")
+    area.write(features.slot_table(spark, encoder), "feature_slots")
+    area.write(quarantine.agg(F.count(F.lit(1)).alias("rows_left_out")), "left_out")
     return Encoded(config, area, clean, table_roles, roles, encoder, modelling, quarantine)
 
 
