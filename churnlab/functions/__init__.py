@@ -4,6 +4,7 @@ from churnlab.functions.columns import (
     all_missing,
     as_double,
     category_text,
+    column_types,
     exact_text,
     is_float_type,
     is_missing,
@@ -18,6 +19,7 @@ __all__ = [
     "all_missing",
     "as_double",
     "category_text",
+    "column_types",
     "exact_text",
     "is_float_type",
     "is_missing",

@@ -27,8 +27,9 @@ def is_float_type(dtype: T.DataType) -> bool:
     return isinstance(dtype, (T.FloatType, T.DoubleType))
 
 
-def is_numeric_type(dtype: T.DataType) -> bool:
-    return isinstance(dtype, T.NumericType)
+def column_types(df: DataFrame) -> dict[str, T.DataType]:
+    """Column name to data type, for building per-type expressions."""
+    return {f.name: f.dataType for f in df.schema.fields}
 
 
 def is_missing(name: str, dtype: T.DataType) -> Column:

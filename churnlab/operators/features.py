@@ -24,16 +24,11 @@ from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from churnlab.functions import as_double, category_text, is_missing, qcol
+from churnlab.functions import as_double, category_text, column_types, is_missing, qcol
 from churnlab.operators.schema import Roles
 
 
-def _types(df: DataFrame) -> dict[str, T.DataType]:
-    return {f.name: f.dataType for f in df.schema.fields}
-
-
 def checked_columns(roles: Roles) -> list[str]:
     """Columns a modelling row needs: the target, then the features in schema order."""
     return [roles.target_column, *roles.categorical, *roles.continuous]
@@ -41,14 +36,14 @@ def checked_columns(roles: Roles) -> list[str]:
 
 def modelling_rows(df: DataFrame, roles: Roles) -> DataFrame:
     """Cleaned rows with a non-NULL target and no NULL or NaN feature."""
-    types = _types(df)
+    types = column_types(df)
     bad = [is_missing(c, types[c]) for c in checked_columns(roles)]
     return df.filter(~reduce(lambda a, b: a | b, bad))
 
 
 def invalid_rows(df: DataFrame, roles: Roles) -> DataFrame:
     """``(id, first_invalid_column, n_invalid)`` for rows the encoder cannot take."""
-    types = _types(df)
+    types = column_types(df)
     names = checked_columns(roles)
     flags = [is_missing(c, types[c]) for c in names]
     first = F.coalesce(*[F.when(flag, F.lit(name)) for flag, name in zip(flags, names)])
@@ -66,7 +61,7 @@ def frequency_index(df: DataFrame, columns: list[str]) -> DataFrame:
     is the index when below k - 1 for a column of k values, else NULL. The
     window holds one column's distinct values, bounded by its cardinality.
     """
-    types = _types(df)
+    types = column_types(df)
     structs = [F.struct(F.lit(c).alias("column_name"), category_text(c, types[c]).alias("value")) for c in columns]
     counts = (
         df.select(F.inline(F.array(*structs)))
@@ -142,7 +137,7 @@ class Encoder:
 
 
 def _prepare(rows: DataFrame, roles: Roles) -> DataFrame:
-    types = _types(rows)
+    types = column_types(rows)
     return rows.select(
         qcol(roles.id_column).alias("__id"),
         category_text(roles.target_column, types[roles.target_column]).alias("__y"),

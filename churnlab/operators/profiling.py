@@ -13,9 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from churnlab.functions import category_text, exact_text, is_missing, mean_of, qcol
+from churnlab.functions import category_text, column_types, exact_text, is_missing, mean_of, qcol
 from churnlab.operators.quantiles import (
-    PERCENTILE_COLUMNS,
     PERCENTILES,
     approx_percentiles,
     exact_percentiles,
@@ -25,9 +24,6 @@ from churnlab.operators.quantiles import (
 MAX_CLASSES = 1000
 
 
-def _types(df: DataFrame) -> dict[str, T.DataType]:
-    return {f.name: f.dataType for f in df.schema.fields}
-
 
 def class_values(df: DataFrame, target: str, max_classes: int = MAX_CLASSES) -> list:
     """Distinct target values, sorted with NULL last. A target is a class label,
@@ -79,7 +75,7 @@ def numeric_stats(df: DataFrame, continuous: list[str]) -> DataFrame:
     NaN. NaN ranks above every number, so one NaN makes ``max`` NaN; ``min``
     is NaN only when every value is.
     """
-    types = _types(df)
+    types = column_types(df)
     aggs: list[Column] = []
     for i, c in enumerate(continuous):
         dt = types[c]
@@ -108,7 +104,7 @@ def numeric_stats(df: DataFrame, continuous: list[str]) -> DataFrame:
 def distinct_counts(df: DataFrame, columns: list[str]) -> DataFrame:
     """``(column_name, unique_obs)``: distinct values compared in their own type,
     NULL counting as one value and NaN as one more."""
-    types = _types(df)
+    types = column_types(df)
     structs = [
         F.struct(F.lit(c).alias("column_name"), exact_text(c, types[c]).alias("key")) for c in columns
     ]
@@ -129,7 +125,7 @@ def approx_distinct_counts(df: DataFrame, lg_config_k: int = 12) -> DataFrame:
     The sketches are mergeable, so partial results combine without a shuffle
     of the values.
     """
-    types = _types(df)
+    types = column_types(df)
     aggs = [
         F.hll_sketch_estimate(F.hll_sketch_agg(exact_text(f.name, types[f.name]), lg_config_k)).alias(f"d{i}")
         for i, f in enumerate(df.schema.fields)
@@ -174,18 +170,12 @@ def numeric_profile(df: DataFrame, continuous: list[str], exact: bool = True, **
         pct = exact_percentiles(df, continuous, PERCENTILES, **quantile_options)
     else:
         pct = approx_percentiles(df, continuous, PERCENTILES, **quantile_options)
-    joined = stats.join(unique, "column_name", "left").join(percentiles_wide(pct), "column_name", "left")
-    return joined.select(
-        "column_name",
-        "total_obs",
-        F.coalesce("unique_obs", F.lit(0)).cast("bigint").alias("unique_obs"),
-        "missing_obs",
-        "min",
-        *[PERCENTILE_COLUMNS[p] for p in (1, 5, 10, 25, 50)],
-        "average",
-        *[PERCENTILE_COLUMNS[p] for p in (75, 85, 95, 99)],
-        "max",
+    joined = (
+        stats.join(unique, "column_name", "left")
+        .join(percentiles_wide(pct), "column_name", "left")
+        .withColumn("unique_obs", F.coalesce("unique_obs", F.lit(0)).cast("bigint"))
     )
+    return joined.select(*NUMERIC_PROFILE_COLUMNS)
 
 
 def class_means(df: DataFrame, target: str, continuous: list[str]) -> DataFrame:
@@ -193,7 +183,7 @@ def class_means(df: DataFrame, target: str, continuous: list[str]) -> DataFrame:
 
     One grouped aggregate over all columns; NULL target is a class of its own.
     """
-    types = _types(df)
+    types = column_types(df)
     grouped = df.groupBy(qcol(target)).agg(*[mean_of(c, types[c]).alias(f"a{i}") for i, c in enumerate(continuous)])
     structs = [
         F.struct(F.lit(c).alias("column_name"), F.col(f"a{i}").alias("average")) for i, c in enumerate(continuous)
@@ -218,7 +208,7 @@ def crosstab(df: DataFrame, feature: str, target: str, classes: list | None = No
     present, NULL kept as NULL on both sides, absent pairs as 0."""
     if classes is None:
         classes = class_values(df, target)
-    target_type = _types(df)[target]
+    target_type = column_types(df)[target]
     aggs, cells = _class_cells(target, target_type, classes)
     grouped = df.groupBy(qcol(feature)).agg(*aggs)
     return grouped.select(qcol(feature), F.inline(cells))
@@ -233,7 +223,7 @@ def categorical_profile(df: DataFrame, categorical: list[str], target: str, clas
     """
     if classes is None:
         classes = class_values(df, target)
-    types = _types(df)
+    types = column_types(df)
     structs = [
         F.struct(F.lit(c).alias("column_name"), category_text(c, types[c]).alias("value")) for c in categorical
     ]

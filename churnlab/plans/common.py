@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from churnlab.config import TableSpec, table_spec
+from churnlab.config import TableSpec
 from churnlab.operators.cleaning import clean
 from churnlab.operators.schema import Roles, assign_roles
 from churnlab.sources.tables import read_named
@@ -31,8 +31,4 @@ def spec_and_roles(df: DataFrame, spec: TableSpec) -> Roles:
     return assign_roles(df.schema, spec.id_column, spec.target_column)
 
 
-def spec_for(table: str) -> TableSpec:
-    return table_spec(table)
-
-
-__all__ = ["clean_rows", "cleaned_table", "spec_and_roles", "spec_for", "read_named"]
+__all__ = ["clean_rows", "cleaned_table", "spec_and_roles", "read_named"]

@@ -83,3 +83,34 @@ def test_scorecards_survive_restart_and_redelivery(spark, sf001):
     queries.start_scorecards(stream, sink, checkpoint).awaitTermination()
     final = read_snapshot(spark, sink, streams.SCORECARD_SCHEMA)
     assert_same(final, sf001, scores_sql.MODEL_SCORECARD)
+
+
+def test_extract_ingest_across_batches_and_restart(spark, sf001):
+    from churnlab.sources.csv_lines import TYPED_ROW_SCHEMA
+    from churnlab.sources.tables import EXPORT_LINES_SCHEMA
+    from churnlab.streaming.sinks import read_batches
+
+    source = tempfile.mkdtemp(prefix="arrivals-", dir="/tmp")
+    arrivals = _arrivals(spark, sf001, "export_lines", "line_no", chunks=3)
+    area = run_area(spark, "stream-extract-restart")
+    typed, quarantine, checkpoint = (area.table_path(n) for n in ("typed", "quarantine", "_checkpoint"))
+    _deliver(arrivals, source, 1)
+    stream = stream_path(spark, source, EXPORT_LINES_SCHEMA, max_files_per_trigger=1)
+    queries.start_extract_ingest(stream, typed, quarantine, checkpoint).awaitTermination()
+    for chunk in (2, 3):
+        _deliver(arrivals, source, chunk)
+    stream = stream_path(spark, source, EXPORT_LINES_SCHEMA, max_files_per_trigger=1)
+    queries.start_extract_ingest(stream, typed, quarantine, checkpoint).awaitTermination()
+    assert_same(read_batches(spark, typed, TYPED_ROW_SCHEMA), sf001, extracts_sql.EXTRACT_CSV_IMPORT)
+    assert_same(streams.streamed_quarantine(spark, area), sf001, extracts_sql.EXTRACT_CSV_QUARANTINE)
+
+
+def test_replayed_batch_is_not_added_twice(spark):
+    from churnlab.streaming.sinks import read_batches, write_batch
+
+    root = run_area(spark, "replay").table_path("rows")
+    rows = spark.range(10).withColumnRenamed("id", "k")
+    write_batch(rows, root, 3)
+    write_batch(rows, root, 3)
+    write_batch(rows.filter("k < 4"), root, 4)
+    assert read_batches(spark, root, "k bigint").count() == 14
