@@ -24,8 +24,23 @@ from churnlab.sources.tables import read_named, table_path
 from churnlab.workarea import RunArea, run_area
 
 RUN_CONFIGS = "run_configs"
-# Models fitted at a time: their Spark jobs are small and share the executors.
-MODEL_PARALLELISM = 4
+# Fits run concurrently only while they are bound by job latency rather than by
+# the cores: below this many training rows per core, four small fits overlap
+# their scheduling gaps; above it, concurrent ensembles only queue behind each
+# other's tasks, so they run one after another.
+SMALL_ROWS_PER_CORE = 2_000
+AUTO = 0
+MODEL_PARALLELISM = AUTO
+# Expected cost order of the fits, longest first.
+FIT_ORDER = (ml.GRADIENT_BOOSTING, ml.RANDOM_FOREST, ml.LINEAR_SVM, ml.LOGISTIC_REGRESSION)
+
+
+def concurrent_fits(spark: SparkSession, rows: int, requested: int = AUTO, most: int = 4) -> int:
+    """How many fits to run at a time for ``rows`` training rows."""
+    if requested != AUTO:
+        return requested
+    cores = spark.sparkContext.defaultParallelism
+    return most if rows < SMALL_ROWS_PER_CORE * cores else 1
 
 
 @dataclass
@@ -296,19 +311,23 @@ def compare_models(
     comparison stacks the scorecards in the fixed model order, with no winner.
 
     With ``parallelism`` above 1 the models are fitted from that many threads,
-    so their Spark jobs share the executors (as MLlib's model selection does);
-    each model's time then covers its own fit under that sharing.
+    longest first, so their Spark jobs share the executors (as MLlib's model
+    selection does); each model's time then covers its own fit under that
+    sharing. The default decides from the size of the train sample.
     """
     cfg = samples.encoded.config
     area = samples.encoded.area
     train, test = samples.train, samples.test
+    parallelism = concurrent_fits(train.sparkSession, train.count(), parallelism)
 
     def fit(name: str) -> ml.FittedModel:
         return ml.fit_and_score(name, cfg.models, train, test, cfg.table.id_column, area)
 
     if parallelism > 1 and len(names) > 1:
+        longest_first = sorted(names, key=lambda n: FIT_ORDER.index(n) if n in FIT_ORDER else len(FIT_ORDER))
         with ThreadPool(processes=min(parallelism, len(names))) as pool:
-            fitted = pool.map(inheritable_thread_target(train.sparkSession)(fit), names)
+            done = dict(zip(longest_first, pool.map(inheritable_thread_target(train.sparkSession)(fit), longest_first, 1)))
+        fitted = [done[n] for n in names]
     else:
         fitted = [fit(n) for n in names]
     cards = None
@@ -372,7 +391,7 @@ def run_all_configs(
     spark: SparkSession,
     tables_dir: str,
     area: RunArea | None = None,
-    parallelism: int = 2,
+    parallelism: int = AUTO,
     model_parallelism: int = MODEL_PARALLELISM,
 ) -> tuple[DataFrame, DataFrame]:
     """Run the comparison once per row of the run-settings table.
@@ -381,7 +400,8 @@ def run_all_configs(
     config_name, status, error)``. A failing config is reported there, its
     four rows carry NULL metrics, and the other configs still run.
     ``parallelism`` configs run at a time, each fitting ``model_parallelism``
-    models at a time, so their small Spark jobs keep the executors busy.
+    models at a time; by default two configs overlap when their tables are
+    small, as for the fits.
     """
     area = area or run_area(spark, "all-configs")
     configs = [
@@ -392,6 +412,15 @@ def run_all_configs(
     def run(cfg: WorkflowConfig):
         return _run_config(spark, tables_dir, cfg, area, model_parallelism)
 
+    if parallelism == AUTO:
+        largest = 0
+        for name in {cfg.table.table_name for cfg in configs}:
+            try:
+                largest = max(largest, spark.read.parquet(table_path(tables_dir, name)).count())
+            except Exception:
+                continue
+        parallelism = concurrent_fits(spark, largest, AUTO, most=2)
+
     if parallelism > 1 and len(configs) > 1:
         with ThreadPool(processes=min(parallelism, len(configs))) as pool:
             results = pool.map(inheritable_thread_target(spark)(run), configs)
