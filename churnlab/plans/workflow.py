@@ -24,11 +24,11 @@ from churnlab.sources.tables import read_named, table_path
 from churnlab.workarea import RunArea, run_area
 
 RUN_CONFIGS = "run_configs"
-# Fits run concurrently only while they are bound by job latency rather than by
-# the cores: below this many training rows per core, four small fits overlap
-# their scheduling gaps; above it, concurrent ensembles only queue behind each
-# other's tasks, so they run one after another.
-SMALL_ROWS_PER_CORE = 2_000
+# Fits run concurrently while the training data is small next to the cores:
+# the many short jobs of four fits then fill each other's scheduling gaps.
+# Above this many training rows per core each fit keeps every core busy and
+# caches its own copy of the sample, so the fits run one after another.
+SMALL_ROWS_PER_CORE = 50_000
 AUTO = 0
 MODEL_PARALLELISM = AUTO
 # Expected cost order of the fits, longest first.
