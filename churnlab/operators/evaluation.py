@@ -98,6 +98,7 @@ def ranking_auc(
     score: str = "probability",
     bucket_bits: int = 20,
     exact: bool = True,
+    max_error: float = 0.005,
 ) -> DataFrame:
     """``(group..., score_auc)``: the share of (positive, negative) pairs whose
     positive row scores higher, ties counting one half.
@@ -106,12 +107,15 @@ def ranking_auc(
     equal-width buckets. Pairs in different buckets are counted from a
     cumulative sum over the bucket totals (at most ``2^bucket_bits`` rows per
     group); pairs within a bucket from a cumulative sum inside each bucket.
-    With ``exact=False`` pairs within a bucket count as ties, which bounds
-    the error by half the share of pairs that share a bucket and skips the
-    second window. Groups lacking a class get NULL.
+    With ``exact=False`` pairs within a bucket count as ties, an error of at
+    most half the share of pairs that share a bucket; groups where that bound
+    exceeds ``max_error`` still get the exact within-bucket count, so the
+    error never exceeds it. Groups lacking a class get NULL.
     """
     if not group_cols:
-        keyed = ranking_auc(df.withColumn("__all", F.lit(0)), ["__all"], label, score, bucket_bits, exact)
+        keyed = ranking_auc(
+            df.withColumn("__all", F.lit(0)), ["__all"], label, score, bucket_bits, exact, max_error
+        )
         return keyed.drop("__all")
     values = _scored_values(df, group_cols, label, score).withColumn(
         "bucket", F.floor(F.col(score) * F.lit(float(2**bucket_bits)))
@@ -128,17 +132,19 @@ def ranking_auc(
             F.sum("nb").alias("n"),
         )
     )
+    pairs = F.col("p") * F.col("n")
+    if not exact:
+        loose = across.filter((pairs > 0) & (F.lit(0.5) * F.col("same_bucket") / pairs > F.lit(max_error)))
+        values = values.join(loose.select(*group_cols), group_cols, "left_semi")
+    inside = Window.partitionBy(*group_cols, "bucket").orderBy(score).rowsBetween(Window.unboundedPreceding, -1)
+    within = (
+        values.withColumn("neg_below", F.coalesce(F.sum("neg").over(inside), F.lit(0.0)))
+        .groupBy(*group_cols)
+        .agg(F.sum(F.col("pos") * (F.col("neg_below") + F.lit(0.5) * F.col("neg"))).alias("within"))
+    )
+    joined = across.join(within, group_cols, "left")
     if exact:
-        inside = Window.partitionBy(*group_cols, "bucket").orderBy(score).rowsBetween(Window.unboundedPreceding, -1)
-        within = (
-            values.withColumn("neg_below", F.coalesce(F.sum("neg").over(inside), F.lit(0.0)))
-            .groupBy(*group_cols)
-            .agg(F.sum(F.col("pos") * (F.col("neg_below") + F.lit(0.5) * F.col("neg"))).alias("within"))
-        )
-        joined = across.join(within, group_cols, "left")
         wins = F.col("across") + F.coalesce(F.col("within"), F.lit(0.0))
     else:
-        joined = across
-        wins = F.col("across") + F.lit(0.5) * F.col("same_bucket")
-    pairs = F.col("p") * F.col("n")
+        wins = F.col("across") + F.coalesce(F.col("within"), F.lit(0.5) * F.col("same_bucket"))
     return joined.select(*group_cols, F.when(pairs > 0, wins / pairs).alias("score_auc"))

@@ -100,3 +100,15 @@ def test_upsert_prefix_then_rest_is_idempotent(spark, sf001):
     upsert(spark, rows.filter(F.col("received_at") > cut), table, "score_id", "received_at")
     final = upsert(spark, rows, table, "score_id", "received_at")
     assert_same(final, sf001, sql.SCORES_UPSERT)
+
+
+def test_approx_auc_is_exact_when_buckets_are_crowded(spark):
+    import random
+
+    rng = random.Random(5)
+    # made-up scores for the test, all inside one coarse bucket so the tie bound is large
+    rows = [(float(rng.random() < 0.3), 0.5 + rng.random() * 1e-3) for _ in range(400)]
+    df = spark.createDataFrame(rows, "label double, probability double")
+    exact = ev.ranking_auc(df, [], bucket_bits=4).collect()[0].score_auc
+    approx = ev.ranking_auc(df, [], bucket_bits=4, exact=False).collect()[0].score_auc
+    assert abs(approx - exact) < 1e-12
