@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnlab.llm import exact_dedup, jaccard, licenses, mixing, packing, quality, toxicity
+from churnlab.llm import exact_dedup, jaccard, language, licenses, mixing, packing, quality, toxicity
 from churnlab.llm.common import documents
 
 
@@ -26,6 +26,15 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "neighbours", "terms")
 
 
+def languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language of every document and every web page, by models of the documents' known languages."""
+    docs, pages = documents(spark, tables_dir), spark.read.parquet(f"{tables_dir}/pages.parquet")
+    names, models = language.train_models(docs)
+    found = language.identify(language.of_documents(docs), names, models).withColumnRenamed("record_id", "doc_id")
+    on_pages = language.identify(language.of_pages(pages), names, models).withColumnRenamed("record_id", "page_id")
+    return found.unionByName(on_pages, allowMissingColumns=True)
+
+
 def near_copy_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents linked by a Jaccard index of 0.85 or more of their four-word shingles."""
     return jaccard.near_copies(documents(spark, tables_dir), shingle_words=4, percent=85)

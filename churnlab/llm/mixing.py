@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 from pyspark.sql.window import Window
 
-from churnlab.llm.common import SPACES, hash_buckets, words
+from churnlab.llm.common import BROADCAST_IDS, SPACES, hash_buckets, words
 from churnlab.workarea import run_area
 
 #: Documents of a source in one ordered run of its stream.
@@ -113,17 +113,19 @@ def mix(
 
     ``weight_of`` gives the weights of the sources, which it gets in code-point order with
     null last. Two frames come back. Sizes: doc_id, size (words), source_size and target
-    for every row. Draws: one row for each copy of a document in the mixture, with doc_id,
+    for every document. Draws: one row for each copy of a document in the mixture, with doc_id,
     copy (from 0), n_words, block, shard and place, by which the shard is ordered. The last
     document of a quota may be drawn in part: its first ``n_words`` words.
 
     Each source gives its target in words, rounded. Texts without words are never drawn.
-    Repeated rows are drawn as one document of their joint size; an empty table gives two
-    empty frames. Reruns agree. Other columns are ignored.
+    Rows that repeat a doc_id and source are one document, as long as the longest of them;
+    rows without a doc_id are left out. An empty table gives two empty frames. Reruns agree.
+    Other columns are ignored.
     """
     spark = docs.sparkSession
     area = run_area(spark, "mixture")
-    sized = area.write(docs.select("doc_id", "source", F.size(words(F.col("text"))).cast("long").alias("size")), "sizes")
+    sized = docs.where("doc_id is not null").select("doc_id", "source", F.size(words(F.col("text"))).cast("long").alias("size"))
+    sized = area.write(sized.groupBy("doc_id", "source").agg(F.max("size").alias("size")), "sizes")
     found = sized.groupBy("source").agg(F.sum("size").alias("size"), F.count(F.lit(1)).alias("rows")).collect()
     found.sort(key=lambda r: (r["source"] is None, r["source"] or ""))
     totals = [r["size"] for r in found]
@@ -172,6 +174,8 @@ def mixed_documents(docs: DataFrame, draws: DataFrame) -> DataFrame:
     words. ``n_chars``, where there is one, follows the text.
     """
     drawn = draws.select(F.col("doc_id").alias("drawn_id"), F.col("n_words").alias("drawn_words"), F.col("shard").alias("drawn_shard"), F.col("place").alias("drawn_place"))
+    drawn = run_area(docs.sparkSession, "mixture").write(drawn, "draws")
+    drawn = F.broadcast(drawn) if drawn.count() <= BROADCAST_IDS else drawn
     text = F.coalesce("text", F.lit(""))
     lead = F.when(text.rlike(f"^[{SPACES}]"), 1).otherwise(0)
     rest = F.element_at(F.split(text, f"[{SPACES}]+", (F.col("drawn_words") + lead + 1).cast("int")), -1)
