@@ -33,4 +33,9 @@ def with_ids(df: DataFrame, ids: DataFrame, key: str, how: str) -> DataFrame:
     The ids are counted first: a short list goes to every executor, so that the wide
     rows stay where they are; a longer one is joined by a shuffle.
     """
-    return df.join(F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids, key, how)
+    return df.join(sent_if_small(ids), key, how)
+
+
+def sent_if_small(narrow: DataFrame) -> DataFrame:
+    """``narrow``, whose rows are a few numbers each, marked for broadcast if it is short enough."""
+    return F.broadcast(narrow) if narrow.count() <= BROADCAST_IDS else narrow

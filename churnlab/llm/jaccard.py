@@ -4,9 +4,11 @@ Overlaps are counted as a sparse matrix product: documents by shingles, times it
 transpose, in blocks of documents that may hold a match.
 
 * Shingles have one global order, rare ones first. Two sets that are similar enough share
-  a shingle among the first few of each, so only these leading shingles are indexed.
-* Documents that share a leading shingle with the document of the smallest id meet in that
-  document's block. Blocks over ``BLOCK_DOCS`` are cut by set size, as sizes too far apart
+  a shingle among the first few of each, so only these leading shingles are indexed. Counts
+  of hashed words and shingles over the whole corpus tell what is rare; any order would
+  find the same pairs.
+* Documents that share a leading shingle and are near enough in size meet in the block of
+  the smallest id among them. Blocks over ``BLOCK_DOCS`` are cut by set size, as sizes too far apart
   can't match, and then at random; each pair of parts is a task of its own.
 * A task multiplies its part of the matrix in column tiles and drops pairs whose overlap is
   below the bound that their two sizes set. It returns a spanning forest of the links, so
@@ -24,13 +26,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
-from churnlab.llm.common import with_ids
+from churnlab.llm.common import sent_if_small, with_ids
 from churnlab.llm.components import smallest_reachable
-from churnlab.llm.shingles import shingle_sets
+from churnlab.llm.shingles import shingle_sets, text_chunks, word_hashes
 from churnlab.workarea import run_area
 
-#: Counters that rank shingles by frequency. Shingles that share one only share a rank.
+#: Counters of hashed words, and as many of hashed shingles. They rank shingles by frequency.
 COUNTERS = 1 << 16
 #: Documents in one part of a block; a task holds the sets of two parts.
 BLOCK_DOCS = 256
@@ -40,32 +43,46 @@ TILE = 4096
 
 def _counted(size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(COUNTERS, np.int64)
+        total = np.zeros(2 * COUNTERS, np.int64)
         for batch in batches:
-            for s in shingle_sets(batch["text"], size):
-                np.add.at(total, (s % np.uint64(COUNTERS)).astype(np.int64), 1)
+            for _, data, ends in text_chunks(batch["text"].fill_null("")):
+                total[:COUNTERS] += _tally(word_hashes(data, ends)[0])
+            for s, _ in shingle_sets(batch["text"], size):
+                np.add.at(total, COUNTERS + (s % np.uint64(COUNTERS)).astype(np.int64), 1)
         used = np.flatnonzero(total)
         yield pa.record_batch([pa.array(used, pa.int32()), pa.array(total[used])], names=["counter", "n"])
 
     return run
 
 
-def leading(s: np.ndarray, frequency: np.ndarray, percent: int) -> np.ndarray:
+def _tally(hashes: np.ndarray) -> np.ndarray:
+    return np.bincount((hashes % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS)
+
+
+def frequency_ranks(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Cost of each hashed word, and rank of each hashed shingle: 0 unless its counter stands
+    out from the others, as it does for a passage that many documents share."""
+    words, shingles = counts[:COUNTERS], counts[COUNTERS:]
+    usual = np.median(shingles)
+    return np.rint(1000 * np.log1p(words)).astype(np.int64), np.where(shingles > usual + 6 * np.sqrt(usual) + 6, shingles, 0)
+
+
+def leading(s: np.ndarray, cost: np.ndarray, rank: np.ndarray, percent: int) -> np.ndarray:
     """The first shingles of a set in the global order: as many as a match can't avoid."""
     many = len(s) - -(-percent * len(s) // 100) + 1
-    return s[np.lexsort((s, frequency[(s % np.uint64(len(frequency))).astype(np.int64)]))[:many]]
+    return s[np.lexsort((s, cost, rank[(s % np.uint64(len(rank))).astype(np.int64)]))[:many]]
 
 
-def _signed(size: int, percent: int, frequency: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _signed(size: int, percent: int, cost: np.ndarray, rank: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     import hashlib
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes, digests, heads = [], [], []
-            for s in shingle_sets(batch["text"], size):
+            for s, costs in shingle_sets(batch["text"], size, cost):
                 sizes.append(len(s))
                 digests.append(hashlib.blake2b(s.tobytes(), digest_size=16).digest())
-                heads.append(leading(s, frequency, percent).view(np.int64) if len(s) else np.zeros(0, np.int64))
+                heads.append(leading(s, costs, rank, percent).view(np.int64) if len(s) else np.zeros(0, np.int64))
             ends = np.cumsum([0, *map(len, heads)])
             yield pa.record_batch(
                 [
@@ -83,7 +100,7 @@ def _signed(size: int, percent: int, frequency: np.ndarray) -> Callable[[Iterato
 def _as_sets(size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [s.tobytes() for s in shingle_sets(batch["text"], size)]
+            sets = [s.tobytes() for s, _ in shingle_sets(batch["text"], size)]
             yield pa.record_batch([batch["doc_id"], pa.array(sets, pa.binary())], names=["doc_id", "shingles"])
 
     return run
@@ -133,6 +150,24 @@ def _linked(percent: int) -> Callable[[pa.Table], pa.Table]:
     return run
 
 
+def _blocks(sets: DataFrame, percent: int) -> DataFrame:
+    """Blocks of documents that may match: block, doc_id, n_shingles.
+
+    The documents that share a leading shingle are put in order of set size and cut where
+    the next is too large to match the one before. Each run of two or more is part of the
+    block of its smallest doc_id.
+    """
+    steps = 4  # of set size, between sizes that can just match
+    size = F.floor(steps * F.log("n_shingles") / math.log(100 / percent) + 1e-9)
+    lead = sets.select("doc_id", "n_shingles", F.explode("leading").alias("shingle")).withColumn("size", size)
+    by_size = Window.partitionBy("shingle").orderBy("size", "doc_id")
+    opens = F.coalesce(F.col("size") - F.lag("size").over(by_size) > steps, F.lit(True))
+    ends = F.coalesce(F.lead("size").over(by_size) - F.col("size") > steps, F.lit(True))
+    lead = lead.withColumn("opens", opens).withColumn("ends", ends).withColumn("run", F.sum(F.col("opens").cast("int")).over(by_size))
+    block = F.min("doc_id").over(Window.partitionBy("shingle", "run"))
+    return lead.where("not (opens and ends)").select(block.alias("block"), "doc_id", "n_shingles").distinct()
+
+
 def _parts(members: DataFrame, percent: int) -> DataFrame:
     """Deal the documents of each block (block, doc_id, n_shingles) to tasks (doc_id, block, task).
 
@@ -177,24 +212,22 @@ def near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> D
     area = run_area(spark, "near-copies")
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     counted = texts.select("text").mapInArrow(_counted(shingle_words), "counter int, n long").groupBy("counter").agg(F.sum("n"))
-    frequency = np.zeros(COUNTERS, np.int64)
+    counts = np.zeros(2 * COUNTERS, np.int64)
     for counter, n in counted.collect():
-        frequency[counter] = n
+        counts[counter] = n
     signed = area.write(
-        texts.mapInArrow(_signed(shingle_words, percent, frequency), "doc_id long, n_shingles long, digest binary, leading array<long>"), "signatures"
+        texts.mapInArrow(_signed(shingle_words, percent, *frequency_ranks(counts)), "doc_id long, n_shingles long, digest binary, leading array<long>"), "signatures"
     )
     sets = signed.where("n_shingles > 0 and doc_id is not null")
     first = sets.groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("copies"), F.max("n_shingles").alias("n_shingles"))
     first = area.write(first, "distinct_sets")
 
-    lead = sets.select("doc_id", F.explode("leading").alias("shingle"))
-    blocks = lead.groupBy("shingle").agg(F.min("doc_id").alias("block"), F.max("doc_id").alias("last")).where("block < last").drop("last")
-    members = lead.join(blocks, "shingle").select("block", "doc_id").distinct()
-    members = area.write(members.join(first.select(F.col("first_id").alias("doc_id"), "n_shingles"), "doc_id"), "members")
+    firsts = sent_if_small(first.select(F.col("first_id").alias("doc_id")))
+    members = area.write(_blocks(sets.join(firsts, "doc_id", "left_semi"), percent), "members")
     parts = area.write(_parts(members, percent), "parts")
-    wanted = with_ids(texts, parts.select("doc_id").distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    wanted = with_ids(texts, parts.select("doc_id").distinct(), "doc_id", "left_semi")
     shingles = wanted.mapInArrow(_as_sets(shingle_words), "doc_id long, shingles binary")
-    links = parts.join(shingles, "doc_id").groupBy("block", "task").applyInArrow(_linked(percent), "a long, b long")
+    links = shingles.join(sent_if_small(parts), "doc_id").groupBy("block", "task").applyInArrow(_linked(percent), "a long, b long")
 
     found = area.write(smallest_reachable(links, area), "components")
     group = first.join(found, first["first_id"] == found["node"], "left").select("digest", F.coalesce("component", "first_id").alias("component_id"))

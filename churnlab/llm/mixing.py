@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 from pyspark.sql.window import Window
 
-from churnlab.llm.common import BROADCAST_IDS, SPACES, hash_buckets, words
+from churnlab.llm.common import SPACES, hash_buckets, sent_if_small, words
 from churnlab.workarea import run_area
 
 #: Documents of a source in one ordered run of its stream.
@@ -174,8 +174,7 @@ def mixed_documents(docs: DataFrame, draws: DataFrame) -> DataFrame:
     words. ``n_chars``, where there is one, follows the text.
     """
     drawn = draws.select(F.col("doc_id").alias("drawn_id"), F.col("n_words").alias("drawn_words"), F.col("shard").alias("drawn_shard"), F.col("place").alias("drawn_place"))
-    drawn = run_area(docs.sparkSession, "mixture").write(drawn, "draws")
-    drawn = F.broadcast(drawn) if drawn.count() <= BROADCAST_IDS else drawn
+    drawn = sent_if_small(run_area(docs.sparkSession, "mixture").write(drawn, "draws"))
     text = F.coalesce("text", F.lit(""))
     lead = F.when(text.rlike(f"^[{SPACES}]"), 1).otherwise(0)
     rest = F.element_at(F.split(text, f"[{SPACES}]+", (F.col("drawn_words") + lead + 1).cast("int")), -1)
