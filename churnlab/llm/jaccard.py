@@ -3,11 +3,11 @@
 Overlaps are counted as a sparse matrix product: documents by shingles, times its
 transpose, in blocks of documents that may hold a match.
 
-* Shingles have one global order, rare ones first. Two sets that are similar enough share
-  a shingle among the first few of each, so only these leading shingles are indexed. Counts
-  of hashed words and shingles over the whole corpus tell what is rare; any order would
-  find the same pairs.
-* Documents that share a leading shingle and are near enough in size meet in the block of
+* Two sets that are similar enough differ in few shingles. Both are cut into classes by
+  hash, so few classes differ, and sets that match agree in all of at least one of the
+  classes that each puts first. Only the hashes of these classes are indexed. They hold
+  several shingles each, so common phrases and passages bring few documents together.
+* Documents that share such a class and are near enough in size meet in the block of
   the smallest id among them. Blocks over ``BLOCK_DOCS`` are cut by set size, as sizes too far apart
   can't match, and then at random; each pair of parts is a task of its own.
 * A task multiplies its part of the matrix in column tiles and drops pairs whose overlap is
@@ -30,59 +30,51 @@ from pyspark.sql.window import Window
 
 from churnlab.llm.common import sent_if_small, with_ids
 from churnlab.llm.components import smallest_reachable
-from churnlab.llm.shingles import shingle_sets, text_chunks, word_hashes
+from churnlab.llm.shingles import shingle_sets, stirred
 from churnlab.workarea import run_area
 
-#: Counters of hashed words, and as many of hashed shingles. They rank shingles by frequency.
-COUNTERS = 1 << 16
 #: Documents in one part of a block; a task holds the sets of two parts.
 BLOCK_DOCS = 256
 #: Shingles in one dense tile of the product.
 TILE = 4096
 
 
-def _counted(size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(2 * COUNTERS, np.int64)
-        for batch in batches:
-            for _, data, ends in text_chunks(batch["text"].fill_null("")):
-                total[:COUNTERS] += _tally(word_hashes(data, ends)[0])
-            for s, _ in shingle_sets(batch["text"], size):
-                np.add.at(total, COUNTERS + (s % np.uint64(COUNTERS)).astype(np.int64), 1)
-        used = np.flatnonzero(total)
-        yield pa.record_batch([pa.array(used, pa.int32()), pa.array(total[used])], names=["counter", "n"])
-
-    return run
-
-
-def _tally(hashes: np.ndarray) -> np.ndarray:
-    return np.bincount((hashes % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS)
+def class_hashes(s: np.ndarray, percent: int) -> np.ndarray:
+    """Hashes of the classes by which a set meets every set that it matches.
 
+    A match differs from a set of n shingles in at most d = n(100 - percent)/percent of them,
+    so at most d classes differ. In any order that depends on the classes' content alone,
+    the first d + 1 classes that hold something then include a common one. Large classes
+    come first, as few sets share them. Should a set fill no more than d classes, its
+    matches may fill as few, and they all meet under one more hash.
 
-def frequency_ranks(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Cost of each hashed word, and rank of each hashed shingle: 0 unless its counter stands
-    out from the others, as it does for a passage that many documents share."""
-    words, shingles = counts[:COUNTERS], counts[COUNTERS:]
-    usual = np.median(shingles)
-    return np.rint(1000 * np.log1p(words)).astype(np.int64), np.where(shingles > usual + 6 * np.sqrt(usual) + 6, shingles, 0)
-
-
-def leading(s: np.ndarray, cost: np.ndarray, rank: np.ndarray, percent: int) -> np.ndarray:
-    """The first shingles of a set in the global order: as many as a match can't avoid."""
-    many = len(s) - -(-percent * len(s) // 100) + 1
-    return s[np.lexsort((s, cost, rank[(s % np.uint64(len(rank))).astype(np.int64)]))[:many]]
-
-
-def _signed(size: int, percent: int, cost: np.ndarray, rank: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    The number of classes depends on the power of two below n. Sets that can match one of
+    the next power are cut by that number too.
+    """
+    n, low = len(s), 1 << (len(s).bit_length() - 1)
+    most = n * (100 - percent) // percent
+    out = []
+    for power in (low, 2 * low) if n * 100 // percent >= 2 * low else (low,):
+        classes = 2 * power * (100 - percent) // percent * 13 // 10 + 4
+        at = ((s >> np.uint64(32)) * np.uint64(classes)) >> np.uint64(32)
+        starts = np.flatnonzero(np.append(True, at[1:] != at[:-1]))
+        content = stirred(np.add.reduceat(stirred(s), starts) + np.uint64(power))
+        out.append(content[np.lexsort((content, -np.diff(np.append(starts, n))))[: most + 1]])
+        if len(starts) <= most:
+            out.append(stirred(np.array([power], np.uint64)))
+    return np.concatenate(out)
+
+
+def _signed(size: int, percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     import hashlib
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes, digests, heads = [], [], []
-            for s, costs in shingle_sets(batch["text"], size, cost):
+            for s in shingle_sets(batch["text"], size):
                 sizes.append(len(s))
                 digests.append(hashlib.blake2b(s.tobytes(), digest_size=16).digest())
-                heads.append(leading(s, costs, rank, percent).view(np.int64) if len(s) else np.zeros(0, np.int64))
+                heads.append(class_hashes(s, percent).view(np.int64) if len(s) else np.zeros(0, np.int64))
             ends = np.cumsum([0, *map(len, heads)])
             yield pa.record_batch(
                 [
@@ -91,7 +83,7 @@ def _signed(size: int, percent: int, cost: np.ndarray, rank: np.ndarray) -> Call
                     pa.array(digests, pa.binary()),
                     pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([np.zeros(0, np.int64), *heads]))),
                 ],
-                names=["doc_id", "n_shingles", "digest", "leading"],
+                names=["doc_id", "n_shingles", "digest", "classes"],
             )
 
     return run
@@ -100,7 +92,7 @@ def _signed(size: int, percent: int, cost: np.ndarray, rank: np.ndarray) -> Call
 def _as_sets(size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [s.tobytes() for s, _ in shingle_sets(batch["text"], size)]
+            sets = [s.tobytes() for s in shingle_sets(batch["text"], size)]
             yield pa.record_batch([batch["doc_id"], pa.array(sets, pa.binary())], names=["doc_id", "shingles"])
 
     return run
@@ -153,18 +145,18 @@ def _linked(percent: int) -> Callable[[pa.Table], pa.Table]:
 def _blocks(sets: DataFrame, percent: int) -> DataFrame:
     """Blocks of documents that may match: block, doc_id, n_shingles.
 
-    The documents that share a leading shingle are put in order of set size and cut where
+    The documents that share a class are put in order of set size and cut where
     the next is too large to match the one before. Each run of two or more is part of the
     block of its smallest doc_id.
     """
     steps = 4  # of set size, between sizes that can just match
     size = F.floor(steps * F.log("n_shingles") / math.log(100 / percent) + 1e-9)
-    lead = sets.select("doc_id", "n_shingles", F.explode("leading").alias("shingle")).withColumn("size", size)
-    by_size = Window.partitionBy("shingle").orderBy("size", "doc_id")
+    lead = sets.select("doc_id", "n_shingles", F.explode("classes").alias("class")).withColumn("size", size)
+    by_size = Window.partitionBy("class").orderBy("size", "doc_id")
     opens = F.coalesce(F.col("size") - F.lag("size").over(by_size) > steps, F.lit(True))
     ends = F.coalesce(F.lead("size").over(by_size) - F.col("size") > steps, F.lit(True))
     lead = lead.withColumn("opens", opens).withColumn("ends", ends).withColumn("run", F.sum(F.col("opens").cast("int")).over(by_size))
-    block = F.min("doc_id").over(Window.partitionBy("shingle", "run"))
+    block = F.min("doc_id").over(Window.partitionBy("class", "run"))
     return lead.where("not (opens and ends)").select(block.alias("block"), "doc_id", "n_shingles").distinct()
 
 
@@ -211,12 +203,8 @@ def near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> D
     spark = docs.sparkSession
     area = run_area(spark, "near-copies")
     texts = docs.select(F.col("doc_id").cast("long"), "text")
-    counted = texts.select("text").mapInArrow(_counted(shingle_words), "counter int, n long").groupBy("counter").agg(F.sum("n"))
-    counts = np.zeros(2 * COUNTERS, np.int64)
-    for counter, n in counted.collect():
-        counts[counter] = n
     signed = area.write(
-        texts.mapInArrow(_signed(shingle_words, percent, *frequency_ranks(counts)), "doc_id long, n_shingles long, digest binary, leading array<long>"), "signatures"
+        texts.mapInArrow(_signed(shingle_words, percent), "doc_id long, n_shingles long, digest binary, classes array<long>"), "signatures"
     )
     sets = signed.where("n_shingles > 0 and doc_id is not null")
     first = sets.groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("copies"), F.max("n_shingles").alias("n_shingles"))

@@ -20,7 +20,8 @@ _STEP = np.uint64(0x9E3779B97F4A7C15)
 CHUNK_BYTES = 1 << 20
 
 
-def _stirred(h: np.ndarray) -> np.ndarray:
+def stirred(h: np.ndarray) -> np.ndarray:
+    """Scatter 64-bit numbers over their whole range, one to one."""
     h = (h ^ (h >> np.uint64(31))) * np.uint64(0x7FB5D329728EA185)
     return (h ^ (h >> np.uint64(27))) * np.uint64(0x81DADEF4BC2DD44D)
 
@@ -44,7 +45,7 @@ def word_hashes(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndar
     lengths = np.diff(np.append(starts, len(data)))
     place = np.arange(starts[0], len(data)) - np.repeat(starts, lengths)
     sums = np.add.reduceat(_BYTE[data[starts[0] :]] * _powers(int(lengths.max()))[place], starts - starts[0])
-    return _stirred(sums), counts
+    return stirred(sums), counts
 
 
 def text_chunks(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -59,31 +60,25 @@ def text_chunks(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]
         row = end
 
 
-def shingle_sets(texts: pa.Array, size: int, word_cost: np.ndarray | None = None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Sorted distinct hashes of the ``size``-word shingles of each text, and their costs.
+def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
+    """Sorted distinct hashes of the ``size``-word shingles of each text.
 
     A-Z count as a-z. A text with fewer words has its whole sequence as one shingle, and
-    one without words or a null has none. A shingle costs the sum of its words' entries in
-    ``word_cost``, which is indexed by word hash; without that table costs are 0.
+    one without words or a null has none.
     """
-    word_cost = np.zeros(1, np.int64) if word_cost is None else word_cost
     for _, data, ends in text_chunks(texts.fill_null("")):
         hashes, counts = word_hashes(data, ends)
-        words = word_cost[(hashes % np.uint64(len(word_cost))).astype(np.int64)]
         sums = np.zeros(max(0, len(hashes) - size + 1), np.uint64)
-        costs = np.zeros(len(sums), np.int64)
         for k, step in enumerate(_powers(size)):
-            sums += _stirred(hashes[k : k + len(sums)] + np.uint64(k)) * step
-            costs += words[k : k + len(sums)]
-        sums = _stirred(sums)
+            sums += stirred(hashes[k : k + len(sums)] + np.uint64(k)) * step
+        sums = stirred(sums)
         at = 0
         for n in counts.tolist():
             if n >= size:
-                own, first = np.unique(sums[at : at + n - size + 1], return_index=True)
-                yield own, costs[at + first]
+                yield np.unique(sums[at : at + n - size + 1])
             elif n:
                 own = np.append(hashes[at : at + n], np.uint64(n))
-                yield _stirred((own * _powers(n + 1)[::-1]).sum(keepdims=True)), words[at : at + n].sum(keepdims=True)
+                yield stirred((own * _powers(n + 1)[::-1]).sum(keepdims=True))
             else:
-                yield np.zeros(0, np.uint64), np.zeros(0, np.int64)
+                yield np.zeros(0, np.uint64)
             at += n
