@@ -31,9 +31,13 @@ def _without(text: Column, characters: str) -> Column:
     return F.length(F.translate(text, characters, ""))
 
 
+def _hashed_words() -> Column:
+    return F.transform(words(F.col("text")), F.xxhash64).alias("w")
+
+
 def _repeated_words(docs: DataFrame) -> DataFrame:
     """Add n_repeat_words: words in windows of three words that stand twice or more in the text."""
-    windows = F.expr("transform(if(n_words > 2, sequence(0, n_words - 3), array()), i -> xxhash64(get(w, i), get(w, i + 1), get(w, i + 2)))")
+    windows = F.expr("slice(transform(w, (x, i) -> xxhash64(x, get(w, i + 1), get(w, i + 2))), 1, greatest(n_words - 2, 0))")
     in_order = F.expr("if(size(array_distinct(windows)) = size(windows), array(), array_sort(transform(windows, (h, i) -> struct(h as h, i as i))))")
     twice = "filter(in_order, (x, j) -> coalesce(x.h = get(in_order, j - 1).h, false) or coalesce(x.h = get(in_order, j + 1).h, false))"
     places = f"size(array_distinct(flatten(transform({twice}, x -> array(x.i, x.i + 1, x.i + 2)))))"
@@ -42,12 +46,12 @@ def _repeated_words(docs: DataFrame) -> DataFrame:
 
 
 def base_rules(docs: DataFrame) -> DataFrame:
-    """Counts and base verdict of each row of ``docs`` (doc_id, text), and its words as ``w``."""
+    """Counts and base verdict of each row of ``docs`` (doc_id, text), and the hashes of its words as ``w``."""
     text = F.coalesce("text", F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
     out = docs.select(
         "doc_id",
-        words(F.col("text")).alias("w"),
+        _hashed_words(),
         _without(text, _WHITE).cast("long").alias("word_chars"),
         (F.length(text) - _without(text, _SYMBOLS)).cast("long").alias("n_symbols"),
         lines.alias("lines"),
@@ -58,18 +62,16 @@ def base_rules(docs: DataFrame) -> DataFrame:
     return out.withColumn("n_words", F.col("n_words").cast("long")).withColumn("base_failed", failed)
 
 
-def _ngrams(w: str) -> Column:
-    """Buckets of the words and of the pairs of neighbours."""
-    one = f"transform({w}, x -> cast(pmod(xxhash64(x), {BUCKETS}) as int))"
-    two = f"transform({w}, (x, i) -> cast(pmod(xxhash64(x, coalesce(get({w}, i + 1), '')), {BUCKETS}) as int))"
-    return F.explode_outer(F.expr(f"concat({one}, {two})"))
+#: Bucket of a word, and of a word with the next one, from the array ``w`` of word hashes.
+_ONE = f"cast(x & {BUCKETS - 1} as int)"
+_TWO = f"cast(xxhash64(x, get(w, i + 1)) & {BUCKETS - 1} as int)"
 
 
 def bucket_weights(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     """The log-likelihood ratio of each bucket: trusted documents against all of ``docs``."""
     few = trusted.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRUSTED_DOCS).distinct().withColumn("trusted", F.lit(1))
-    marked = docs.select("doc_id", words(F.col("text")).alias("w")).join(F.broadcast(few), "doc_id", "left")
-    counts = marked.select("trusted", _ngrams("w").alias("bucket")).where("bucket is not null")
+    marked = docs.select("doc_id", _hashed_words()).join(F.broadcast(few), "doc_id", "left")
+    counts = marked.select("trusted", F.explode(F.expr(f"concat(transform(w, x -> {_ONE}), transform(w, (x, i) -> {_TWO}))")).alias("bucket"))
     counts = counts.groupBy("bucket").agg(F.count(F.lit(1)).alias("corpus"), F.count("trusted").alias("target"))
     counts = run_area(docs.sparkSession, "quality").write(counts, "buckets")
     total = counts.agg(F.coalesce(F.sum("corpus"), F.lit(0)), F.coalesce(F.sum("target"), F.lit(0))).first()
@@ -87,7 +89,13 @@ def judge(docs: DataFrame, trusted: DataFrame, threshold: float = THRESHOLD) ->
     """
     base = base_rules(docs)
     keys = [c for c in base.columns if c != "w"]
-    grams = base.withColumn("row", F.monotonically_increasing_id()).select("row", *keys, _ngrams("w").alias("bucket"))
-    scored = grams.join(F.broadcast(bucket_weights(docs, trusted)), "bucket", "left")
-    scored = scored.groupBy("row", *keys).agg(F.coalesce(F.avg("weight"), F.lit(0.0)).alias("score"))
+    # Both buckets of a word travel in one number, which halves the rows.
+    pair = F.explode_outer(F.expr(f"transform(w, (x, i) -> shiftleft({_ONE}, 16) | {_TWO})")).alias("pair")
+    grams = base.withColumn("row", F.monotonically_increasing_id()).select("row", *keys, pair)
+    weights = bucket_weights(docs, trusted)
+    one, two = weights.toDF("one", "weight_one"), weights.toDF("two", "weight_two")
+    scored = grams.join(F.broadcast(one), F.shiftrightunsigned("pair", 16) == F.col("one"), "left")
+    scored = scored.join(F.broadcast(two), F.col("pair").bitwiseAND(BUCKETS - 1) == F.col("two"), "left")
+    mean = F.avg((F.col("weight_one") + F.col("weight_two")) / 2)
+    scored = scored.groupBy("row", *keys).agg(F.coalesce(mean, F.lit(0.0)).alias("score"))
     return scored.drop("row").withColumn("kept", ~F.col("base_failed") & (F.col("score") >= threshold))

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,6 +25,7 @@ from churnlab.workarea import run_area
 MAX_EXAMPLES = 20_000
 #: Lengths of word beginnings that are terms besides the whole words.
 BEGINNINGS = (4, 5, 6)
+HEAD = min(BEGINNINGS)
 NEIGHBOURS = 15
 #: Votes of an average document that every text gets besides its neighbours' votes.
 PRIOR_VOTES = 0.5
@@ -33,21 +34,27 @@ _WORD = re.compile(r"[^\W\d_]+")
 SCORED = "doc_id long, score double, neighbours array<long>, terms array<string>"
 
 
-def term_counts(text: str, known: dict[str, int] | None = None) -> Counter:
-    """How often each term stands in a text; of the known terms only, if they are given."""
+def term_counts(text: str, known: dict[str, int], heads: set[str]) -> Counter:
+    """How often each known term stands in a text. ``heads`` are the first letters of the terms."""
     out: Counter = Counter()
-    for word, n in Counter(_WORD.findall(text.lower())).items():
-        for term in (f"={word}", *(word[:k] for k in BEGINNINGS if len(word) >= k)):
-            if known is None or term in known:
-                out[term] += n
+    for word in _WORD.findall(text.lower()):
+        if word[:HEAD] in heads:
+            for term in (f"={word}", *(word[:k] for k in BEGINNINGS if len(word) >= k)):
+                if term in known:
+                    out[term] += 1
     return out
 
 
+def heads_of(terms: Iterable[str]) -> set[str]:
+    return {t.removeprefix("=")[:HEAD] for t in terms}
+
+
 @dataclass
 class Examples:
     """Unit TF-IDF vectors of the labelled examples, as an inverted index in blocks."""
 
     terms: dict[str, int]
+    heads: set[str]
     idf: np.ndarray
     ids: np.ndarray
     labels: np.ndarray
@@ -60,11 +67,13 @@ class Examples:
     share_without: float
 
     def vector(self, text: str) -> tuple[np.ndarray, np.ndarray]:
-        counts = term_counts(text, self.terms)
+        counts = term_counts(text, self.terms, self.heads)
+        if not counts:
+            return np.zeros(0, np.int64), np.zeros(0)
         at = np.array(sorted(self.terms[t] for t in counts), np.int64)
         names = {self.terms[t]: n for t, n in counts.items()}
-        weights = np.array([1 + np.log(names[i]) for i in at.tolist()]) * self.idf[at] if len(at) else np.zeros(0)
-        return at, weights / (np.linalg.norm(weights) or 1.0)
+        weights = np.array([1 + np.log(names[i]) for i in at.tolist()]) * self.idf[at]
+        return at, weights / np.linalg.norm(weights)
 
     def nearest(self, at: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """The k examples of largest cosine, ties by position, and their cosines."""
@@ -97,14 +106,14 @@ class Examples:
 
 def build_examples(terms: list[str], ids: list[int], texts: list[str], labels: list[int]) -> Examples:
     """Index labelled texts over a vocabulary."""
-    known = {t: i for i, t in enumerate(terms)}
-    counts = [term_counts(t, known) for t in texts]
+    known, heads = {t: i for i, t in enumerate(terms)}, heads_of(terms)
+    counts = [term_counts(t, known, heads) for t in texts]
     used = np.zeros(len(terms))
     for c in counts:
         used[[known[t] for t in c]] += 1
     idf = np.log((1 + len(texts)) / (1 + used)) + 1
     blocks = -(-len(texts) // BLOCK)
-    out = Examples(known, idf, np.array(ids, np.int64), np.array(labels, float), [{} for _ in terms], np.zeros((len(terms), blocks)), 0.0, 0.0)
+    out = Examples(known, heads, idf, np.array(ids, np.int64), np.array(labels, float), [{} for _ in terms], np.zeros((len(terms), blocks)), 0.0, 0.0)
     pairs: dict[tuple[int, int], list[tuple[int, float]]] = {}
     for row, text in enumerate(texts):
         for term, weight in zip(*(x.tolist() for x in out.vector(text))):
