@@ -32,7 +32,7 @@ def _without(text: Column, characters: str) -> Column:
 
 
 def _hashed_words() -> Column:
-    return F.transform(words(F.col("text")), F.xxhash64).alias("w")
+    return F.transform(words(F.col("text")), lambda word: F.xxhash64(word)).alias("w")
 
 
 def _repeated_words(docs: DataFrame) -> DataFrame:
