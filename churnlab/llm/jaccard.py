@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from churnlab.llm.common import sent_if_small, with_ids
+from churnlab.llm.common import sent_if_small, small_batches, with_ids
 from churnlab.llm.components import smallest_reachable
 from churnlab.llm.shingles import shingle_sets, stirred
 from churnlab.workarea import run_area
@@ -69,7 +69,7 @@ def _signed(size: int, percent: int) -> Callable[[Iterator[pa.RecordBatch]], Ite
     import hashlib
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             sizes, digests, heads = [], [], []
             for s in shingle_sets(batch["text"], size):
                 sizes.append(len(s))
@@ -91,7 +91,7 @@ def _signed(size: int, percent: int) -> Callable[[Iterator[pa.RecordBatch]], Ite
 
 def _as_sets(size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             sets = [s.tobytes() for s in shingle_sets(batch["text"], size)]
             yield pa.record_batch([batch["doc_id"], pa.array(sets, pa.binary())], names=["doc_id", "shingles"])
 

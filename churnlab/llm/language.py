@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from churnlab.llm.common import small_batches
 from churnlab.llm.shingles import text_chunks
 from churnlab.workarea import RunArea, run_area
 
@@ -49,7 +50,7 @@ def _letters(data: np.ndarray) -> np.ndarray:
 
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     totals: dict[str, np.ndarray] = {}
-    for batch in batches:
+    for batch in small_batches(batches):
         for lang, text in zip(batch["lang"].to_pylist(), batch["text"].to_pylist()):
             data = np.frombuffer(text.encode(), np.uint8)
             if lang not in totals:
@@ -77,7 +78,7 @@ def _likelihoods(models: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Ite
     table = np.ascontiguousarray(models.T)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             found, used = [], []
             for _, data, ends in text_chunks(batch["text"].fill_null("")):
                 letters = _letters(data)

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnlab.llm.common import hash_buckets
+from churnlab.llm.common import hash_buckets, small_batches
 
 _PIECES = "doc_id long, start long, doc_tokens long, ids binary"
 PACKED = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
@@ -70,18 +70,16 @@ def first_fit_decreasing(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray
 def _tokenized(folder: str, capacity: int, end_id: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = load_encoder(folder)
-        for batch in batches:
-            for part in range(0, batch.num_rows, 1000):
-                rows = batch.slice(part, 1000)
-                out: list[tuple] = []
-                for doc_id, text in zip(rows["doc_id"].to_pylist(), rows["text"].to_pylist()):
-                    ids = np.append(encode(text or ""), np.uint32(end_id)).astype("<u4")
-                    out += [(doc_id, at, len(ids), ids[at : at + capacity].tobytes()) for at in range(0, len(ids), capacity)]
-                doc, start, tokens, data = zip(*out)
-                yield pa.record_batch(
-                    [pa.array(doc, pa.int64()), pa.array(start, pa.int64()), pa.array(tokens, pa.int64()), pa.array(data, pa.binary())],
-                    names=["doc_id", "start", "doc_tokens", "ids"],
-                )
+        for rows in small_batches(batches):
+            out: list[tuple] = []
+            for doc_id, text in zip(rows["doc_id"].to_pylist(), rows["text"].to_pylist()):
+                ids = np.append(encode(text or ""), np.uint32(end_id)).astype("<u4")
+                out += [(doc_id, at, len(ids), ids[at : at + capacity].tobytes()) for at in range(0, len(ids), capacity)]
+            doc, start, tokens, data = zip(*out)
+            yield pa.record_batch(
+                [pa.array(doc, pa.int64()), pa.array(start, pa.int64()), pa.array(tokens, pa.int64()), pa.array(data, pa.binary())],
+                names=["doc_id", "start", "doc_tokens", "ids"],
+            )
 
     return run
 

@@ -17,7 +17,7 @@ _SPACE[[9, 10, 11, 12, 13, 32]] = True
 _BYTE[_SPACE] = 0
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 #: Bytes of text hashed at once, longer texts excepted; arrays of about 40 times this size are held.
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 1 << 18
 
 
 def stirred(h: np.ndarray) -> np.ndarray:

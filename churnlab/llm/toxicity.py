@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from churnlab.llm.common import small_batches
 from churnlab.workarea import run_area
 
 #: Labelled documents that the examples and the vocabulary come from, at most.
@@ -151,8 +152,8 @@ def telling_terms(examples: DataFrame) -> list[str]:
 
 def _scored(examples: Examples) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            scores, near, terms = zip(*(examples.judge(t or "") for t in batch["text"].to_pylist())) if batch.num_rows else ((), (), ())
+        for batch in small_batches(batches):
+            scores, near, terms = zip(*(examples.judge(t or "") for t in batch["text"].to_pylist()))
             yield pa.record_batch(
                 [batch["doc_id"], pa.array(scores, pa.float64()), pa.array(near, pa.list_(pa.int64())), pa.array(terms, pa.list_(pa.string()))],
                 names=["doc_id", "score", "neighbours", "terms"],

@@ -129,11 +129,11 @@ def convert(archives: DataFrame, area: RunArea, prefer: Column | None = None, re
         line("Content-Length", F.octet_length("block").cast("string")),
         F.lit("\r\n"),
     )
-    total = captures.agg(F.coalesce(F.sum(size), F.lit(0))).first()[0]
-    records = marked.select("record_id", F.concat(header.cast("binary"), "block").cast("string").alias("value"))
+    mean = captures.agg(F.avg(size)).first()[0] or 1.0
+    records = marked.select(F.concat(header.cast("binary"), "block").cast("string").alias("value"))
     folder = area.table_path("warc")
-    dealt = records.repartition(max(1, math.ceil(total / FILE_BYTES)), "record_id").select("value")
-    dealt.write.option("lineSep", "\r\n\r\n").option("compression", "gzip").text(folder)
+    writer = records.write.option("lineSep", "\r\n\r\n").option("compression", "gzip")
+    writer.option("maxRecordsPerFile", max(1, math.ceil(FILE_BYTES / mean))).text(folder)
     return folder
 
 
