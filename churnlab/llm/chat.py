@@ -69,16 +69,18 @@ def _observed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = []
         for turns in batch["turns"].to_pylist():
-            before = -1
+            lines: list[str] = []
+            states: list[int] = []
             for turn in turns or []:
-                role = ROLES.index(turn["role"]) if turn["role"] in ROLES else None
-                if role is None:
-                    before = -1
+                if turn["role"] not in ROLES:
                     continue
-                for number, (marker, shape) in enumerate(observe((turn["text"] or "").split("\n"))):
-                    state = role + len(ROLES) * (number > 0)
-                    rows.append((before, state, marker, 2 * (shape // 2) + 1 if number == 0 and before < 0 else shape if number else 2 * (shape // 2) + turn["after_blank"]))
-                    before = state
+                if lines and turn["after_blank"]:
+                    lines.append("")
+                    states.append(states[-1] % len(ROLES) + len(ROLES))
+                role, own = ROLES.index(turn["role"]), (turn["text"] or "").split("\n")
+                lines += own
+                states += [role] + [role + len(ROLES)] * (len(own) - 1)
+            rows += [(before, state, *seen) for before, state, seen in zip([-1, *states], states, observe(lines))]
         columns = list(zip(*rows)) or [(), (), (), ()]
         kinds = (pa.int32(), pa.int32(), pa.string(), pa.int32())
         yield pa.record_batch([pa.array(c, k) for c, k in zip(columns, kinds)], names=["before", "state", "marker", "shape"])
@@ -88,7 +90,7 @@ def fit(labelled: DataFrame) -> RoleModel:
     """Count a model on transcripts whose turns are known.
 
     ``turns`` holds, in order, structs of role, text as it stands in the transcript (marker
-    included) and after_blank (1 if a blank line stands before it). Markers used once in a
+    included) and after_blank (1 if a blank line stands before it). Other roles don't count. Markers used once in a
     thousand openings or less count as unknown names.
     """
     counts = labelled.select("turns").mapInArrow(_observed, "before int, state int, marker string, shape int")
