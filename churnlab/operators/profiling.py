@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from churnlab.functions import category_text, column_types, exact_text, is_missing, mean_of, qcol
 from churnlab.operators.quantiles import (
@@ -21,17 +20,9 @@ from churnlab.operators.quantiles import (
     percentiles_wide,
 )
 
-MAX_CLASSES = 1000
-
-
-
-def class_values(df: DataFrame, target: str, max_classes: int = MAX_CLASSES) -> list:
-    """Distinct target values, sorted with NULL last. A target is a class label,
-    so more than ``max_classes`` values is an error, not a report."""
-    rows = df.select(qcol(target)).distinct().limit(max_classes + 1).collect()
-    if len(rows) > max_classes:
-        raise ValueError(f"target {target!r} has more than {max_classes} classes")
-    values = [r[0] for r in rows]
+def class_values(df: DataFrame, target: str) -> list:
+    """Distinct target values, sorted with NULL last: the columns of a wide report."""
+    values = [r[0] for r in df.select(qcol(target)).distinct().collect()]
     present = sorted(v for v in values if v is not None)
     return present + ([None] if None in values else [])
 
@@ -103,16 +94,16 @@ def numeric_stats(df: DataFrame, continuous: list[str]) -> DataFrame:
 
 def distinct_counts(df: DataFrame, columns: list[str]) -> DataFrame:
     """``(column_name, unique_obs)``: distinct values compared in their own type,
-    NULL counting as one value and NaN as one more."""
+    NULL counting as one value and NaN as one more; 0 in an empty table."""
     types = column_types(df)
     structs = [
         F.struct(F.lit(c).alias("column_name"), exact_text(c, types[c]).alias("key")) for c in columns
     ]
     long = df.select(F.inline(F.array(*structs)))
-    return (
-        long.distinct()
-        .groupBy("column_name")
-        .agg(F.count(F.lit(1)).cast("bigint").alias("unique_obs"))
+    found = long.distinct().groupBy("column_name").agg(F.count(F.lit(1)).alias("n"))
+    listed = df.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
+    return listed.join(found, "column_name", "left").select(
+        "column_name", F.coalesce("n", F.lit(0)).cast("bigint").alias("unique_obs")
     )
 
 
@@ -120,14 +111,14 @@ def approx_distinct_counts(df: DataFrame, lg_config_k: int = 12) -> DataFrame:
     """``(column_name, approx_distinct)`` for every column, from HLL sketches.
 
     Values are sketched as exact text (see ``exact_text``), so NaN is one value
-    and text compares exactly. With ``lg_config_k = 12`` the relative standard
+    and text compares exactly; a character before it makes the empty text count. With ``lg_config_k = 12`` the relative standard
     error is about 1.6%; sketches keep exact coupon lists for small counts.
     The sketches are mergeable, so partial results combine without a shuffle
     of the values.
     """
     types = column_types(df)
     aggs = [
-        F.hll_sketch_estimate(F.hll_sketch_agg(exact_text(f.name, types[f.name]), lg_config_k)).alias(f"d{i}")
+        F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("="), exact_text(f.name, types[f.name])), lg_config_k)).alias(f"d{i}")
         for i, f in enumerate(df.schema.fields)
     ]
     wide = df.agg(*aggs)
@@ -191,46 +182,41 @@ def class_means(df: DataFrame, target: str, continuous: list[str]) -> DataFrame:
     return grouped.select(qcol(target), F.inline(F.array(*structs))).select("column_name", qcol(target), "average")
 
 
-def _class_cells(target: str, target_type: T.DataType, classes: list) -> tuple[list[Column], Column]:
-    """Per-class count aggregates and the array that unpivots them to rows."""
-    t = qcol(target)
-    aggs = []
-    cells = []
-    for i, cls in enumerate(classes):
-        literal = F.lit(cls).cast(target_type)
-        aggs.append(F.count_if(t.eqNullSafe(literal)).cast("bigint").alias(f"c{i}"))
-        cells.append(F.struct(literal.alias(target), F.col(f"c{i}").alias("n")))
-    return aggs, F.array(*cells)
+def _by_class(rows: DataFrame, keys: list[str], target: str) -> DataFrame:
+    """``(*keys, <target>, n)``: rows of every key and class present, absent pairs as 0.
+
+    The classes stay in the plan, however many there are.
+    """
+    group = [*map(qcol, keys), qcol(target)]
+    counts = rows.groupBy(*group).agg(F.count(F.lit(1)).alias("n"))
+    pairs = counts.select(*group[:-1]).distinct().crossJoin(counts.select(group[-1]).distinct())
+    every = counts.unionByName(pairs.withColumn("n", F.lit(0).cast("bigint")))
+    return every.groupBy(*group).agg(F.sum("n").cast("bigint").alias("n"))
 
 
-def crosstab(df: DataFrame, feature: str, target: str, classes: list | None = None) -> DataFrame:
+def crosstab(df: DataFrame, feature: str, target: str) -> DataFrame:
     """``(<feature>, <target>, n)`` for every feature value present and every class
     present, NULL kept as NULL on both sides, absent pairs as 0."""
-    if classes is None:
-        classes = class_values(df, target)
-    target_type = column_types(df)[target]
-    aggs, cells = _class_cells(target, target_type, classes)
-    grouped = df.groupBy(qcol(feature)).agg(*aggs)
-    return grouped.select(qcol(feature), F.inline(cells))
+    return _by_class(df, [feature], target)
 
 
-def categorical_profile(df: DataFrame, categorical: list[str], target: str, classes: list | None = None) -> DataFrame:
+def categorical_profile(df: DataFrame, categorical: list[str], target: str) -> DataFrame:
     """Report 3: ``(column_name, value, <target>, n)`` for every categorical column.
 
     The columns are unpivoted to ``(column_name, value)`` and counted per class
     in one grouped aggregate, with map-side partial counts. Booleans appear as
-    'true'/'false'; long text is a whole value.
+    'true'/'false'; long text is a whole value. Without a categorical column the
+    report has no rows.
     """
-    if classes is None:
-        classes = class_values(df, target)
     types = column_types(df)
+    if not categorical:
+        none = F.lit(None).cast("string")
+        empty = df.select(none.alias("column_name"), none.alias("value"), qcol(target), F.lit(0).cast("bigint").alias("n"))
+        return empty.where(F.lit(False))
     structs = [
         F.struct(F.lit(c).alias("column_name"), category_text(c, types[c]).alias("value")) for c in categorical
     ]
-    long = df.select(qcol(target), F.inline(F.array(*structs)))
-    aggs, cells = _class_cells(target, types[target], classes)
-    grouped = long.groupBy("column_name", "value").agg(*aggs)
-    return grouped.select("column_name", "value", F.inline(cells))
+    return _by_class(df.select(qcol(target), F.inline(F.array(*structs))), ["column_name", "value"], target)
 
 
 def class_column_name(value) -> str:
@@ -263,5 +249,5 @@ def class_means_wide(df: DataFrame, target: str, continuous: list[str]) -> DataF
 def categorical_profile_wide(df: DataFrame, categorical: list[str], target: str) -> DataFrame:
     """Report 3 as the workflow shows it: ``column_name, value`` then the count per class."""
     classes = class_values(df, target)
-    long = categorical_profile(df, categorical, target, classes)
+    long = categorical_profile(df, categorical, target)
     return pivot_by_class(long, ["column_name", "value"], target, "n", classes)

@@ -8,11 +8,13 @@ from churnlab.sources.csv_lines import (
     EXTRACT_COLUMNS,
     EXTRACT_HEADER,
     EXTRACT_TYPES,
-    FIELD_PATTERN,
     INTEGER_PATTERN,
     TIMESTAMP_PATTERN,
 )
 
+# One field of a well-formed line, after its comma.
+_FIELD = ',("(?:[^"]|"")*"|[^,]*)'
+
 _UNQUOTE = (
     "lambda x: case when length(x) >= 2 and starts_with(x, '\"') and ends_with(x, '\"')"
     " then replace(x[2:length(x) - 1], '\"\"', '\"') else x end"
@@ -20,7 +22,7 @@ _UNQUOTE = (
 
 
 def _fields(text: str) -> str:
-    return f"list_transform(regexp_extract_all(',' || {text}, '{FIELD_PATTERN}', 1), {_UNQUOTE})"
+    return f"list_transform(regexp_extract_all(',' || {text}, '{_FIELD}', 1), {_UNQUOTE})"
 
 
 def _fits(v: str, kind: str) -> str:

@@ -203,11 +203,6 @@ def offer_class_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _class_rates(spark, tables_dir, OFFERS)
 
 
-def with_text_class(df: DataFrame, target: str) -> DataFrame:
-    """Helper for stacked reports: the class column as text."""
-    return df.withColumn(target, F.col(target).cast("string"))
-
-
 def offer_class_means(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Report 2 of the cleaned offer-response table: mean of each continuous column per response class."""
     df, spec, cont = _continuous(spark, tables_dir, OFFERS)

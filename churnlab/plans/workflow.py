@@ -21,7 +21,7 @@ from churnlab.operators import models as ml
 from churnlab.operators.quantiles import PERCENTILE_COLUMNS
 from churnlab.operators.schema import Roles, assign_roles, schema_report
 from churnlab.sources.tables import read_named, table_path
-from churnlab.workarea import RunArea, run_area
+from churnlab.workarea import RunArea, path_exists, run_area
 
 RUN_CONFIGS = "run_configs"
 # Fits run concurrently while the training data is small next to the cores:
@@ -77,25 +77,18 @@ class Samples:
 
 def default_config(spark: SparkSession, tables_dir: str) -> WorkflowConfig:
     """Config 1 of the run-settings table when the folder has one, else the defaults."""
-    try:
-        rows = spark.read.parquet(table_path(tables_dir, RUN_CONFIGS)).filter(F.col("config_id") == 1).collect()
-    except Exception:
-        rows = []
+    if not path_exists(spark, table_path(tables_dir, RUN_CONFIGS)):
+        return DEFAULT_CONFIG
+    rows = spark.read.parquet(table_path(tables_dir, RUN_CONFIGS)).filter(F.col("config_id") == 1).collect()
     return WorkflowConfig.from_row(rows[0]) if rows else DEFAULT_CONFIG
 
 
 def config_for_table(spark: SparkSession, tables_dir: str, table: str) -> WorkflowConfig:
     """The first run setting naming ``table``, or the defaults on that table."""
-    try:
-        rows = (
-            spark.read.parquet(table_path(tables_dir, RUN_CONFIGS))
-            .filter(F.col("table_name") == table)
-            .orderBy("config_id")
-            .limit(1)
-            .collect()
-        )
-    except Exception:
-        rows = []
+    rows = []
+    if path_exists(spark, table_path(tables_dir, RUN_CONFIGS)):
+        named = spark.read.parquet(table_path(tables_dir, RUN_CONFIGS)).filter(F.col("table_name") == table)
+        rows = named.orderBy("config_id").limit(1).collect()
     if rows:
         return WorkflowConfig.from_row(rows[0])
     return WorkflowConfig(config_name=f"{table}_default", table=TABLE_SPECS[table])
@@ -256,13 +249,12 @@ def explore(
     schema = area.write(schema_report(raw), "schema_report")
     clean = area.write(cleaning.clean(raw), "clean")
     roles = assign_roles(clean.schema, spec.id_column, spec.target_column)
-    classes = profiling.class_values(clean, spec.target_column)
     target, cont, cats = spec.target_column, list(roles.continuous), list(roles.categorical)
     reports = {
         "duplicate_audit": lambda: cleaning.duplicate_audit(raw),
         "report_numeric": lambda: profiling.numeric_profile(clean, cont),
         "report_class_means": lambda: profiling.class_means(clean, target, cont),
-        "report_categorical": lambda: profiling.categorical_profile(clean, cats, target, classes),
+        "report_categorical": lambda: profiling.categorical_profile(clean, cats, target),
         "report_class_rates": lambda: profiling.class_rates(clean, target, spec.id_column),
     }
 
@@ -384,7 +376,7 @@ def _run_config(spark: SparkSession, tables_dir: str, cfg: WorkflowConfig, area:
              for i, n in enumerate(ml.MODEL_NAMES)],
             COMPARISON_COLUMNS,
         )
-        return failed, (cfg.config_id, cfg.config_name, "failed", f"{type(exc).__name__}: {exc}"[:2000])
+        return failed, (cfg.config_id, cfg.config_name, "failed", f"{type(exc).__name__}: {exc}")
 
 
 def run_all_configs(

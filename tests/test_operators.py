@@ -126,3 +126,23 @@ def test_filters_and_columns_reach_the_scan(spark, sf001):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(churn), EqualTo(churn,True.)]" in plan
     assert "ReadSchema: struct<phone_number:string,churn:string>" in plan
+
+
+def test_target_with_many_classes(spark):
+    df = spark.range(3000).selectExpr("id % 2 as v", "id % 1500 as y", "cast(id % 2 as string) as c")
+    assert profiling.crosstab(df, "v", "y").agg({"n": "sum"}).first()[0] == 3000
+    assert profiling.crosstab(df, "v", "y").count() == 3000
+    assert profiling.categorical_profile(df, ["c"], "y").count() == 3000
+
+
+def test_reports_of_empty_and_one_sided_tables(spark):
+    df = spark.createDataFrame([], "v string, x double, y int")
+    assert profiling.crosstab(df, "v", "y").count() == 0
+    assert profiling.categorical_profile(df, ["v"], "y").count() == 0
+    assert profiling.categorical_profile(df, [], "y").columns == ["column_name", "value", "y", "n"]
+    assert [tuple(r) for r in profiling.distinct_counts(df, ["x"]).collect()] == [("x", 0)]
+
+
+def test_empty_text_is_a_distinct_value(spark):
+    df = spark.createDataFrame([("a",), ("b",), ("",), (None,)], "v string")
+    assert profiling.approx_distinct_counts(df).first()["approx_distinct"] == 3
