@@ -109,6 +109,9 @@ def build_examples(terms: list[str], ids: list[int], texts: list[str], labels: l
     """Index labelled texts over a vocabulary."""
     known, heads = {t: i for i, t in enumerate(terms)}, heads_of(terms)
     counts = [term_counts(t, known, heads) for t in texts]
+    # Examples with the same terms share blocks, so that few blocks can reach a high cosine.
+    order = sorted(range(len(texts)), key=lambda i: (not counts[i], sorted(known[t] for t in counts[i]), ids[i]))
+    ids, texts, labels, counts = ([x[i] for i in order] for x in (ids, texts, labels, counts))
     used = np.zeros(len(terms))
     for c in counts:
         used[[known[t] for t in c]] += 1
