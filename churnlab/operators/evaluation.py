@@ -15,9 +15,11 @@ from churnlab.functions.metrics import (
     class1_precision,
     class1_recall,
     confusion_counts,
+    percent,
     scorecard_columns,
     valid_prediction,
 )
+from churnlab.operators.running import running_totals
 
 # Fixed order in which the workflow reports its four models.
 MODEL_ORDER = {
@@ -28,9 +30,13 @@ MODEL_ORDER = {
 }
 
 
-def unique_deliveries(scores: DataFrame, key: str = "score_id") -> DataFrame:
-    """One row per prediction id; re-deliveries are exact copies, so any copy serves."""
-    return scores.dropDuplicates([key])
+def unique_deliveries(scores: DataFrame, columns: list[str], key: str = "score_id") -> DataFrame:
+    """``columns`` of each prediction once.
+
+    Re-deliveries are exact copies, so equal rows are dropped; with no other
+    column carried along, this is a hash aggregate.
+    """
+    return scores.select(key, *columns).dropDuplicates().drop(key)
 
 
 def valid_rows(df: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:
@@ -83,68 +89,147 @@ def model_order(name: Column) -> Column:
     return expr
 
 
-def _scored_values(df: DataFrame, group_cols: list[str], label: str, score: str) -> DataFrame:
-    rows = df.filter(F.col(score).isNotNull() & ~F.isnan(score) & F.col(label).isin(0.0, 1.0))
-    return rows.groupBy(*group_cols, score).agg(
-        F.count_if(F.col(label) == 1.0).cast("double").alias("pos"),
-        F.count_if(F.col(label) == 0.0).cast("double").alias("neg"),
-    )
+def _ranked_rows(df: DataFrame, label: str, score: str) -> DataFrame:
+    return df.filter(F.col(score).isNotNull() & ~F.isnan(score) & F.col(label).isin(0.0, 1.0))
+
+
+def _class_counts(label: str) -> list[Column]:
+    return [F.count_if(F.col(label) == 1.0).alias("pos"), F.count_if(F.col(label) == 0.0).alias("neg")]
+
+
+def _share_of_pairs_won(counts: DataFrame, group_cols: list[str]) -> DataFrame:
+    """``(group..., score_auc)`` from ``pos``, ``neg`` and ``neg_before`` per score or bucket."""
+    won = F.col("pos").cast("double") * (F.col("neg_before") + F.lit(0.5) * F.col("neg"))
+    pairs = F.sum("pos").cast("double") * F.sum("neg").cast("double")
+    return counts.groupBy(*group_cols).agg(F.try_divide(F.sum(won), pairs).alias("score_auc"))
 
 
 def ranking_auc(
-    df: DataFrame,
-    group_cols: list[str],
-    label: str = "label",
-    score: str = "probability",
-    bucket_bits: int = 20,
-    exact: bool = True,
-    max_error: float = 0.005,
+    df: DataFrame, group_cols: list[str], label: str = "label", score: str = "probability"
 ) -> DataFrame:
     """``(group..., score_auc)``: the share of (positive, negative) pairs whose
     positive row scores higher, ties counting one half.
 
-    Distinct scores are counted per group and placed in ``2^bucket_bits``
-    equal-width buckets. Pairs in different buckets are counted from a
-    cumulative sum over the bucket totals (at most ``2^bucket_bits`` rows per
-    group); pairs within a bucket from a cumulative sum inside each bucket.
-    With ``exact=False`` pairs within a bucket count as ties, an error of at
-    most half the share of pairs that share a bucket; groups where that bound
-    exceeds ``max_error`` still get the exact within-bucket count, so the
-    error never exceeds it. Groups lacking a class get NULL.
+    Each distinct score is counted once per group, and running totals tell how
+    many negatives lie below it. Groups lacking a class get NULL; groups
+    without a scored row are absent.
+    """
+    counts = _ranked_rows(df, label, score).groupBy(*group_cols, score).agg(*_class_counts(label))
+    return _share_of_pairs_won(running_totals(counts, group_cols, score, ["neg"]), group_cols)
+
+
+# 12 * 12 edges put at most 1/144 of a group's negatives, plus the error of the
+# percentiles, between two edges.
+EDGE_BLOCK = 12
+EDGE_ACCURACY = 10_000
+
+
+def approx_ranking_auc(
+    df: DataFrame, group_cols: list[str], label: str = "label", score: str = "probability"
+) -> DataFrame:
+    """``ranking_auc`` with an error of at most 0.004, from 289 buckets per group.
+
+    The bucket edges are percentiles of the group's negatives. Rows equal to an
+    edge have a bucket of their own, so a score that many rows share stays
+    exact; rows between two edges count as ties, which errs by at most half the
+    share of negatives there. Only bucket counts are shuffled.
+    """
+    rows = _ranked_rows(df, label, score)
+    n = EDGE_BLOCK * EDGE_BLOCK
+    negatives = F.when(F.col(label) == 0.0, F.col(score))
+    edges = rows.groupBy(*group_cols).agg(
+        F.percentile_approx(negatives, [(i + 0.5) / n for i in range(n)], EDGE_ACCURACY).alias("edges")
+    )
+    edges = edges.withColumn("blocks", F.expr(f"filter(edges, (e, i) -> i % {EDGE_BLOCK} = 0)"))
+    # Edges below the score: whole blocks first, then those inside the last block begun.
+    begun = F.size(F.filter("blocks", lambda e: e < F.col(score)))
+    start = F.greatest(begun - 1, F.lit(0)) * EDGE_BLOCK
+    below = start + F.size(F.filter(F.slice("edges", start + 1, EDGE_BLOCK), lambda e: e < F.col(score)))
+    placed = rows.join(edges, group_cols).withColumn("below", below)
+    on_edge = F.coalesce(F.get("edges", F.col("below")) == F.col(score), F.lit(False)).cast("int")
+    counts = placed.groupBy(*group_cols, (2 * F.col("below") + on_edge).alias("bucket")).agg(*_class_counts(label))
+    lower = Window.partitionBy(*group_cols).orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    counts = counts.withColumn("neg_before", F.coalesce(F.sum("neg").over(lower), F.lit(0)))
+    return _share_of_pairs_won(counts, group_cols)
+
+
+def calibration(df: DataFrame, group_cols: list[str], label: str = "label", score: str = "probability") -> DataFrame:
+    """``(group..., bucket, n, mean_probability, churn_share)`` for ten equal-width buckets.
+
+    Bucket b holds ``b/10 <= score < (b+1)/10``, the last one also 1.0; scores
+    that are NULL, NaN or outside [0, 1] are left out.
+    """
+    rows = _ranked_rows(df, label, score).where(F.col(score).between(0.0, 1.0))
+    bucket = sum((F.col(score) >= F.lit(b / 10)).cast("int") for b in range(1, 10))
+    return rows.groupBy(*group_cols, bucket.alias("bucket")).agg(
+        F.count(F.lit(1)).alias("n"), F.avg(score).alias("mean_probability"), F.avg(label).alias("churn_share")
+    )
+
+
+def lift_by_decile(df: DataFrame, group_cols: list[str], label: str = "label", score: str = "probability") -> DataFrame:
+    """``(group..., decile, n, churners, captured, lift)``, decile 1 scoring highest.
+
+    A row's decile follows from the share of rows that score strictly higher,
+    so equal scores share one. ``captured`` is the share of churners in this
+    and all higher-scoring deciles; ``lift`` compares the decile's churn share
+    with the group's. Both are NULL without a churner.
+    """
+    counts = (
+        _ranked_rows(df, label, score)
+        .groupBy(*group_cols, score)
+        .agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col(label) == 1.0).alias("churners"))
+    )
+    ranked = running_totals(counts, group_cols, score, ["n"])
+    sizes = ranked.groupBy(*group_cols).agg(F.sum("n").alias("__rows"), F.sum("churners").alias("__churners"))
+    decile = F.expr("1 + cast(10 * (__rows - n_before - n) div __rows as int)")
+    deciles = (
+        ranked.join(sizes, group_cols)
+        .groupBy(*group_cols, "__rows", "__churners", decile.alias("decile"))
+        .agg(F.sum("n").alias("n"), F.sum("churners").alias("churners"))
+    )
+    riskier = Window.partitionBy(*group_cols).orderBy("decile").rowsBetween(Window.unboundedPreceding, 0)
+    churn_share = F.col("churners") / F.col("n")
+    return deciles.select(
+        *group_cols,
+        "decile",
+        "n",
+        "churners",
+        F.try_divide(F.sum("churners").over(riskier), F.col("__churners")).alias("captured"),
+        F.try_divide(churn_share * F.col("__rows"), F.col("__churners")).alias("lift"),
+    )
+
+
+def drift_by_month(df: DataFrame, group_cols: list[str], score: str = "probability") -> DataFrame:
+    """Accuracy, class shares and ``probability_shift`` per group and ``month``.
+
+    The shift is the largest difference between the month's cumulative
+    distribution of scores and that of the group's first month (the
+    Kolmogorov-Smirnov distance), NULL when either month has no score. The
+    first month's distinct scores are repeated for every month they are
+    compared with.
     """
-    if not group_cols:
-        keyed = ranking_auc(
-            df.withColumn("__all", F.lit(0)), ["__all"], label, score, bucket_bits, exact, max_error
-        )
-        return keyed.drop("__all")
-    values = _scored_values(df, group_cols, label, score).withColumn(
-        "bucket", F.floor(F.col(score) * F.lit(float(2**bucket_bits)))
+    by_month = [*group_cols, "month"]
+    correct = F.count_if(F.col("label") == F.col("prediction"))
+    months = df.groupBy(*by_month).agg(
+        F.count(F.lit(1)).alias("n"),
+        percent(correct, F.count(F.lit(1))).alias("accuracy"),
+        F.avg("label").alias("churn_share"),
+        F.avg("prediction").alias("predicted_share"),
     )
-    totals = values.groupBy(*group_cols, "bucket").agg(F.sum("pos").alias("pb"), F.sum("neg").alias("nb"))
-    before = Window.partitionBy(*group_cols).orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    across = (
-        totals.withColumn("neg_before", F.coalesce(F.sum("nb").over(before), F.lit(0.0)))
-        .groupBy(*group_cols)
-        .agg(
-            F.sum(F.col("pb") * F.col("neg_before")).alias("across"),
-            F.sum(F.col("pb") * F.col("nb")).alias("same_bucket"),
-            F.sum("pb").alias("p"),
-            F.sum("nb").alias("n"),
-        )
+    first = df.groupBy(*group_cols).agg(F.min("month").alias("__first"))
+    counts = _ranked_rows(df, "label", score).groupBy(*by_month, score).agg(F.count(F.lit(1)).alias("here"))
+    reference = counts.join(first, group_cols).where("month = __first").select(*group_cols, score, "here")
+    compared = reference.withColumnRenamed("here", "base").join(months.select(*by_month), group_cols)
+    both = (
+        counts.unionByName(compared, allowMissingColumns=True)
+        .groupBy(*by_month, score)
+        .agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("here", "base")])
     )
-    pairs = F.col("p") * F.col("n")
-    if not exact:
-        loose = across.filter((pairs > 0) & (F.lit(0.5) * F.col("same_bucket") / pairs > F.lit(max_error)))
-        values = values.join(loose.select(*group_cols), group_cols, "left_semi")
-    inside = Window.partitionBy(*group_cols, "bucket").orderBy(score).rowsBetween(Window.unboundedPreceding, -1)
-    within = (
-        values.withColumn("neg_below", F.coalesce(F.sum("neg").over(inside), F.lit(0.0)))
-        .groupBy(*group_cols)
-        .agg(F.sum(F.col("pos") * (F.col("neg_below") + F.lit(0.5) * F.col("neg"))).alias("within"))
+    ranked = running_totals(both, by_month, score, ["here", "base"])
+    sizes = ranked.groupBy(*by_month).agg(F.sum("here").alias("__here"), F.sum("base").alias("__base"))
+    gap = F.abs(
+        F.try_divide(F.col("here_before") + F.col("here"), F.col("__here"))
+        - F.try_divide(F.col("base_before") + F.col("base"), F.col("__base"))
     )
-    joined = across.join(within, group_cols, "left")
-    if exact:
-        wins = F.col("across") + F.coalesce(F.col("within"), F.lit(0.0))
-    else:
-        wins = F.col("across") + F.coalesce(F.col("within"), F.lit(0.5) * F.col("same_bucket"))
-    return joined.select(*group_cols, F.when(pairs > 0, wins / pairs).alias("score_auc"))
+    shifts = ranked.join(sizes, by_month).groupBy(*by_month).agg(F.max(gap).alias("probability_shift"))
+    return months.join(shifts, by_month, "left")

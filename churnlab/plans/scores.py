@@ -11,20 +11,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlab.operators import evaluation as ev
+from churnlab.operators.asof import latest_before
 from churnlab.operators.merge import upsert
 from churnlab.sources.tables import read_named
-from churnlab.workarea import run_area
+from churnlab.workarea import RunArea, run_area
 
 SCORES = "model_scores"
+OFFERS = "offer_responses"
+# Main line under which business accounts are reported.
+PLACEHOLDER_LINE = "000-555-0100"
 MODEL = ["config_id", "model_name"]
 
 
-def unique_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ev.unique_deliveries(read_named(spark, tables_dir, SCORES))
+def valid_scores(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
+    """Model, label, prediction and ``columns`` of each valid prediction, once."""
+    scores = ev.valid_rows(read_named(spark, tables_dir, SCORES))
+    return ev.unique_deliveries(scores, [*MODEL, "label", "prediction", *columns])
 
 
 def _counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ev.confusion_table(unique_scores(spark, tables_dir), MODEL)
+    return ev.confusion_table(valid_scores(spark, tables_dir), MODEL)
 
 
 def confusion_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -75,29 +81,77 @@ def scored_model_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     ).orderBy("config_id", F.asc_nulls_last("model_order"), "model_name")
 
 
-def _probability_auc(spark: SparkSession, tables_dir: str, exact: bool) -> DataFrame:
-    rows = ev.valid_rows(unique_scores(spark, tables_dir))
-    models = rows.select(*MODEL).distinct()
-    auc = ev.ranking_auc(rows, MODEL, exact=exact)
-    return models.join(auc, MODEL, "left")
+def _probability_auc(spark: SparkSession, tables_dir: str, area_under_curve) -> DataFrame:
+    rows = run_area(spark, "probability-auc").write(valid_scores(spark, tables_dir, "probability"), "scores")
+    return rows.select(*MODEL).distinct().join(area_under_curve(rows, MODEL), MODEL, "left")
 
 
 def probability_auc(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact ranking ROC area of the predicted probabilities per model."""
-    return _probability_auc(spark, tables_dir, exact=True)
+    return _probability_auc(spark, tables_dir, ev.ranking_auc)
 
 
 def approx_probability_auc(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ranking ROC area from probability buckets, for very many scored rows."""
-    return _probability_auc(spark, tables_dir, exact=False)
+    return _probability_auc(spark, tables_dir, ev.approx_ranking_auc)
 
 
-def scores_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merge the delivered predictions into a scores table keyed by ``score_id``.
+def model_score_calibration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted churn probability against the observed churn share, per model and
+    tenth of the probability range: close together in a well calibrated model."""
+    return ev.calibration(valid_scores(spark, tables_dir, "probability"), MODEL)
+
+
+def churner_lift_by_decile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many churners a campaign reaches that starts with the highest predicted
+    risk, per model and tenth of its subscribers."""
+    return ev.lift_by_decile(valid_scores(spark, tables_dir, "probability"), MODEL)
+
+
+def model_drift_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accuracy, churn share and shift of the predicted probabilities of each model,
+    month by month, to see when a model needs fitting again."""
+    rows = valid_scores(spark, tables_dir, "probability", "scored_at")
+    month = F.trunc("scored_at", "month").alias("month")
+    written = run_area(spark, "model-drift").write(rows.select("*", month).drop("scored_at"), "scores")
+    return ev.drift_by_month(written, MODEL)
+
+
+def offer_outcomes_by_churn_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether likely churners take retention offers: outcomes per offer code and
+    the latest churn prediction made for the line before the offer.
+
+    The placeholder line stands for many accounts, so its offers have no known
+    risk, and its predictions are not read.
+    """
+    offers = (
+        read_named(spark, tables_dir, OFFERS)
+        .select("account_id", "phone_number", "offer_code", "responded", F.col("offered_at").alias("at"))
+        .dropDuplicates()
+    )
+    shared_line = F.col("phone_number") == PLACEHOLDER_LINE
+    predictions = (
+        read_named(spark, tables_dir, SCORES)
+        .where(F.col("prediction").isin(0.0, 1.0) & ~shared_line)
+        .select("phone_number", F.col("scored_at").alias("at"), "score_id", "prediction")
+    )
+    known = latest_before(offers.where(~shared_line), predictions, "phone_number", "at", "score_id", "prediction")
+    everyone = known.unionByName(offers.where(shared_line).withColumn("prediction", F.lit(None).cast("double")))
+    risk = F.when(F.col("prediction") == 1.0, "churn").when(F.col("prediction") == 0.0, "stay").otherwise("unknown")
+    outcomes = everyone.groupBy(risk.alias("risk"), "offer_code").agg(
+        F.count(F.lit(1)).alias("offers"),
+        F.count("responded").alias("answered"),
+        F.count_if(F.col("responded") == 1).alias("taken"),
+    )
+    return outcomes.withColumn("take_share", F.try_divide(F.col("taken").cast("double"), F.col("answered")))
+
+
+def scores_upsert(spark: SparkSession, tables_dir: str, area: RunArea | None = None) -> DataFrame:
+    """Merge the delivered predictions into the scores table of ``area``, keyed by ``score_id``.
 
     The merge keeps the latest delivery of each id (re-deliveries are
     identical), so running it again, or on a prefix first, gives the same table.
     """
-    area = run_area(spark, "scores")
+    area = area or run_area(spark, "scores")
     scores = read_named(spark, tables_dir, SCORES)
     return upsert(spark, scores, area.table_path("scores"), "score_id", "received_at")

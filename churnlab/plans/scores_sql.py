@@ -83,3 +83,84 @@ from models m left join a on a.config_id = m.config_id and a.model_name = m.mode
 """
 
 SCORES_UPSERT = "select distinct on (score_id) * from model_scores"
+
+_RANKED = """
+with d as (select distinct on (score_id) * from model_scores),
+v as (select * from d where label in (0.0, 1.0) and prediction in (0.0, 1.0)),
+p as (select * from v where probability is not null and not isnan(probability))
+"""
+
+MODEL_SCORE_CALIBRATION = _RANKED + """
+select config_id, model_name, b.bucket, count(*) as n, avg(probability) as mean_probability, avg(label) as churn_share
+from p join (select range as bucket from range(10)) b
+  on probability >= b.bucket / 10.0::double
+ and (probability < (b.bucket + 1) / 10.0::double or (b.bucket = 9 and probability = 1.0))
+group by all
+"""
+
+CHURNER_LIFT_BY_DECILE = _RANKED + """,
+h as (
+    select *, rank() over (partition by config_id, model_name order by probability desc) - 1 as higher,
+           count(*) over (partition by config_id, model_name) as size,
+           sum(label) over (partition by config_id, model_name) as all_churners
+    from p
+),
+g as (
+    select config_id, model_name, 1 + (10 * higher) // size as decile, any_value(size) as size,
+           any_value(all_churners) as all_churners, count(*) as n, sum(label) as churners
+    from h group by 1, 2, 3
+)
+select config_id, model_name, decile, n, churners,
+       case when all_churners > 0
+            then sum(churners) over (partition by config_id, model_name order by decile) / all_churners end as captured,
+       case when all_churners > 0 then (churners / n) / (all_churners / size) end as lift
+from g
+"""
+
+MODEL_DRIFT_BY_MONTH = _RANKED + """,
+m as (
+    select config_id, model_name, date_trunc('month', scored_at)::date as month, count(*) as n,
+           round(100.0 * count(*) filter (where label = prediction) / count(*), 2) as accuracy,
+           avg(label) as churn_share, avg(prediction) as predicted_share
+    from v group by all
+),
+f as (select config_id, model_name, min(month) as first_month from m group by all),
+q as (select config_id, model_name, date_trunc('month', scored_at)::date as month, probability from p),
+pairs as (
+    select q.*, 1 as here, 0 as base from q
+    union all
+    select m.config_id, m.model_name, m.month, q.probability, 0, 1
+    from m join f using (config_id, model_name)
+    join q on q.config_id = m.config_id and q.model_name = m.model_name and q.month = f.first_month
+),
+c as (
+    select config_id, model_name, month,
+           sum(here) over upto as here, sum(base) over upto as base,
+           sum(here) over (partition by config_id, model_name, month) as all_here,
+           sum(base) over (partition by config_id, model_name, month) as all_base
+    from pairs
+    window upto as (partition by config_id, model_name, month order by probability)
+),
+s as (
+    select config_id, model_name, month,
+           max(case when all_here > 0 and all_base > 0 then abs(here / all_here - base / all_base) end) as shift
+    from c group by all
+)
+select m.*, s.shift as probability_shift from m left join s using (config_id, model_name, month)
+"""
+
+OFFER_OUTCOMES_BY_CHURN_RISK = """
+with o as (select distinct on (account_id) * from offer_responses),
+s as (select distinct on (score_id) * from model_scores where prediction in (0.0, 1.0)),
+latest as (
+    select o.account_id, arg_max(s.prediction, (s.scored_at, s.score_id)) as prediction
+    from o join s on s.phone_number = o.phone_number and s.scored_at <= o.offered_at
+    where o.phone_number <> '000-555-0100' group by all
+)
+select case prediction when 1.0 then 'churn' when 0.0 then 'stay' else 'unknown' end as risk, offer_code,
+       count(*) as offers, count(responded) as answered, count(*) filter (where responded = 1) as taken,
+       case when count(responded) > 0
+            then count(*) filter (where responded = 1) / count(responded) end as take_share
+from o left join latest using (account_id)
+group by all
+"""

@@ -58,10 +58,19 @@ def duck_rows(tables_dir: str, sql: str):
     return duck(tables_dir).sql(sql).fetchall()
 
 
+def _close(a, b, digits: int) -> bool:
+    """Equal but for the last digit kept: a value halfway may round either way."""
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y, digits) for x, y in zip(a, b))
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1.01 * 10.0 ** (1 - digits))
+    return a == b
+
+
 def assert_same(df, tables_dir: str, sql: str, digits: int = 9):
     """The Spark result equals the DuckDB result as a multiset of rows."""
     got = normalise(spark_rows(df), digits)
     want = normalise(duck_rows(tables_dir, sql), digits)
     assert len(got) == len(want), f"{len(got)} rows, expected {len(want)}"
     for g, w in zip(got, want):
-        assert g == w, f"{g} != {w}"
+        assert g == w or _close(g, w, digits), f"{g} != {w}"

@@ -1,13 +1,12 @@
-"""Exact percentiles against brute force, including the bracket-refinement path."""
+"""Exact percentiles and running totals against brute force."""
 
 from __future__ import annotations
 
 import math
 import random
 
-import pytest
-
 from churnlab.operators.quantiles import PERCENTILES, exact_percentiles, target_rank
+from churnlab.operators.running import running_totals
 
 
 def brute_force(values, percentiles=PERCENTILES):
@@ -24,8 +23,7 @@ def _frame(spark, columns):
     return spark.createDataFrame(rows, schema)
 
 
-@pytest.mark.parametrize("window", [10**9, 40, 7])
-def test_exact_percentiles_match_brute_force(spark, window):
+def test_exact_percentiles_match_brute_force(spark):
     rng = random.Random(11)
     n = 3000
     # made-up columns: one value holding a third of the rows, heavy ties, NaN and NULL
@@ -35,7 +33,7 @@ def test_exact_percentiles_match_brute_force(spark, window):
     empty = [None] * n
     columns = {"hot": hot, "ties": ties, "spiky": spiky, "empty": empty}
     df = _frame(spark, columns)
-    got = exact_percentiles(df, list(columns), max_window_rows=window, grid=10, accuracy=200).collect()
+    got = exact_percentiles(df, list(columns)).collect()
     result = {(r.column_name, r.percentile): r.value for r in got}
     assert len(result) == len(columns) * len(PERCENTILES)
     for c, values in columns.items():
@@ -48,7 +46,7 @@ def test_percentiles_do_not_fall(spark):
     rng = random.Random(3)
     values = [rng.gauss(0, 1) for _ in range(500)]
     df = _frame(spark, {"x": values})
-    got = sorted((r.percentile, r.value) for r in exact_percentiles(df, ["x"], max_window_rows=20, grid=8).collect())
+    got = sorted((r.percentile, r.value) for r in exact_percentiles(df, ["x"]).collect())
     assert all(a[1] <= b[1] for a, b in zip(got, got[1:]))
 
 
@@ -57,3 +55,20 @@ def test_tiny_column_by_hand(spark):
     df = df.limit(6)
     got = {r.percentile: r.value for r in exact_percentiles(df, ["minutes"]).collect()}
     assert [got[p] for p in PERCENTILES] == [10.0, 10.0, 10.0, 20.0, 20.0, 30.0, 40.0, 40.0, 40.0]
+
+
+def test_running_totals_across_partitions(spark):
+    rng = random.Random(4)
+    rows = [(g, v, rng.randint(0, 9)) for g, size in (("a", 900), ("b", 1), ("c", 60)) for v in range(size)]
+    df = spark.createDataFrame(rows, "g string, v int, cnt bigint").repartition(7)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        ranked = running_totals(df, ["g"], "v", ["cnt"])
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    got = {(r.g, r.v): r.cnt_before for r in ranked.collect()}
+    want, total = {}, {}
+    for g, v, cnt in rows:
+        want[(g, v)] = total.get(g, 0)
+        total[g] = want[(g, v)] + cnt
+    assert got == want

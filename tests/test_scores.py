@@ -19,6 +19,10 @@ CASES = [
     ("model_scorecard", scores.model_scorecard, sql.MODEL_SCORECARD),
     ("scored_model_comparison", scores.scored_model_comparison, sql.SCORED_MODEL_COMPARISON),
     ("probability_auc", scores.probability_auc, sql.PROBABILITY_AUC),
+    ("model_score_calibration", scores.model_score_calibration, sql.MODEL_SCORE_CALIBRATION),
+    ("churner_lift_by_decile", scores.churner_lift_by_decile, sql.CHURNER_LIFT_BY_DECILE),
+    ("model_drift_by_month", scores.model_drift_by_month, sql.MODEL_DRIFT_BY_MONTH),
+    ("offer_outcomes_by_churn_risk", scores.offer_outcomes_by_churn_risk, sql.OFFER_OUTCOMES_BY_CHURN_RISK),
 ]
 
 
@@ -76,7 +80,7 @@ def test_ranking_auc_brute_force(spark):
     neg = [s for y, s in rows if y == 0.0]
     wins = sum(1.0 if a > b else 0.5 if a == b else 0.0 for a, b in itertools.product(pos, neg))
     df = spark.createDataFrame(rows, "label double, probability double")
-    got = ev.ranking_auc(df, [], bucket_bits=2).collect()[0].score_auc
+    got = ev.ranking_auc(df, []).collect()[0].score_auc
     assert abs(got - wins / (len(pos) * len(neg))) < 1e-12
 
 
@@ -102,13 +106,23 @@ def test_upsert_prefix_then_rest_is_idempotent(spark, sf001):
     assert_same(final, sf001, sql.SCORES_UPSERT)
 
 
-def test_approx_auc_is_exact_when_buckets_are_crowded(spark):
+@pytest.mark.parametrize("share_of_churners", [0.02, 0.5, 0.98])
+def test_approx_auc_of_crowded_scores(spark, share_of_churners):
     import random
 
     rng = random.Random(5)
-    # made-up scores for the test, all inside one coarse bucket so the tie bound is large
-    rows = [(float(rng.random() < 0.3), 0.5 + rng.random() * 1e-3) for _ in range(400)]
-    df = spark.createDataFrame(rows, "label double, probability double")
-    exact = ev.ranking_auc(df, [], bucket_bits=4).collect()[0].score_auc
-    approx = ev.ranking_auc(df, [], bucket_bits=4, exact=False).collect()[0].score_auc
-    assert abs(approx - exact) < 1e-12
+    # made-up scores for the test: crowded in a narrow range, a third of them equal
+    scored = [0.5005 if i % 3 == 0 else 0.5 + rng.random() * 1e-3 for i in range(6000)]
+    rows = [("m", float(rng.random() < share_of_churners), s) for s in scored]
+    df = spark.createDataFrame(rows, "model string, label double, probability double")
+    exact = ev.ranking_auc(df, ["model"]).collect()[0].score_auc
+    approx = ev.approx_ranking_auc(df, ["model"]).collect()[0].score_auc
+    assert abs(approx - exact) <= 0.004
+
+
+def test_upsert_job_reruns_into_the_same_table(spark, odd):
+    from churnlab.workarea import run_area
+
+    area = run_area(spark, "upsert-rerun-test")
+    first = scores.scores_upsert(spark, odd, area).count()
+    assert scores.scores_upsert(spark, odd, area).count() == first
