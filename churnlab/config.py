@@ -69,14 +69,30 @@ class ModelSettings:
     gbt_step_size: float = 0.1
 
 
+@dataclass(frozen=True)
+class Source:
+    """Where a labelled table lies, in any format Spark reads.
+
+    By default a CSV file or folder with a header, its types inferred.
+    """
+
+    path: str
+    format: str = "csv"
+    options: tuple[tuple[str, str], ...] = (("header", "true"), ("inferSchema", "true"))
+
+
 @dataclass(frozen=True)
 class WorkflowConfig:
+    """One run of the workflow. Without a ``source`` the table is read by name from
+    the folder of tables that the run is given."""
+
     config_id: int = 1
     config_name: str = "default"
     table: TableSpec = field(default_factory=lambda: TABLE_SPECS["subscriber_churn"])
     train_fraction: float = 0.8
     seed: int = 1234
     models: ModelSettings = field(default_factory=ModelSettings)
+    source: Source | None = None
 
     @classmethod
     def from_row(cls, row) -> "WorkflowConfig":

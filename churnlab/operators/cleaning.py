@@ -30,18 +30,32 @@ def clean(df: DataFrame) -> DataFrame:
     return drop_duplicates(drop_empty_rows(df))
 
 
+def row_groups(df: DataFrame) -> DataFrame:
+    """Each distinct row once, with its number of copies in ``__copies``.
+
+    One shuffle that serves both the cleaned table and the duplicate audit.
+    """
+    return df.groupBy(*[qcol(c) for c in df.columns]).agg(F.count(F.lit(1)).alias("__copies"))
+
+
+def clean_groups(groups: DataFrame) -> DataFrame:
+    """The cleaned table, from ``row_groups``."""
+    return drop_empty_rows(groups.drop("__copies"))
+
+
 def duplicate_audit(df: DataFrame) -> DataFrame:
-    """Row counts before and after cleaning, in one shuffle.
+    """Row counts before and after cleaning, in one shuffle."""
+    return audit_groups(row_groups(df))
+
+
+def audit_groups(groups: DataFrame) -> DataFrame:
+    """The duplicate audit, from ``row_groups``.
 
-    Groups the raw rows by every column once; the group count is the distinct
-    row count before cleaning, and the non-empty groups are exactly the rows
-    that cleaning keeps (which are then also distinct).
+    The groups are the distinct rows before cleaning, and those not empty are
+    exactly the rows that cleaning keeps (which are then also distinct).
     """
-    empty = all_missing(df)
-    groups = df.groupBy(*[qcol(c) for c in df.columns]).agg(F.count(F.lit(1)).alias("__n"))
-    groups = groups.withColumn("__empty", empty)
-    return groups.agg(
-        F.coalesce(F.sum("__n"), F.lit(0)).cast("bigint").alias("total_before"),
+    return groups.withColumn("__empty", all_missing(groups.drop("__copies"))).agg(
+        F.coalesce(F.sum("__copies"), F.lit(0)).cast("bigint").alias("total_before"),
         F.count(F.lit(1)).cast("bigint").alias("distinct_before"),
         F.count_if(~F.col("__empty")).cast("bigint").alias("total_after"),
         F.count_if(~F.col("__empty")).cast("bigint").alias("distinct_after"),

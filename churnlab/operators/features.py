@@ -22,8 +22,10 @@ from functools import reduce
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from churnlab.functions import as_double, category_text, column_types, is_missing, qcol
 from churnlab.operators.schema import Roles
@@ -137,10 +139,20 @@ class Encoder:
 
 
 def _prepare(rows: DataFrame, roles: Roles) -> DataFrame:
+    target = column_types(rows)[roles.target_column]
+    keep = [qcol(roles.id_column).alias("__id"), category_text(roles.target_column, target).alias("__y")]
+    return prepare_features(rows, roles, keep)
+
+
+def prepare_features(rows: DataFrame, roles: Roles, keep: list) -> DataFrame:
+    """``keep`` and the features under the names that a saved encoder reads.
+
+    Rows prepared without the target get no ``label`` from the encoder, so
+    unlabelled rows can be encoded as well.
+    """
     types = column_types(rows)
     return rows.select(
-        qcol(roles.id_column).alias("__id"),
-        category_text(roles.target_column, types[roles.target_column]).alias("__y"),
+        *keep,
         *[category_text(c, types[c]).alias(f"__c{i}") for i, c in enumerate(roles.categorical)],
         *[as_double(c, types[c]).alias(f"__x{j}") for j, c in enumerate(roles.continuous)],
     )
@@ -172,6 +184,13 @@ def fit_encoder(rows: DataFrame, roles: Roles) -> Encoder:
     return Encoder(roles, PipelineModel(stages), labels, target_labels)
 
 
+def modelling_schema(schema: T.StructType, roles: Roles) -> T.StructType:
+    """Schema of the modelling table that a table of ``schema`` is encoded into."""
+    return T.StructType(
+        [schema[roles.id_column], T.StructField("label", T.DoubleType()), T.StructField("features", VectorUDT())]
+    )
+
+
 def as_arrays(encoded: DataFrame, features: str = "features") -> DataFrame:
     """The same table with the feature vector as ``array<double>``."""
     return encoded.withColumn(features, vector_to_array(F.col(features)))

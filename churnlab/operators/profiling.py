@@ -152,15 +152,21 @@ NUMERIC_PROFILE_COLUMNS = [
 ]
 
 
-def numeric_profile(df: DataFrame, continuous: list[str], exact: bool = True, **quantile_options) -> DataFrame:
+def numeric_profile(df: DataFrame, continuous: list[str], exact: bool = True) -> DataFrame:
     """Report 1: one row per continuous column with its counts, extremes, mean and
-    the nine percentiles (exact, or with a bounded rank error when ``exact`` is false)."""
+    the nine percentiles (exact, or with a bounded rank error when ``exact`` is false).
+    Without a continuous column the report has no rows."""
+    if not continuous:
+        counts = {"total_obs", "unique_obs", "missing_obs"}
+        types = ["string", *["bigint" if c in counts else "double" for c in NUMERIC_PROFILE_COLUMNS[1:]]]
+        schema = ", ".join(f"{c} {t}" for c, t in zip(NUMERIC_PROFILE_COLUMNS, types))
+        return df.sparkSession.createDataFrame([], schema)
     stats = numeric_stats(df, continuous)
     unique = distinct_counts(df, continuous)
     if exact:
-        pct = exact_percentiles(df, continuous, PERCENTILES, **quantile_options)
+        pct = exact_percentiles(df, continuous, PERCENTILES)
     else:
-        pct = approx_percentiles(df, continuous, PERCENTILES, **quantile_options)
+        pct = approx_percentiles(df, continuous, PERCENTILES)
     joined = (
         stats.join(unique, "column_name", "left")
         .join(percentiles_wide(pct), "column_name", "left")
@@ -173,8 +179,13 @@ def class_means(df: DataFrame, target: str, continuous: list[str]) -> DataFrame:
     """Report 2 in long form: ``(column_name, <target>, average)`` per column and class.
 
     One grouped aggregate over all columns; NULL target is a class of its own.
+    Without a continuous column the report has no rows.
     """
     types = column_types(df)
+    if not continuous:
+        none = F.lit(None)
+        empty = df.select(none.cast("string").alias("column_name"), qcol(target), none.cast("double").alias("average"))
+        return empty.where(F.lit(False))
     grouped = df.groupBy(qcol(target)).agg(*[mean_of(c, types[c]).alias(f"a{i}") for i, c in enumerate(continuous)])
     structs = [
         F.struct(F.lit(c).alias("column_name"), F.col(f"a{i}").alias("average")) for i, c in enumerate(continuous)
@@ -220,8 +231,9 @@ def categorical_profile(df: DataFrame, categorical: list[str], target: str) -> D
 
 
 def class_column_name(value) -> str:
-    """Column name of a class in a wide report: its text, or 'NULL'."""
-    return "NULL" if value is None else str(value)
+    """Column name of a class in a wide report: its text, or '(null)' for a missing
+    class, so that the text 'NULL' keeps a column of its own."""
+    return "(null)" if value is None else str(value)
 
 
 def pivot_by_class(long: DataFrame, index: list[str], target: str, value: str, classes: list | None = None) -> DataFrame:

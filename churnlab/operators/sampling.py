@@ -32,6 +32,11 @@ def random_split(df: DataFrame, train_fraction: float = 0.8, seed: int = 1234) -
     )
 
 
+def hash_folds(df: DataFrame, id_column: str, folds: int = 5, seed: int = 1234) -> DataFrame:
+    """Add ``fold``, 1 to ``folds``, from the id's seeded hash."""
+    return df.withColumn("fold", (F.lit(1) + split_hash(qcol(id_column), seed) % F.lit(folds)).cast("int"))
+
+
 def split_summary(df: DataFrame, label: str = "label") -> DataFrame:
     """``(split, label, count, split_total)`` for every split and label present."""
     grouped = df.groupBy("split", qcol(label)).agg(F.count(F.lit(1)).cast("bigint").alias("count"))

@@ -2,31 +2,38 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from churnlab.config import TABLE_SPECS, WorkflowConfig
+from churnlab.config import DEFAULT_CONFIG, TABLE_SPECS, WorkflowConfig
 from churnlab.operators import features, sampling
 from churnlab.operators import models as ml
-from churnlab.operators.schema import encoded_schema
+from churnlab.operators.schema import Roles, encoded_schema
 from churnlab.plans import workflow
+from churnlab.plans.common import clean_rows, spec_and_roles
 from churnlab.workarea import run_area
 
 SUBSCRIBERS = "subscriber_churn"
 OFFERS = "offer_responses"
 
 
-def _config(spark: SparkSession, tables_dir: str, table: str = SUBSCRIBERS) -> WorkflowConfig:
-    cfg = workflow.default_config(spark, tables_dir)
-    if cfg.table.table_name != table:
-        cfg = replace(cfg, table=TABLE_SPECS[table])
-    return cfg
+def _config(table: str = SUBSCRIBERS) -> WorkflowConfig:
+    return WorkflowConfig(table=TABLE_SPECS[table])
 
 
 def _encoded(spark: SparkSession, tables_dir: str, table: str = SUBSCRIBERS) -> workflow.Encoded:
-    return workflow.encode(spark, tables_dir, _config(spark, tables_dir, table))
+    return workflow.encode(spark, tables_dir, _config(table))
+
+
+def _modelling_rows(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, Roles]:
+    """The subscriber rows that the encoder takes, as a plan, and their roles."""
+    clean, roles = _clean_subscribers(spark, tables_dir)
+    return features.modelling_rows(clean, roles), roles
+
+
+def _clean_subscribers(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, Roles]:
+    spec = TABLE_SPECS[SUBSCRIBERS]
+    clean = clean_rows(spark, tables_dir, SUBSCRIBERS)
+    return clean, spec_and_roles(clean, spec).without(spec.exclude_features)
 
 
 # --- encoding ---------------------------------------------------------------------------
@@ -44,40 +51,37 @@ def offer_feature_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def invalid_modelling_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cleaned subscriber rows the encoder cannot take, with the first offending column."""
-    return _encoded(spark, tables_dir).quarantine
+    return features.invalid_rows(*_clean_subscribers(spark, tables_dir))
 
 
 def category_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Index and one-hot slot of each categorical value, by descending frequency."""
-    enc = _encoded(spark, tables_dir)
-    rows = features.modelling_rows(enc.clean, enc.roles)
-    return features.frequency_index(rows, list(enc.roles.categorical))
+    rows, roles = _modelling_rows(spark, tables_dir)
+    return features.frequency_index(rows, list(roles.categorical))
 
 
 def label_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Numeric label of each churn value; the majority class is 0.0."""
-    enc = _encoded(spark, tables_dir)
-    rows = features.modelling_rows(enc.clean, enc.roles)
-    return features.label_index(rows, enc.roles.target_column)
+    rows, roles = _modelling_rows(spark, tables_dir)
+    return features.label_index(rows, roles.target_column)
 
 
 def one_hot_blocks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Indicator arrays of every categorical feature for each modelling row."""
-    enc = _encoded(spark, tables_dir)
-    rows = features.modelling_rows(enc.clean, enc.roles)
-    return enc.encoder.one_hot_blocks(rows)
+    rows, roles = _modelling_rows(spark, tables_dir)
+    written = run_area(spark, "one-hot").write(rows, "rows")
+    return features.fit_encoder(written, roles).one_hot_blocks(written)
 
 
 def feature_slot_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Name, source column and value of every position of the feature vector."""
-    enc = _encoded(spark, tables_dir)
-    return features.slot_table(spark, enc.encoder)
+    return features.slot_table(spark, features.fit_encoder(*_modelling_rows(spark, tables_dir)))
 
 
 def encoded_schema_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Columns and types of the modelling table."""
-    enc = _encoded(spark, tables_dir)
-    return encoded_schema(spark, enc.modelling.schema)
+    """Columns and types of the modelling table; reads no row values."""
+    rows, roles = _modelling_rows(spark, tables_dir)
+    return encoded_schema(spark, features.modelling_schema(rows.schema, roles))
 
 
 # --- splitting ---------------------------------------------------------------------------
@@ -137,10 +141,25 @@ def churn_test_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return workflow.compare_models(samples).predictions()
 
 
+def churn_model_weights(
+    spark: SparkSession, tables_dir: str, config: WorkflowConfig = DEFAULT_CONFIG
+) -> DataFrame:
+    """How much each encoded feature weighs in each of the four churn models."""
+    samples = workflow.prepare(spark, tables_dir, config)
+    return workflow.model_weights(workflow.compare_models(samples))
+
+
+def churn_cross_validation(
+    spark: SparkSession, tables_dir: str, config: WorkflowConfig = DEFAULT_CONFIG
+) -> DataFrame:
+    """The four-model comparison on five folds, to show how far it depends on one split."""
+    return workflow.cross_validate(workflow.encode(spark, tables_dir, config))
+
+
 def churn_model_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Whole workflow on the subscriber table with the default settings."""
-    run = workflow.run_workflow(spark, tables_dir, _config(spark, tables_dir))
-    return run.comparison.table
+    """Whole workflow on the subscriber table, with the first run setting."""
+    cfg = workflow.default_config(spark, tables_dir)
+    return workflow.run_workflow(spark, tables_dir, cfg).comparison.table
 
 
 def offer_model_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -152,8 +171,7 @@ def offer_model_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def churn_eda_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Profiling stage: the four reports of the cleaned subscriber table, stacked."""
-    cfg = _config(spark, tables_dir)
-    return workflow.explore(spark, tables_dir, cfg, run_area(spark, "explore")).stacked()
+    return workflow.explore(spark, tables_dir, _config(), run_area(spark, "explore")).stacked()
 
 
 def config_model_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -167,6 +167,19 @@ def categorical_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _categorical_profile(spark, tables_dir, SUBSCRIBERS)
 
 
+def class_means_wide(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Report 2 with one column per churn class, for reading side by side."""
+    df, spec, cont = _continuous(spark, tables_dir, passes=2)
+    return profiling.class_means_wide(df, spec.target_column, cont)
+
+
+def categorical_profile_wide(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Report 3 with one column per churn class, for reading side by side."""
+    spec = table_spec(SUBSCRIBERS)
+    df = cleaned_table(spark, tables_dir, SUBSCRIBERS)
+    return profiling.categorical_profile_wide(df, list(spec_and_roles(df, spec).categorical), spec.target_column)
+
+
 def class_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows per churn class of the cleaned table."""
     df = clean_rows(spark, tables_dir, SUBSCRIBERS)

@@ -8,41 +8,32 @@ written tables and a lost executor never forces a replay from the source.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import reduce
 from multiprocessing.pool import ThreadPool
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnlab.config import DEFAULT_CONFIG, TABLE_SPECS, WorkflowConfig
+from churnlab.config import DEFAULT_CONFIG, TABLE_SPECS, TableSpec, WorkflowConfig
 from churnlab.operators import cleaning, features, profiling, sampling
 from churnlab.operators import models as ml
 from churnlab.operators.quantiles import PERCENTILE_COLUMNS
 from churnlab.operators.schema import Roles, assign_roles, schema_report
-from churnlab.sources.tables import read_named, table_path
+from churnlab.sources.tables import load_table, read_named, table_path
 from churnlab.workarea import RunArea, path_exists, run_area
 
 RUN_CONFIGS = "run_configs"
-# Fits run concurrently while the training data is small next to the cores:
-# the many short jobs of four fits then fill each other's scheduling gaps.
-# Above this many training rows per core each fit keeps every core busy and
-# caches its own copy of the sample, so the fits run one after another.
-SMALL_ROWS_PER_CORE = 50_000
-AUTO = 0
-MODEL_PARALLELISM = AUTO
+# Fits run at a time: the many short jobs of four fits fill each other's gaps.
+# Each fit caches its own copy of the train sample, which spills to disk when
+# the executors lack memory; pass 1 to run the fits one after another.
+MODEL_PARALLELISM = 4
+CONFIG_PARALLELISM = 2
 # Expected cost order of the fits, longest first.
 FIT_ORDER = (ml.GRADIENT_BOOSTING, ml.RANDOM_FOREST, ml.LINEAR_SVM, ml.LOGISTIC_REGRESSION)
 
 
-def concurrent_fits(spark: SparkSession, rows: int, requested: int = AUTO, most: int = 4) -> int:
-    """How many fits to run at a time for ``rows`` training rows."""
-    if requested != AUTO:
-        return requested
-    cores = spark.sparkContext.defaultParallelism
-    return most if rows < SMALL_ROWS_PER_CORE * cores else 1
-
-
 @dataclass
 class Encoded:
     """The cleaned table and its encoding into the modelling table."""
@@ -94,9 +85,15 @@ def config_for_table(spark: SparkSession, tables_dir: str, table: str) -> Workfl
     return WorkflowConfig(config_name=f"{table}_default", table=TABLE_SPECS[table])
 
 
-def clean_stage(spark: SparkSession, tables_dir: str, config: WorkflowConfig, area: RunArea) -> DataFrame:
-    raw = read_named(spark, tables_dir, config.table.table_name)
-    return area.write(cleaning.clean(raw), "clean")
+def source_rows(spark: SparkSession, tables_dir: str | None, config: WorkflowConfig) -> DataFrame:
+    """The rows of the config's source, or of its table in ``tables_dir``."""
+    if config.source is not None:
+        return load_table(spark, config.source.path, config.source.format, **dict(config.source.options))
+    return read_named(spark, tables_dir, config.table.table_name)
+
+
+def clean_stage(spark: SparkSession, tables_dir: str | None, config: WorkflowConfig, area: RunArea) -> DataFrame:
+    return area.write(cleaning.clean(source_rows(spark, tables_dir, config)), "clean")
 
 
 def encode(
@@ -232,26 +229,32 @@ class Exploration:
 
 def explore(
     spark: SparkSession,
-    tables_dir: str,
+    tables_dir: str | None,
     config: WorkflowConfig,
     area: RunArea | None = None,
     parallelism: int = 4,
+    rows: DataFrame | None = None,
 ) -> Exploration:
     """Profiling stage: schema report and duplicate audit of the raw table, the
     cleaned table, and reports 1-4, each written to the run folder.
 
+    Profiles ``rows`` when given, else the config's source or table. The
+    distinct rows are written once, with their number of copies; the audit and
+    the cleaned table both come from them.
+
     The reports only read the written cleaned table and are independent, so
     ``parallelism`` of them are computed at a time.
     """
     area = area or run_area(spark, f"explore-{config.table.table_name}")
     spec = config.table
-    raw = read_named(spark, tables_dir, spec.table_name)
+    raw = source_rows(spark, tables_dir, config) if rows is None else rows
     schema = area.write(schema_report(raw), "schema_report")
-    clean = area.write(cleaning.clean(raw), "clean")
+    groups = area.write(cleaning.row_groups(raw), "distinct_rows")
+    clean = cleaning.clean_groups(groups)
     roles = assign_roles(clean.schema, spec.id_column, spec.target_column)
     target, cont, cats = spec.target_column, list(roles.continuous), list(roles.categorical)
     reports = {
-        "duplicate_audit": lambda: cleaning.duplicate_audit(raw),
+        "duplicate_audit": lambda: cleaning.audit_groups(groups),
         "report_numeric": lambda: profiling.numeric_profile(clean, cont),
         "report_class_means": lambda: profiling.class_means(clean, target, cont),
         "report_categorical": lambda: profiling.categorical_profile(clean, cats, target),
@@ -305,12 +308,11 @@ def compare_models(
     With ``parallelism`` above 1 the models are fitted from that many threads,
     longest first, so their Spark jobs share the executors (as MLlib's model
     selection does); each model's time then covers its own fit under that
-    sharing. The default decides from the size of the train sample.
+    sharing.
     """
     cfg = samples.encoded.config
     area = samples.encoded.area
     train, test = samples.train, samples.test
-    parallelism = concurrent_fits(train.sparkSession, train.count(), parallelism)
 
     def fit(name: str) -> ml.FittedModel:
         return ml.fit_and_score(name, cfg.models, train, test, cfg.table.id_column, area)
@@ -339,15 +341,20 @@ class WorkflowRun:
 
 def run_workflow(
     spark: SparkSession,
-    tables_dir: str,
+    tables_dir: str | None = None,
     config: WorkflowConfig | None = None,
     area: RunArea | None = None,
     parallelism: int = MODEL_PARALLELISM,
+    rows: DataFrame | None = None,
 ) -> WorkflowRun:
-    """Whole workflow from one configuration; every stage is written under ``area``."""
+    """Whole workflow from one configuration; every stage is written under ``area``.
+
+    The labelled rows are ``rows`` when given, else those of the config's
+    source, else the config's table in ``tables_dir``.
+    """
     config = config or default_config(spark, tables_dir)
     area = area or run_area(spark, f"workflow-{config.config_id}")
-    exploration = explore(spark, tables_dir, config, area)
+    exploration = explore(spark, tables_dir, config, area, rows=rows)
     encoded = encode(spark, tables_dir, config, area, clean=exploration.clean)
     samples = split(encoded)
     area.write(sampling.split_summary(samples.samples), "split_summary")
@@ -361,63 +368,68 @@ COMPARISON_COLUMNS = (
 )
 
 
-def _run_config(spark: SparkSession, tables_dir: str, cfg: WorkflowConfig, area: RunArea, parallelism: int):
+def _status(cfg: WorkflowConfig, error: Exception | None = None) -> tuple:
+    if error is None:
+        return (cfg.config_id, cfg.config_name, "ok", None)
+    return (cfg.config_id, cfg.config_name, "failed", f"{type(error).__name__}: {error}")
+
+
+def _run_config(encoded: Encoded | Exception, cfg: WorkflowConfig, area: RunArea, parallelism: int):
     """One config's comparison rows and status; a failure becomes NULL metrics."""
-    sub = RunArea(spark, "config", f"{area.path}/config_{cfg.config_id}")
+    spark = area.spark
+    sub = RunArea(spark, "config", area.table_path(f"config_{cfg.config_id}"))
     try:
-        comparison = compare_models(prepare(spark, tables_dir, cfg, sub), parallelism=parallelism)
+        if isinstance(encoded, Exception):
+            raise encoded
+        comparison = compare_models(split(replace(encoded, config=cfg, area=sub)), parallelism=parallelism)
         rows = comparison.table.select(
             F.lit(cfg.config_id).alias("config_id"), F.lit(cfg.config_name).alias("config_name"), "*"
         )
-        return rows, (cfg.config_id, cfg.config_name, "ok", None)
+        return rows, _status(cfg)
     except Exception as exc:  # one bad config must not stop the others
         failed = spark.createDataFrame(
             [(cfg.config_id, cfg.config_name, i + 1, n, None, None, None, None, None)
              for i, n in enumerate(ml.MODEL_NAMES)],
             COMPARISON_COLUMNS,
         )
-        return failed, (cfg.config_id, cfg.config_name, "failed", f"{type(exc).__name__}: {exc}")
+        return failed, _status(cfg, exc)
 
 
 def run_all_configs(
     spark: SparkSession,
     tables_dir: str,
     area: RunArea | None = None,
-    parallelism: int = AUTO,
+    parallelism: int = CONFIG_PARALLELISM,
     model_parallelism: int = MODEL_PARALLELISM,
 ) -> tuple[DataFrame, DataFrame]:
     """Run the comparison once per row of the run-settings table.
 
     Returns the stacked comparisons and a status table ``(config_id,
     config_name, status, error)``. A failing config is reported there, its
-    four rows carry NULL metrics, and the other configs still run.
+    four rows carry NULL metrics, and the other configs still run. Configs on
+    the same table, id and target share its cleaned and encoded rows.
     ``parallelism`` configs run at a time, each fitting ``model_parallelism``
-    models at a time; by default two configs overlap when their tables are
-    small, as for the fits.
+    models at a time.
     """
     area = area or run_area(spark, "all-configs")
     configs = [
         WorkflowConfig.from_row(r)
         for r in spark.read.parquet(table_path(tables_dir, RUN_CONFIGS)).orderBy("config_id").collect()
     ]
+    encoded: dict[TableSpec, Encoded | Exception] = {}
+    for cfg in configs:
+        if cfg.table not in encoded:
+            sub = RunArea(spark, "encoded", area.table_path(f"encoded_{len(encoded) + 1}"))
+            try:
+                encoded[cfg.table] = encode(spark, tables_dir, cfg, sub)
+            except Exception as exc:  # reported with each config that needs the table
+                encoded[cfg.table] = exc
 
     def run(cfg: WorkflowConfig):
-        return _run_config(spark, tables_dir, cfg, area, model_parallelism)
+        return _run_config(encoded[cfg.table], cfg, area, model_parallelism)
 
-    if parallelism == AUTO:
-        largest = 0
-        for name in {cfg.table.table_name for cfg in configs}:
-            try:
-                largest = max(largest, spark.read.parquet(table_path(tables_dir, name)).count())
-            except Exception:
-                continue
-        parallelism = concurrent_fits(spark, largest, AUTO, most=2)
-
-    if parallelism > 1 and len(configs) > 1:
-        with ThreadPool(processes=min(parallelism, len(configs))) as pool:
-            results = pool.map(inheritable_thread_target(spark)(run), configs)
-    else:
-        results = [run(cfg) for cfg in configs]
+    with ThreadPool(processes=parallelism) as pool:
+        results = pool.map(inheritable_thread_target(spark)(run), configs)
     combined = results[0][0]
     for rows, _ in results[1:]:
         combined = combined.unionByName(rows)
@@ -427,3 +439,52 @@ def run_all_configs(
         "status",
     )
     return table, status_df
+
+
+# --- cross-validation and explanation ---------------------------------------------------
+
+
+def cross_validate(encoded: Encoded, folds: int = 5, parallelism: int = MODEL_PARALLELISM) -> DataFrame:
+    """Scorecards of the four models on each fold, fitted on the other folds.
+
+    Rows sharing an id share a fold, so no line is both fitted and scored.
+    Returns ``(fold, model_order, model_name, n_train, n_test, accuracy, auc,
+    precision, recall)`` for every fold that has rows.
+    """
+    cfg, area = encoded.config, encoded.area
+    tagged = sampling.hash_folds(encoded.modelling, cfg.table.id_column, folds, cfg.seed)
+    rows = area.write(tagged, "folds", partition_by=["fold"])
+    sizes = {r["fold"]: r["count"] for r in rows.groupBy("fold").count().collect()}
+    cards = []
+    for fold in sorted(sizes):
+        sub = RunArea(area.spark, "fold", area.table_path(f"fold_{fold}"))
+        held_out = F.when(F.col("fold") == fold, sampling.TEST).otherwise(sampling.TRAIN)
+        samples = Samples(replace(encoded, area=sub), rows.withColumn("split", held_out).drop("fold"))
+        table = compare_models(samples, parallelism=parallelism).table
+        cards.append(
+            table.select(
+                F.lit(fold).alias("fold"),
+                "model_order",
+                "model_name",
+                F.lit(sum(sizes.values()) - sizes[fold]).cast("bigint").alias("n_train"),
+                F.lit(sizes[fold]).cast("bigint").alias("n_test"),
+                "accuracy",
+                "auc",
+                "precision",
+                "recall",
+            )
+        )
+    return reduce(DataFrame.unionByName, cards)
+
+
+def model_weights(comparison: Comparison) -> DataFrame:
+    """``(model_name, position, slot_name, weight)`` for every feature slot of every model:
+    coefficients of the linear models, impurity importances of the tree models."""
+    slots = comparison.samples.encoded.encoder.slot_names()
+    rows = []
+    for fitted in comparison.fitted:
+        linear = fitted.name in (ml.LOGISTIC_REGRESSION, ml.LINEAR_SVM)
+        weights = (fitted.model.coefficients if linear else fitted.model.featureImportances).toArray()
+        rows += [(fitted.name, position, name, float(weights[position])) for position, name, _, _ in slots]
+    schema = "model_name string, position int, slot_name string, weight double"
+    return comparison.table.sparkSession.createDataFrame(rows, schema)
