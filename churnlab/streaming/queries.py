@@ -4,7 +4,7 @@ Each builder starts a query with a checkpoint location, so a stopped or
 failed query restarts where it left off: committed batches are never
 repeated and uncommitted ones run again into idempotent sinks. None of them
 uses a watermark, because late rows must never be dropped; the state they
-keep is the set of rows or ids seen so far, spread over the shuffle
+keep is the set of row digests or ids seen so far, spread over the shuffle
 partitions (a RocksDB state store provider suits large state).
 """
 
@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from churnlab.functions.metrics import confusion_counts, valid_prediction
 from churnlab.operators.cleaning import drop_empty_rows
 from churnlab.operators.evaluation import confusion_long, scorecards
-from churnlab.functions import qcol
+from churnlab.functions import exact_text, qcol
 from churnlab.sources import csv_lines
 from churnlab.streaming.sinks import write_batch, write_snapshot
 
@@ -28,14 +28,22 @@ def _trigger(writer, once: bool):
     return writer.trigger(availableNow=True) if once else writer
 
 
+def first_arrivals(rows: DataFrame) -> DataFrame:
+    """Each distinct row once. The state keeps a SHA-256 digest per row, not the row;
+    every value is preceded by its length, so that different rows have different texts."""
+    texts = [exact_text(f.name, f.dataType) for f in rows.schema.fields]
+    parts = [F.coalesce(F.concat(F.length(t).cast("string"), F.lit(":"), t), F.lit("-")) for t in texts]
+    return rows.withColumn("__digest", F.sha2(F.concat(*parts), 256)).dropDuplicates(["__digest"]).drop("__digest")
+
+
 def start_clean_ingest(rows: DataFrame, sink: str, checkpoint: str, once: bool = True) -> StreamingQuery:
     """Append each new distinct, non-empty row of the stream to the Parquet table ``sink``.
 
-    The de-duplication state remembers every row appended, so a copy arriving
+    The de-duplication state remembers every row appended by its digest, so a copy arriving
     in any later batch is not appended again; the file sink commits each
     batch exactly once.
     """
-    cleaned = drop_empty_rows(rows).dropDuplicates()
+    cleaned = first_arrivals(drop_empty_rows(rows))
     writer = (
         cleaned.writeStream.format("parquet")
         .outputMode("append")
@@ -48,8 +56,7 @@ def start_clean_ingest(rows: DataFrame, sink: str, checkpoint: str, once: bool =
 def start_class_counts(rows: DataFrame, target: str, sink: str, checkpoint: str, once: bool = True) -> StreamingQuery:
     """Keep ``(target, n)`` over the distinct, non-empty rows seen so far."""
     counts = (
-        drop_empty_rows(rows)
-        .dropDuplicates()
+        first_arrivals(drop_empty_rows(rows))
         .groupBy(qcol(target))
         .agg(F.count(F.lit(1)).cast("bigint").alias("n"))
     )
