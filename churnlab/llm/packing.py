@@ -3,8 +3,9 @@
 Documents are tokenized and closed with an end id, cut at the sequence length, and the
 pieces are packed by first-fit decreasing. A tournament tree over the free room of the
 open sequences finds the first that fits in logarithmic time. Packing runs on its own in
-each group of randomly chosen documents, so groups are bounded and need not talk to each
-other; a few thousand pieces are enough for little padding.
+randomised groups of documents that need not talk to each other; a few thousand pieces are
+enough for little padding. The text sets the number of groups, and the pieces of a long
+document go to different groups, so none outgrows a task.
 """
 
 from __future__ import annotations
@@ -18,6 +19,10 @@ from pyspark.sql import functions as F
 
 from churnlab.llm.common import hash_buckets, small_batches
 
+#: Text that one group packs, in bytes; a byte gives one token at most.
+GROUP_BYTES = 8 << 20
+#: Bytes that a document counts besides its text, so that groups of short ones stay small too.
+DOCUMENT_BYTES = 64
 _PIECES = "doc_id long, start long, doc_tokens long, ids binary"
 PACKED = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -106,7 +111,7 @@ def _packed(capacity: int) -> Callable[[pa.Table], pa.Table]:
     return run
 
 
-def pack(docs: DataFrame, tokenizer_folder: str, capacity: int = 1024, end_id: int = 0, docs_per_group: int = 2048) -> DataFrame:
+def pack(docs: DataFrame, tokenizer_folder: str, capacity: int = 1024, end_id: int = 0, group_bytes: int = GROUP_BYTES) -> DataFrame:
     """Pack ``docs`` (doc_id, text) into sequences of at most ``capacity`` tokens.
 
     One row comes back for each piece: its document, the document's ids before it (start),
@@ -115,7 +120,8 @@ def pack(docs: DataFrame, tokenizer_folder: str, capacity: int = 1024, end_id: i
     the end id alone. Repeated rows are packed one by one, a null doc_id is kept, an empty
     table gives no rows, and other columns are ignored. Reruns give the same sequences.
     """
-    groups = hash_buckets(docs.count(), docs_per_group)
+    size = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + F.lit(DOCUMENT_BYTES).cast("long"))).first()[0]
+    groups = hash_buckets(size or 0, group_bytes)
     pieces = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(_tokenized(tokenizer_folder, capacity, end_id), _PIECES)
-    dealt = pieces.withColumn("pack", F.pmod(F.xxhash64("doc_id", F.lit(17)), F.lit(groups)))
+    dealt = pieces.withColumn("pack", F.pmod(F.xxhash64("doc_id", "start", F.lit(17)), F.lit(groups)))
     return dealt.groupBy("pack").applyInArrow(_packed(capacity), PACKED)

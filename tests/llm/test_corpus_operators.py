@@ -93,14 +93,15 @@ def test_near_copies_of_odd_tables(spark, empty):
     assert sorted(jaccard.near_copies(twice).collect(), key=str) == [(1, 2, 1), (1, 2, 1), (3, 2, 1), (None, 2, None)]
 
 
-def test_packing_round_trip(docs, rows, empty):
+@pytest.mark.parametrize("group_bytes", [packing.GROUP_BYTES, 20_000])
+def test_packing_round_trip(docs, rows, empty, group_bytes):
     from tokenizers import Tokenizer
 
     folder = os.environ["TOKENIZER_DIR"]
     coder = Tokenizer.from_file(f"{folder}/byte_bpe_50k.json")
     assert packing.load_encoder(folder)("a <|endoftext|> b").tolist() == coder.encode("a <|endoftext|> b", add_special_tokens=False).ids
     pieces, sequences = defaultdict(list), defaultdict(list)
-    for r in packing.pack(docs, folder, capacity=256).collect():
+    for r in packing.pack(docs, folder, capacity=256, group_bytes=group_bytes).collect():
         pieces[r["doc_id"]].append(r)
         sequences[r["sequence_id"]].append(r)
     for r in rows:
