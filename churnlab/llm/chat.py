@@ -18,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from churnlab.llm.common import map_texts
+
 ROLES = ("system", "user", "assistant")
 #: States 0 to 2 open a turn of that role; 3 to 5 continue it.
 STATES = 2 * len(ROLES)
@@ -93,7 +95,7 @@ def fit(labelled: DataFrame) -> RoleModel:
     included) and after_blank (1 if a blank line stands before it). Other roles don't count. Markers used once in a
     thousand openings or less count as unknown names.
     """
-    counts = labelled.select("turns").mapInArrow(_observed, "before int, state int, marker string, shape int")
+    counts = map_texts(labelled.select("turns"), _observed, "before int, state int, marker string, shape int")
     grouped = counts.groupBy("before", "state").count().collect()
     markers = counts.groupBy("marker", "state").count()
     openings = sum(r["count"] for r in grouped if r["state"] < len(ROLES))
@@ -157,4 +159,4 @@ def format_transcripts(transcripts: DataFrame, model: RoleModel) -> DataFrame:
     rows are parsed one by one; an empty table gives no rows; other columns are ignored.
     """
     rows = transcripts.select(F.col("conv_id").cast("long"), "transcript")
-    return rows.mapInArrow(_parsed(model), f"conv_id long, messages {MESSAGES}, rendered string")
+    return map_texts(rows, _parsed(model), f"conv_id long, messages {MESSAGES}, rendered string")

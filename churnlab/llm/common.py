@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 SPACES = "\\x20\\x09-\\x0D"
 #: Ids up to this count (8 bytes each) may be sent to every executor.
 BROADCAST_IDS = 1_000_000
+_BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
 
 
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -24,6 +25,19 @@ def words(text: Column) -> Column:
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), f"[{SPACES}]+"), "")
 
 
+def map_texts(df: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
+    """``df.mapInArrow`` for rows that hold whole texts.
+
+    Spark's default of 10,000 rows in a batch suits narrow rows. Texts would fill tens of
+    megabytes, once in the executor and again in each Python worker, so the session gets a
+    limit of 500 rows unless it has one of its own.
+    """
+    conf = df.sparkSession.conf
+    if conf.get(_BATCH_ROWS, None) is None:
+        conf.set(_BATCH_ROWS, "500")
+    return df.mapInArrow(function, schema)
+
+
 def small_batches(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
     """The same rows in short batches, so that what is made from them stays small too."""
     for batch in batches:

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from churnlab.llm.common import sent_if_small, small_batches, with_ids
+from churnlab.llm.common import map_texts, sent_if_small, small_batches, with_ids
 from churnlab.llm.components import smallest_reachable
 from churnlab.llm.shingles import shingle_sets, stirred
 from churnlab.workarea import run_area
@@ -204,7 +204,7 @@ def near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> D
     area = run_area(spark, "near-copies")
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     signed = area.write(
-        texts.mapInArrow(_signed(shingle_words, percent), "doc_id long, n_shingles long, digest binary, classes array<long>"), "signatures"
+        map_texts(texts, _signed(shingle_words, percent), "doc_id long, n_shingles long, digest binary, classes array<long>"), "signatures"
     )
     sets = signed.where("n_shingles > 0 and doc_id is not null")
     first = sets.groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("copies"), F.max("n_shingles").alias("n_shingles"))
@@ -214,7 +214,7 @@ def near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> D
     members = area.write(_blocks(sets.join(firsts, "doc_id", "left_semi"), percent), "members")
     parts = area.write(_parts(members, percent), "parts")
     wanted = with_ids(texts, parts.select("doc_id").distinct(), "doc_id", "left_semi")
-    shingles = wanted.mapInArrow(_as_sets(shingle_words), "doc_id long, shingles binary")
+    shingles = map_texts(wanted, _as_sets(shingle_words), "doc_id long, shingles binary")
     links = shingles.join(sent_if_small(parts), "doc_id").groupBy("block", "task").applyInArrow(_linked(percent), "a long, b long")
 
     found = area.write(smallest_reachable(links, area), "components")

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from churnlab.llm.common import small_batches
+from churnlab.llm.common import map_texts, small_batches
 from churnlab.llm.shingles import text_chunks
 from churnlab.workarea import RunArea, run_area
 
@@ -66,7 +66,7 @@ def train_models(labelled: DataFrame, most: int = TRAINING_DOCS) -> tuple[list[s
     known = labelled.where("lang is not null and text is not null").select("doc_id", "lang", "text")
     few = known.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(most).distinct()
     sample = known.join(F.broadcast(few), "doc_id").select("lang", "text")
-    rows = sample.mapInArrow(_counted, "lang string, bucket int, n long").groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toPandas()
+    rows = map_texts(sample, _counted, "lang string, bucket int, n long").groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toPandas()
     languages = sorted(rows["lang"].unique())
     counts = np.full((len(languages), BUCKETS), 0.05)
     counts[rows["lang"].map({lang: i for i, lang in enumerate(languages)}).astype(int), rows["bucket"]] += rows["n"]
@@ -129,7 +129,7 @@ def identify(records: DataFrame, languages: list[str], models: np.ndarray, area:
     keys = ["record_id", "declared", "suffix", "domain", "host"]
     schema = ", ".join(f"{c} string" for c in keys[1:])
     scored = records.select(F.col("record_id").cast("long"), *(F.col(c).cast("string") for c in keys[1:]), "text")
-    scored = scored.mapInArrow(_likelihoods(models), f"record_id long, {schema}, text_score array<double>, letters long, fit double")
+    scored = map_texts(scored, _likelihoods(models), f"record_id long, {schema}, text_score array<double>, letters long, fit double")
     scored = area.write(scored, "text_scores").withColumn("sure", (F.col("letters") > 0) & (F.col("fit") >= FLOOR))
     seen = scored.where("sure").withColumn("p", _posterior("text_score"))
 

@@ -18,7 +18,7 @@ import math
 from collections.abc import Callable, Sequence
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
@@ -81,7 +81,7 @@ def _drawn(rng: np.random.Generator, own: int, others: int, room: int) -> int:
     return int(min(own, room, max(0, room - others, round(rng.normal(mean, spread)))))
 
 
-def _shard_of(counts: np.ndarray, blocks: Sequence[int], seed: int) -> Callable[[pd.Series, pd.Series], pd.Series]:
+def _shard_of(counts: np.ndarray, blocks: Sequence[int], seed: int) -> Callable[[pa.Array, pa.Array], pa.Array]:
     ends = counts.cumsum(axis=0)
     steps = []
     for n in blocks:
@@ -90,13 +90,14 @@ def _shard_of(counts: np.ndarray, blocks: Sequence[int], seed: int) -> Callable[
             step += 1
         steps.append(step)
 
-    def run(source: pd.Series, block: pd.Series) -> pd.Series:
+    def run(source: pa.Array, block: pa.Array) -> pa.Array:
+        source, block = source.to_numpy(), block.to_numpy()
         out = np.zeros(len(source), np.int64)
-        for s in source.unique():
-            here = (source == s).to_numpy()
+        for s in np.unique(source).tolist():
+            here = source == s
             place = [b * steps[s] % blocks[s] for b in block[here].tolist()]
             out[here] = np.searchsorted(ends[:, s], place, side="right")
-        return pd.Series(out)
+        return pa.array(out)
 
     return run
 
@@ -149,7 +150,7 @@ def mix(
 
     blocks = [math.ceil(q / block_words) for q in quotas]
     shards = max(1, round(sum(quotas) / words_per_shard))
-    shard_of = F.pandas_udf(_shard_of(split_quotas(blocks, shards, seed), blocks, seed), LongType())
+    shard_of = F.arrow_udf(_shard_of(split_quotas(blocks, shards, seed), blocks, seed), LongType())
     copies = F.explode(F.sequence(F.lit(0).cast("long"), F.expr("(quota - start - 1) div source_size")))
     draws = (
         placed.withColumn("copy", copies)

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnlab.llm.common import hash_buckets, small_batches
+from churnlab.llm.common import hash_buckets, map_texts, small_batches
 
 #: Text that one group packs, in bytes; a byte gives one token at most.
 GROUP_BYTES = 8 << 20
@@ -122,6 +122,6 @@ def pack(docs: DataFrame, tokenizer_folder: str, capacity: int = 1024, end_id: i
     """
     size = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + F.lit(DOCUMENT_BYTES).cast("long"))).first()[0]
     groups = hash_buckets(size or 0, group_bytes)
-    pieces = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(_tokenized(tokenizer_folder, capacity, end_id), _PIECES)
+    pieces = map_texts(docs.select(F.col("doc_id").cast("long"), "text"), _tokenized(tokenizer_folder, capacity, end_id), _PIECES)
     dealt = pieces.withColumn("pack", F.pmod(F.xxhash64("doc_id", "start", F.lit(17)), F.lit(groups)))
     return dealt.groupBy("pack").applyInArrow(_packed(capacity), PACKED)

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from churnlab.llm.common import small_batches
+from churnlab.llm.common import map_texts, small_batches
 from churnlab.workarea import run_area
 
 #: Labelled documents that the examples and the vocabulary come from, at most.
@@ -184,7 +184,7 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame, max_examples: int = MAX
     has = F.array_join(F.filter(F.split(F.lower("text"), r"\P{L}+"), _telling(terms)), " ") if terms else F.lit("")
     rows = known.select("doc_id", has.alias("text"), "label").orderBy("doc_id").collect()
     examples = build_examples(terms, [r[0] for r in rows], [r[1] for r in rows], [r[2] for r in rows])
-    return texts.mapInArrow(_scored(examples), SCORED)
+    return map_texts(texts, _scored(examples), SCORED)
 
 
 def _telling(terms: list[str]) -> Callable[[Column], Column]:
