@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from churnlab.operators import evaluation as ev
 from churnlab.operators.asof import latest_before
-from churnlab.operators.merge import upsert
+from churnlab.operators.merge import append_new, latest_per_key
 from churnlab.sources.tables import read_named
 from churnlab.workarea import RunArea, run_area
 
@@ -146,12 +146,23 @@ def offer_outcomes_by_churn_risk(spark: SparkSession, tables_dir: str) -> DataFr
     return outcomes.withColumn("take_share", F.try_divide(F.col("taken").cast("double"), F.col("answered")))
 
 
+def merge_scores(spark: SparkSession, delivered: DataFrame, table: str) -> DataFrame:
+    """Add the predictions that ``table`` doesn't hold yet, and return the table.
+
+    A ``score_id`` is always delivered with the same row, so known ids need no
+    rewriting. They are looked up only in the months that the delivery covers.
+    """
+    month = F.date_format(F.coalesce("scored_at", F.lit(0).cast("timestamp")), "'m'yyyyMM")
+    rows = latest_per_key(delivered, "score_id", "received_at").withColumn("scored_month", month)
+    merged = append_new(spark, rows, table, ["scored_month", "score_id"], "scored_month", by_scope=True)
+    return merged.select(delivered.columns)
+
+
 def scores_upsert(spark: SparkSession, tables_dir: str, area: RunArea | None = None) -> DataFrame:
     """Merge the delivered predictions into the scores table of ``area``, keyed by ``score_id``.
 
-    The merge keeps the latest delivery of each id (re-deliveries are
-    identical), so running it again, or on a prefix first, gives the same table.
+    Running it again, or on a prefix first, gives the same table.
     """
     area = area or run_area(spark, "scores")
     scores = read_named(spark, tables_dir, SCORES)
-    return upsert(spark, scores, area.table_path("scores"), "score_id", "received_at")
+    return merge_scores(spark, scores, area.table_path("scores"))

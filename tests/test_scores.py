@@ -93,16 +93,15 @@ def test_scores_upsert(spark, request, folder):
 def test_upsert_prefix_then_rest_is_idempotent(spark, sf001):
     from pyspark.sql import functions as F
 
-    from churnlab.operators.merge import upsert
     from churnlab.sources.tables import read_named
     from churnlab.workarea import run_area
 
     table = run_area(spark, "upsert-test").table_path("scores")
     rows = read_named(spark, sf001, "model_scores")
     cut = rows.agg(F.percentile_approx("received_at", 0.5)).collect()[0][0]
-    upsert(spark, rows.filter(F.col("received_at") <= cut), table, "score_id", "received_at")
-    upsert(spark, rows.filter(F.col("received_at") > cut), table, "score_id", "received_at")
-    final = upsert(spark, rows, table, "score_id", "received_at")
+    scores.merge_scores(spark, rows.filter(F.col("received_at") <= cut), table)
+    scores.merge_scores(spark, rows.filter(F.col("received_at") > cut), table)
+    final = scores.merge_scores(spark, rows, table)
     assert_same(final, sf001, sql.SCORES_UPSERT)
 
 
