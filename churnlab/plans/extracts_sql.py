@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-from churnlab.sources.csv_lines import (
-    DATE_PATTERN,
-    DECIMAL_PATTERN,
-    EXTRACT_COLUMNS,
-    EXTRACT_HEADER,
-    EXTRACT_TYPES,
-    INTEGER_PATTERN,
-    TIMESTAMP_PATTERN,
-)
+from churnlab.sources.csv_lines import EXTRACT_COLUMNS, EXTRACT_HEADER, EXTRACT_TYPES
+
+# Stated apart from the parser's own patterns, so that a wrong one shows.
+_WHOLE_NUMBER = "[-+]?\\d+"
+_NUMBER = "[-+]?(\\d+|\\d+\\.\\d*|\\.\\d+)"
+_DAY = "\\d{4}-\\d\\d-\\d\\d"
+_MOMENT = _DAY + " \\d\\d:\\d\\d:\\d\\d(\\.\\d+)?"
 
 # One field of a well-formed line, after its comma.
 _FIELD = ',("(?:[^"]|"")*"|[^,]*)'
@@ -27,17 +25,17 @@ def _fields(text: str) -> str:
 
 def _fits(v: str, kind: str) -> str:
     if kind == "int":
-        return f"(regexp_matches({v}, '{INTEGER_PATTERN}') and try_cast({v} as integer) is not null)"
+        return f"(regexp_full_match({v}, '{_WHOLE_NUMBER}') and try_cast({v} as integer) is not null)"
     if kind == "bigint":
-        return f"(regexp_matches({v}, '{INTEGER_PATTERN}') and try_cast({v} as bigint) is not null)"
+        return f"(regexp_full_match({v}, '{_WHOLE_NUMBER}') and try_cast({v} as bigint) is not null)"
     if kind == "double":
-        return f"(regexp_matches({v}, '{DECIMAL_PATTERN}') or {v} = 'NaN')"
+        return f"(regexp_full_match({v}, '{_NUMBER}') or {v} = 'NaN')"
     if kind == "boolean":
         return f"lower({v}) in ('true', 'false')"
     if kind == "date":
-        return f"(regexp_matches({v}, '{DATE_PATTERN}') and try_strptime({v}, '%Y-%m-%d') is not null)"
+        return f"(regexp_full_match({v}, '{_DAY}') and try_strptime({v}, '%Y-%m-%d') is not null)"
     if kind == "timestamp":
-        return f"(regexp_matches({v}, '{TIMESTAMP_PATTERN}') and try_cast({v} as timestamp) is not null)"
+        return f"(regexp_full_match({v}, '{_MOMENT}') and try_cast({v} as timestamp) is not null)"
     return "true"
 
 
