@@ -1,10 +1,11 @@
-"""License scan: exact phrases, and an exact set-similarity join of text lines with notices.
-
-A line matches a notice when it holds at least ``CONTAINMENT`` of the notice's distinct
-words. Notice words are ordered by how often the corpus uses them, rare ones first. A
-matching line can't miss all of a notice's first words, so only these are joined with the
-corpus. Length and position then bound the overlap that a candidate can reach, and the rest
-are counted exactly. All steps are Spark expressions.
+"""License scan: exact phrases, and an exact set-similarity join of word windows with notices.
+
+A window is a run of neighbouring words, as long as the notice and ``OTHER_WORDS`` more,
+wherever the lines break. It matches when it holds at least ``CONTAINMENT`` of the notice's
+distinct words. Texts are cut into overlapping stretches, so that each window lies whole in
+one of them. Notice words are ordered by how often the corpus uses them, rare ones first. A
+matching window can't miss all of a notice's first words, so only stretches with one of
+these are joined, and their windows are counted exactly. All steps are Spark expressions.
 """
 
 from __future__ import annotations
@@ -16,8 +17,10 @@ from pyspark.sql import functions as F
 
 from churnlab.workarea import run_area
 
-#: Share of a notice's distinct words that a matching line holds.
+#: Share of a notice's distinct words that a matching window holds.
 CONTAINMENT = 0.9
+#: Words of a window beyond the notice's own: "under the terms of the" may stand for "under the".
+OTHER_WORDS = 3
 
 #: Label of each phrase whose words stand one after the other.
 PHRASES = {
@@ -77,30 +80,31 @@ def phrase_places(docs: DataFrame) -> DataFrame:
     )
 
 
-def matching_lines(docs: DataFrame) -> DataFrame:
-    """Every line of ``docs`` (doc_id, text) that matches a notice: doc_id, line_no, label, containment."""
+def matching_windows(docs: DataFrame) -> DataFrame:
+    """Label and containment of the notices that windows of ``docs`` (doc_id, spaced) match."""
     spark = docs.sparkSession
-    lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    lines = lines.select("doc_id", "line_no", F.split(F.trim(_spaced(F.col("line"))), " ").alias("tokens"))
-    notices = [(label, set(text.lower().replace("-", " ").replace(".", " ").split())) for label, text in NOTICES]
+    texts = docs.select("doc_id", F.split(F.trim("spaced"), " ").alias("tokens"))
+    notices = [(label, text.lower().replace("-", " ").replace(".", " ").split()) for label, text in NOTICES]
     known = sorted(set().union(*(tokens for _, tokens in notices)))
-    used = lines.select(F.explode("tokens").alias("token")).where(F.col("token").isin(known)).groupBy("token").count()
+    used = texts.select(F.explode("tokens").alias("token")).where(F.col("token").isin(known)).groupBy("token").count()
     often = {r["token"]: r["count"] for r in used.collect()}
     order = sorted(known, key=lambda token: (often.get(token, 0), token))
     index = []
-    for number, (label, tokens) in enumerate(notices):
-        ranked = sorted(tokens, key=order.index)
+    for label, tokens in notices:
+        ranked = sorted(set(tokens), key=order.index)
         needed = math.ceil(CONTAINMENT * len(ranked) - 1e-9)
-        index += [(token, number, label, ranked, needed, place) for place, token in enumerate(ranked[: len(ranked) - needed + 1])]
-    table = spark.createDataFrame(index, "token string, notice int, label string, words array<string>, needed int, place int")
+        index += [(token, label, ranked, needed, len(tokens) + OTHER_WORDS) for token in ranked[: len(ranked) - needed + 1]]
+    table = spark.createDataFrame(index, "token string, label string, words array<string>, needed int, length int")
+    first = F.array(*(F.lit(token) for token in sorted({row[0] for row in index})))
 
-    found = lines.withColumn("token", F.explode(F.array_distinct("tokens"))).join(F.broadcast(table), "token")
-    found = found.where("size(tokens) >= needed").withColumn("shared", F.array_intersect(F.lit(order), "tokens"))
-    left = F.least(F.size("words") - F.col("place"), F.size("shared") - F.array_position("shared", F.col("token")) + 1)
-    found = found.where(left + F.col("place") >= F.col("needed"))
-    overlap = F.size(F.array_intersect("words", "shared"))
-    found = found.where(overlap >= F.col("needed")).withColumn("containment", overlap / F.size("words"))
-    return found.select("doc_id", "line_no", "notice", "label", "containment").distinct()
+    longest = max(row[4] for row in index)
+    cut = F.expr(f"transform(sequence(0, (size(tokens) - 1) div {longest}), i -> slice(tokens, cast(i * {longest} + 1 as int), {2 * longest - 1}))")
+    found = texts.where(F.arrays_overlap("tokens", first)).select("doc_id", F.explode(cut).alias("stretch"))
+    found = found.withColumn("token", F.explode(F.array_intersect("stretch", first))).join(F.broadcast(table), "token")
+    found = found.where("size(array_intersect(words, stretch)) >= needed")
+    windows = "transform(sequence(1, greatest(size(stretch) - length + 1, 1)), i -> size(array_intersect(words, slice(stretch, i, length))))"
+    found = found.withColumn("overlap", F.array_max(F.expr(windows))).where("overlap >= needed")
+    return found.select("doc_id", "label", (F.col("overlap") / F.size("words")).alias("containment"))
 
 
 def scan(docs: DataFrame) -> DataFrame:
@@ -108,17 +112,17 @@ def scan(docs: DataFrame) -> DataFrame:
 
     One row comes back for each: doc_id, n_words, n_base (places of the known phrases),
     first_word and last_word (their smallest and largest start), base_labels, labels (those
-    of matching notices too) and score: the largest share of a notice found in one line,
+    of matching notices too) and score: the largest share of a notice found in one window,
     1 for a whole phrase, else 0. A null text counts as empty. Rows repeated with one doc_id
     share the labels of all of them; an empty table gives no rows; other columns are ignored.
     """
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     spaced = texts.select("doc_id", _spaced(F.col("text")).alias("spaced"))
     base = phrase_places(spaced.withColumn("n_words", _count(F.col("spaced"))))
-    lines = matching_lines(texts).groupBy("doc_id").agg(F.collect_set("label").alias("found"), F.max("containment").alias("containment"))
-    lines = run_area(docs.sparkSession, "licenses").write(lines, "matches")
+    matches = matching_windows(spaced).groupBy("doc_id").agg(F.collect_set("label").alias("found"), F.max("containment").alias("containment"))
+    matches = run_area(docs.sparkSession, "licenses").write(matches, "matches")
     text_of = lambda labels: F.array_join(F.array_sort(F.array_distinct(labels)), ",")
-    return base.join(lines, "doc_id", "left").select(
+    return base.join(matches, "doc_id", "left").select(
         "doc_id",
         "n_words",
         "n_base",

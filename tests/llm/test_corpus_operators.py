@@ -189,6 +189,22 @@ def test_licenses(spark, empty):
     assert licenses.scan(empty).count() == 0
 
 
+def test_license_notices_across_lines(spark):
+    """Customary notices with their line breaks, and words of notices that stand far apart."""
+    texts = [
+        "Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated documentation files (the \"Software\"), to deal",
+        " * Redistribution and use in source and binary forms, with or without\n * modification, are permitted provided that the following conditions\n * are met:",
+        "you can redistribute it and/or modify\nit under the terms of the GNU General Public License as published by",
+        "licensed under a Creative Commons\nAttribution-NonCommercial 4.0 International License",
+        "Released under the terms of the\nMIT License",
+        f"{prose(1, 500)} All rights\n\nreserved. {prose(2, 500)}",
+        f"all {prose(3, 9)} rights {prose(4, 9)} reserved",
+    ]
+    texts += [f"{prose(5, n)} {texts[0]}" for n in range(60)]
+    found = {r["doc_id"]: r["labels"] for r in licenses.scan(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    assert [found[i] for i in range(len(texts))] == ["mit", "bsd", "gpl", "cc-by-nc", "mit", "rights-reserved", ""] + ["mit"] * 60
+
+
 def test_toxicity_of_held_out_texts(spark, docs, rows, empty):
     """The insult is made up for the test: one word of forty marks a toxic text."""
     text = lambda i: prose(i, 40) + (" Grobzak" + "ly" * (i % 3) + "!" if i % 4 == 0 else "")
