@@ -23,14 +23,17 @@ from churnlab.workarea import RunArea, run_area
 
 #: Hash buckets of the byte trigrams.
 BUCKETS = 1 << 16
-#: Labelled documents that the trigram models are counted on, at most.
+#: Labelled documents of each language that its trigram model is counted on, about, at most.
 TRAINING_DOCS = 10_000
 #: Neighbouring trigrams repeat each other: long texts weigh as much as this many alone.
 TEXT_WEIGHT = 50.0
 #: Pages of the next wider group that a host or domain counts besides its own.
 SMOOTHING = 5.0
-#: Mean log-likelihood per trigram that every language must miss for a text to count as none of them.
-FLOOR = -13.0
+#: How far a text's mean log-likelihood must be from a model's score of unseen trigrams to its score
+#: of its own language for the text to fit that language.
+LEAST_FIT = 0.4
+#: Trigrams of a perfect fit that each text gets besides its own: two or three letters prove nothing.
+BENEFIT = 2.0
 
 
 def _buckets(data: np.ndarray) -> np.ndarray:
@@ -62,10 +65,14 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def train_models(labelled: DataFrame, most: int = TRAINING_DOCS) -> tuple[list[str], np.ndarray]:
-    """Languages, and their log-probability of each trigram bucket, from texts with a known ``lang``."""
+    """Languages, and their log-probability of each trigram bucket, from texts with a known ``lang``.
+
+    About ``most`` texts of each language are drawn by a hash, and all of a language with fewer.
+    """
     known = labelled.where("lang is not null and text is not null").select("doc_id", "lang", "text")
-    few = known.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(most).distinct()
-    sample = known.join(F.broadcast(few), "doc_id").select("lang", "text")
+    sizes = known.groupBy("lang").agg(F.count(F.lit(1)).alias("size"))
+    drawn = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 30)) * F.col("size") < F.lit(most << 30)
+    sample = known.join(F.broadcast(sizes), "lang").where((F.col("size") <= most) | drawn).select("lang", "text")
     rows = map_texts(sample, _counted, "lang string, bucket int, n long").groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toPandas()
     languages = sorted(rows["lang"].unique())
     counts = np.full((len(languages), BUCKETS), 0.05)
@@ -73,8 +80,17 @@ def train_models(labelled: DataFrame, most: int = TRAINING_DOCS) -> tuple[list[s
     return languages, np.log(counts / counts.sum(axis=1, keepdims=True)).astype(np.float32)
 
 
+def _fits(means: np.ndarray, models: np.ndarray) -> np.ndarray:
+    """Where each mean log-likelihood (columns: languages) lies between the model's score of unseen
+    trigrams (0) and the one it expects of its own language (1). Both depend on how much text the
+    model was counted on."""
+    unseen = models.min(axis=1).astype(np.float64)
+    own = (np.exp(models, dtype=np.float64) * models).sum(axis=1)
+    return (means - unseen) / np.maximum(own - unseen, 1e-9)
+
+
 def _likelihoods(models: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Weighted log-likelihood of each text in each language, trigrams used, and best mean."""
+    """Weighted log-likelihood of each text in each language, trigrams used, and best fit."""
     table = np.ascontiguousarray(models.T)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -90,9 +106,10 @@ def _likelihoods(models: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Ite
             n = np.maximum(1, np.array(used, np.float64))
             means = np.array(found).reshape(-1, len(models)) / n[:, None]
             weighted = means * (n * TEXT_WEIGHT / (n + TEXT_WEIGHT))[:, None]
+            fits = (_fits(means, models).max(axis=1, initial=-99.0) * n + BENEFIT) / (n + BENEFIT)
             lists = pa.ListArray.from_arrays(pa.array(np.arange(len(n) + 1) * len(models), pa.int32()), pa.array(weighted.ravel()))
             yield pa.record_batch(
-                [*(batch[c] for c in batch.schema.names if c != "text"), lists, pa.array(used, pa.int64()), pa.array(means.max(axis=1, initial=-99.0))],
+                [*(batch[c] for c in batch.schema.names if c != "text"), lists, pa.array(used, pa.int64()), pa.array(fits)],
                 names=[*(c for c in batch.schema.names if c != "text"), "text_score", "letters", "fit"],
             )
 
@@ -130,7 +147,7 @@ def identify(records: DataFrame, languages: list[str], models: np.ndarray, area:
     schema = ", ".join(f"{c} string" for c in keys[1:])
     scored = records.select(F.col("record_id").cast("long"), *(F.col(c).cast("string") for c in keys[1:]), "text")
     scored = map_texts(scored, _likelihoods(models), f"record_id long, {schema}, text_score array<double>, letters long, fit double")
-    scored = area.write(scored, "text_scores").withColumn("sure", (F.col("letters") > 0) & (F.col("fit") >= FLOOR))
+    scored = area.write(scored, "text_scores").withColumn("sure", (F.col("letters") > 0) & (F.col("fit") >= LEAST_FIT))
     seen = scored.where("sure").withColumn("p", _posterior("text_score"))
 
     total = _sums(seen, [], n).first()["n"]

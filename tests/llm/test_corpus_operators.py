@@ -246,6 +246,18 @@ def test_language(spark, docs, rows, empty):
     assert language.identify(language.of_documents(docs), *language.train_models(empty)).count() == len(rows)
 
 
+def test_rare_languages_and_junk(spark):
+    """Made-up languages, one of them rare, and text in none of them."""
+    say = lambda lang, i: " ".join(w + {"aa": "ung", "bb": "ção"}[lang] for w in prose(i, 30).split())
+    known = [(i, say("aa", i), "aa") for i in range(2000)] + [(i, say("bb", i), "bb") for i in range(2000, 2003)]
+    names, models = language.train_models(spark.createDataFrame(known, "doc_id long, text string, lang string"), most=100)
+    assert names == ["aa", "bb"]
+    junk = ["zzqxv wwjkq vvxzq jjqwx " * 9, "QJZXW" * 40]
+    texts = [(i, text, None) for i, text in enumerate([say("aa", 5000), say("bb", 5001), *junk])]
+    found = language.identify(language.of_documents(spark.createDataFrame(texts, "doc_id long, text string, source string")), names, models)
+    assert [tuple(r) for r in found.orderBy("record_id").select("language", "kept").collect()] == [("aa", True), ("bb", True), (None, False), (None, False)]
+
+
 def arc(version: int, records: list[tuple[str, bytes]]) -> bytes:
     """A made-up ARC file."""
     fields = {1: "URL IP-address Archive-date Content-type Archive-length", 2: "URL IP-address Archive-date Content-type Result-code Checksum Location Offset Filename Archive-length"}
