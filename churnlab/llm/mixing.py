@@ -109,6 +109,7 @@ def mix(
     block_words: int = 4096,
     words_per_shard: int = 4_000_000,
     seed: int = 11,
+    whole_documents: bool = False,
 ) -> tuple[DataFrame, DataFrame]:
     """Draw a mixture of the sources of ``docs`` (doc_id, text, source).
 
@@ -116,7 +117,8 @@ def mix(
     null last. Two frames come back. Sizes: doc_id, size (words), source_size and target
     for every document. Draws: one row for each copy of a document in the mixture, with doc_id,
     copy (from 0), n_words, block, shard and place, by which the shard is ordered. The last
-    document of a quota may be drawn in part: its first ``n_words`` words.
+    document of a quota may be drawn in part: its first ``n_words`` words. With
+    ``whole_documents`` it is drawn whole, and a source may exceed its target by part of it.
 
     Each source gives its target in words, rounded. Texts without words are never drawn.
     Rows that repeat a doc_id and source are one document, as long as the longest of them;
@@ -159,7 +161,7 @@ def mix(
         .select(
             "doc_id",
             "copy",
-            F.least("size", F.col("quota") - F.col("start")).alias("n_words"),
+            (F.col("size") if whole_documents else F.least("size", F.col("quota") - F.col("start"))).alias("n_words"),
             "block",
             shard_of("source_no", "block").alias("shard"),
             F.xxhash64("doc_id", "copy", F.lit(seed + 1)).alias("place"),

@@ -44,8 +44,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Draw the sources to their target weights and shuffle them."""
-    return mixing.mixed_documents(docs, mixing.mix(docs, weights_in_turn)[1])
+    """Draw whole documents of the sources, close to their target weights, and shuffle them."""
+    return mixing.mixed_documents(docs, mixing.mix(docs, weights_in_turn, whole_documents=True)[1])
 
 
 def pack_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -150,6 +150,14 @@ def test_mixture(docs, rows, empty):
     assert [x.count() for x in mixing.mix(empty, weights)] == [0, 0]
 
 
+def test_pipeline_mixes_whole_documents(spark, docs, rows):
+    import corpus_pipeline
+
+    texts = {r[0]: r[1] for r in rows}
+    mixed = corpus_pipeline.mix_sources(spark, docs, "").collect()
+    assert {r["source"] for r in mixed} == {None, "a", "b"} and all(r["text"] == texts[r["doc_id"]] for r in mixed)
+
+
 def test_quotas():
     assert mixing.capped_targets([100, 10, 0], [1, 9, 5], 3) == [80, 30, 0]
     counts = mixing.split_quotas([1000, 7, 0, 93], 9, seed=5)
