@@ -153,7 +153,7 @@ def find_copies(docs: DataFrame, incoming: Column) -> DataFrame:
     grouped = lambda side: side.groupBy("digest").agg(F.max("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
     snapshot, batch = area.write(grouped(rows.where("not new")), "snapshot"), area.write(grouped(rows.where("new")), "batch")
 
-    buckets = hash_buckets(snapshot.count(), DIGESTS_PER_FILTER)
+    buckets = hash_buckets(max(snapshot.count(), batch.count()), DIGESTS_PER_FILTER)
     seen = positives(batch, snapshot_filters(snapshot, buckets), buckets)
     both = area.write(
         seen.join(batch, "digest").join(snapshot.toDF("digest", "old_id", "old_size"), "digest"), "exact_matches"

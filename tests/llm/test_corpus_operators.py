@@ -54,6 +54,14 @@ def test_exact_copies(docs, rows, empty):
     assert exact_dedup.find_copies(empty, F.lit(True)).count() == 0
 
 
+def test_first_load_is_dealt_to_buckets(docs, monkeypatch):
+    """A large batch is dealt out even when the snapshot is empty."""
+    used, positives = [], exact_dedup.positives
+    monkeypatch.setattr(exact_dedup, "DIGESTS_PER_FILTER", 5)
+    monkeypatch.setattr(exact_dedup, "positives", lambda batch, filters, buckets: used.append(buckets) or positives(batch, filters, buckets))
+    assert exact_dedup.find_copies(docs, F.lit(True)).count() == docs.count() and used[0] > 5
+
+
 @pytest.mark.parametrize("n", [1, 2, 3, 10, 1000, 30_000])
 def test_fuse_filter(n):
     keys = np.unique(np.random.default_rng(n).integers(0, 2**63, n).astype(np.uint64))
