@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlab.llm import exact_dedup, jaccard, language, licenses, mixing, packing, quality, toxicity
-from churnlab.llm.common import documents
+from churnlab.llm.common import documents, words
+from churnlab.workarea import run_area
 
 
 def pack_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -54,9 +55,11 @@ def weights_in_turn(sources: Sequence[str | None]) -> list[float]:
 
 
 def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How many words of each document a mixture of all sources takes, as large as the corpus."""
-    sizes, draws = mixing.mix(documents(spark, tables_dir), weights_in_turn, most_copies=3.0)
-    taken = draws.groupBy("doc_id").agg(F.sum("n_words").alias("taken"))
+    """Write a mixture of all sources, as large as the corpus, and count its words of each document."""
+    docs = documents(spark, tables_dir)
+    sizes, draws = mixing.mix(docs, weights_in_turn, most_copies=3.0)
+    mixed = run_area(spark, "mixture").write(mixing.mixed_documents(docs, draws), "documents")
+    taken = mixed.groupBy("doc_id").agg(F.sum(F.size(words(F.col("text")))).alias("taken"))
     return sizes.join(taken, "doc_id", "left").select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"))
 
 

@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from churnlab.llm import chat, exact_dedup, jaccard, language, licenses, mixing, packing, quality, toxicity, warc
+from churnlab.llm import chat, exact_dedup, jaccard, jobs, language, licenses, mixing, packing, quality, toxicity, warc
 from churnlab.workarea import run_area
 
 SCHEMA = "doc_id long, text string, source string, lang string, block string, keep_id long, run string"
@@ -166,6 +166,16 @@ def test_pipeline_mixes_whole_documents(spark, docs, rows):
     assert {r["source"] for r in mixed} == {None, "a", "b"} and all(r["text"] == texts[r["doc_id"]] for r in mixed)
 
 
+def test_mixture_counts_written_words(spark, docs, tmp_path, monkeypatch):
+    """What is missing from the written mixture doesn't count as taken."""
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    full = {r["doc_id"]: r["taken"] for r in jobs.source_mixture(spark, str(tmp_path)).collect()}
+    drawn = mixing.mixed_documents
+    monkeypatch.setattr(mixing, "mixed_documents", lambda *given: drawn(*given).where("doc_id % 2 = 0"))
+    half = {r["doc_id"]: r["taken"] for r in jobs.source_mixture(spark, str(tmp_path)).collect()}
+    assert sum(full.values()) > 0 and half == {i: 0 if i % 2 else n for i, n in full.items()}
+
+
 def test_quotas():
     assert mixing.capped_targets([100, 10, 0], [1, 9, 5], 3) == [80, 30, 0]
     counts = mixing.split_quotas([1000, 7, 0, 93], 9, seed=5)
