@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnlab.llm import exact_dedup, jaccard, language, licenses, mixing, packing, quality, toxicity
+from churnlab.llm import exact_dedup, filter_audit, jaccard, language, licenses, mixing, packing, quality, token_counts, toxicity, vector_codes
 from churnlab.llm.common import documents, words
 from churnlab.workarea import run_area
 
@@ -73,3 +73,27 @@ def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     id, form the snapshot and the others arrive as the new batch."""
     found = exact_dedup.find_copies(documents(spark, tables_dir), incoming=F.xxhash64("doc_id") % 2 == 0)
     return found.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
+
+
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five filters remove from each source, in every order of the filters."""
+    labels = spark.read.parquet(f"{tables_dir}/labels.parquet")
+    return filter_audit.audit(filter_audit.failed_filters(documents(spark, tables_dir)), labels)
+
+
+def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tokens of every document, and whether they exceed a window of 512."""
+    counts = token_counts.count_tokens(documents(spark, tables_dir), f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json")
+    return counts.withColumn("over_limit", F.col("n_tokens") > 512)
+
+
+def vector_codes_with_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A 16-byte code for every embedding, with its error and that of all vectors of its label."""
+    coded, books = vector_codes.compress(spark.read.parquet(f"{tables_dir}/embeddings.parquet"))
+    return vector_codes.label_errors(coded).select(
+        "vec_id",
+        F.lower(F.hex("codes")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(vector_codes.fingerprint(books)).alias("codebooks_sha256"),
+    )
