@@ -19,97 +19,121 @@ from itertools import permutations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from churnlab.llm.common import map_texts, small_batches
+from churnlab.llm.common import hash_buckets, map_texts, small_batches
 from churnlab.workarea import run_area
 
 #: Entries (a document's distinct words) after which a shard is closed.
-SHARD_ENTRIES = 1 << 18
+SHARD_ENTRIES = 1 << 21
+#: Words of the shards' lists that are numbered in one group.
+NUMBERED_WORDS = 100_000
 FILTERS = "ABCDE"
-_CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-
-
-def _closed(notes: list[pa.Array], lengths: list[int], columns: list[int], counts: list[int], names: dict[bytes, int]) -> pa.RecordBatch:
-    binary = lambda numbers, kind: pa.array([np.array(numbers, kind).tobytes()], pa.binary())
-    notes = pa.concat_arrays(notes)
-    return pa.record_batch(
-        {
-            "notes": pa.ListArray.from_arrays(pa.array([0, len(notes)], pa.int32()), notes),
-            "starts": binary(np.cumsum([0, *lengths]), "<i8"),
-            "columns": binary(columns, "<i4"),
-            "counts": binary(counts, "<i4"),
-            "words": pa.array([list(names)], pa.list_(pa.binary())),
-        }
-    )
+_CAPITALS, _SYMBOLS = b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"#$%&*|"
+_ENTRIES = "notes array<struct<note: {note}, characters: bigint, capitals: bigint, symbols: bigint>>, starts binary, columns binary, counts binary"
+
+
+def _binary(numbers: list[int] | np.ndarray, kind: str) -> pa.Array:
+    return pa.array([np.asarray(numbers, kind).tobytes()], pa.binary())
+
+
+def _numbers(column: pa.ChunkedArray | pa.Array, kind: str) -> np.ndarray:
+    return np.frombuffer(column[0].as_py(), kind)
+
+
+class _Shard:
+    """Rows of the matrix, whose columns are numbered by the shard's own word list."""
+
+    def __init__(self):
+        self.notes: list[pa.Array] = []
+        self.lengths, self.columns, self.counts = [], [], []
+        self.words: dict[bytes, int] = {}
+
+    def add(self, notes: pa.Array, texts: list[str | None]) -> None:
+        totals = []
+        for text in texts:
+            data = (text or "").encode()
+            held = lambda characters: len(data) - len(data.translate(None, characters))
+            totals.append((len(text or ""), held(_CAPITALS), held(_SYMBOLS)))
+            # Bytes are split at exactly the six white-space characters of ASCII.
+            row = Counter(data.split())
+            self.lengths.append(len(row))
+            self.columns += [self.words.setdefault(word, len(self.words)) for word in row]
+            self.counts += row.values()
+        totals = [pa.array(column, pa.int64()) for column in zip(*totals)]
+        self.notes.append(pa.StructArray.from_arrays([notes, *totals], ["note", "characters", "capitals", "symbols"]))
+
+    def closed(self) -> pa.RecordBatch:
+        notes = pa.concat_arrays(self.notes)
+        return pa.record_batch(
+            {
+                "notes": pa.ListArray.from_arrays(pa.array([0, len(notes)], pa.int32()), notes),
+                "starts": _binary(np.cumsum([0, *self.lengths]), "<i8"),
+                "columns": _binary(self.columns, "<i4"),
+                "counts": _binary(self.counts, "<i4"),
+                "width": pa.array([len(self.words)], pa.int64()),
+                "words": pa.array([list(self.words)], pa.list_(pa.binary())),
+            }
+        )
 
 
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Shards whose columns are numbered by their own word lists."""
-    notes, lengths, columns, counts, names = [], [], [], [], {}
+    shard = _Shard()
     for rows in small_batches(batches):
-        notes.append(rows["note"])
-        for text in rows["text"].to_pylist():
-            # Bytes are split at exactly the six white-space characters of ASCII.
-            row = Counter((text or "").encode().split())
-            lengths.append(len(row))
-            columns += [names.setdefault(word, len(names)) for word in row]
-            counts += row.values()
-        if len(columns) >= SHARD_ENTRIES:
-            yield _closed(notes, lengths, columns, counts, names)
-            notes, lengths, columns, counts, names = [], [], [], [], {}
-    if notes:
-        yield _closed(notes, lengths, columns, counts, names)
-
-
-def _renumbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for i in range(batch.num_rows):
-            shard = batch.slice(i, 1)
-            ids = shard["word_ids"].flatten().to_numpy()
-            columns = ids[np.frombuffer(shard["columns"][0].as_py(), "<i4")]
-            yield pa.record_batch({"notes": shard["notes"], "starts": shard["starts"], "columns": pa.array([columns.tobytes()], pa.binary()), "counts": shard["counts"]})
+        shard.add(rows["note"], rows["text"].to_pylist())
+        if len(shard.columns) >= SHARD_ENTRIES:
+            yield shard.closed()
+            shard = _Shard()
+    if shard.notes:
+        yield shard.closed()
+
+
+def _renumbered(shard: pa.Table, words: pa.Table) -> pa.Table:
+    ids = np.zeros(words.num_rows, np.int64)
+    ids[words["place"].to_numpy()] = words["word_id"].to_numpy()
+    columns = ids[_numbers(shard["columns"], "<i4")]
+    return shard.select(["notes", "starts", "columns", "counts"]).set_column(2, "columns", _binary(columns, "<i8"))
 
 
 def document_terms(docs: DataFrame, note: Column) -> tuple[DataFrame, DataFrame]:
     """The sparse matrix of ``docs`` (text) by word, and its dictionary (word, word_id).
 
-    Each shard holds, for its documents in order, ``notes`` (the value of ``note``), and in
-    little-endian numbers ``starts`` (64-bit, one more than documents), ``columns`` (64-bit
-    word_ids) and ``counts`` (32-bit). Words are the runs between white space of ASCII, case
-    kept. A null or empty text gives an empty row, and an empty table no shards.
+    Each shard holds, for its documents in order, ``notes`` (the value of ``note``, and the
+    text's characters, capitals A-Z and symbols ``#$%&*|``), and in little-endian numbers
+    ``starts`` (64-bit, one more than documents), ``columns`` (64-bit word_ids) and
+    ``counts`` (32-bit). Words are the runs between white space of ASCII, case kept. A null
+    or empty text gives an empty row, and an empty table no shards.
     """
     area = run_area(docs.sparkSession, "document-terms")
     noted = docs.select(note.alias("note"), "text")
-    kind = noted.schema["note"].dataType.simpleString()
-    entries = f"notes array<{kind}>, starts binary, columns binary, counts binary"
-    shards = map_texts(noted, _counted, f"{entries}, words array<binary>")
+    entries = _ENTRIES.format(note=noted.schema["note"].dataType.simpleString())
+    shards = map_texts(noted, _counted, f"{entries}, width long, words array<binary>")
     shards = area.write(shards.withColumn("shard", F.monotonically_increasing_id()), "shards")
 
-    dictionary = shards.select(F.explode("words").alias("word")).distinct()
-    dictionary = area.write(dictionary.withColumn("word_id", F.monotonically_increasing_id()), "dictionary")
-    named = shards.select("shard", F.posexplode("words").alias("place", "word")).join(dictionary, "word")
-    in_order = F.array_sort(F.collect_list(F.struct("place", "word_id")))["word_id"]
-    ids = named.groupBy("shard").agg(in_order.alias("word_ids"))
-    # A shard of empty documents has no words, hence the outer join.
-    matrix = shards.drop("words").join(ids, "shard", "left").withColumn("word_ids", F.coalesce("word_ids", F.array().cast("array<bigint>")))
-    return matrix.drop("shard").mapInArrow(_renumbered, entries), dictionary
+    groups = hash_buckets(shards.agg(F.sum("width")).first()[0] or 0, NUMBERED_WORDS)
+    words = shards.select("shard", F.posexplode("words").alias("place", "word"))
+    words = words.withColumn("bucket", F.pmod(F.xxhash64("word"), F.lit(groups)))
+    number = F.dense_rank().over(Window.partitionBy("bucket").orderBy("word")).cast("long")
+    words = words.select("shard", "place", "word", (number * groups + F.col("bucket")).alias("word_id"))
+    placed = words.select("shard", "place", "word_id").groupBy("shard")
+    matrix = shards.drop("width", "words").groupBy("shard").cogroup(placed).applyInArrow(_renumbered, entries)
+    return matrix, words.select("word", "word_id").distinct()
 
 
 def _totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for i in range(batch.num_rows):
-            starts = np.frombuffer(batch["starts"][i].as_py(), "<i8")
-            sums = np.concatenate([[0], np.cumsum(np.frombuffer(batch["counts"][i].as_py(), "<i4"), dtype=np.int64)])
-            totals = {"n_words": np.diff(sums[starts]), "n_distinct": np.diff(starts)}
-            yield pa.record_batch({"note": batch["notes"].slice(i, 1).flatten(), **{name: pa.array(n, pa.int64()) for name, n in totals.items()}})
+            shard = batch.slice(i, 1)
+            starts = _numbers(shard["starts"], "<i8")
+            sums = np.concatenate([[0], np.cumsum(_numbers(shard["counts"], "<i4"), dtype=np.int64)])
+            yield pa.record_batch({"of": shard["notes"].flatten(), "n_words": pa.array(np.diff(sums[starts])), "n_distinct": pa.array(np.diff(starts))})
 
 
 def row_totals(matrix: DataFrame) -> DataFrame:
-    """Row sum (n_words) and number of entries (n_distinct) of each document of a matrix, with its note."""
+    """Row sum (n_words) and number of entries (n_distinct) of each document of a matrix, with what its notes hold."""
     kind = matrix.schema["notes"].dataType.elementType.simpleString()
-    return matrix.select("notes", "starts", "counts").mapInArrow(_totals, f"note {kind}, n_words long, n_distinct long")
+    return matrix.select("notes", "starts", "counts").mapInArrow(_totals, f"of {kind}, n_words long, n_distinct long").select("of.*", "n_words", "n_distinct")
 
 
 def failed_filters(docs: DataFrame) -> DataFrame:
@@ -121,22 +145,18 @@ def failed_filters(docs: DataFrame) -> DataFrame:
     null source as the part ''. Repeated rows are judged one by one and are no copies of each
     other; a null doc_id is smaller than none and greater than none.
     """
-    text = F.coalesce("text", F.lit(""))
-    capitals = F.length(text) - F.length(F.translate(text, _CAPITALS, ""))
     note = F.struct(
         F.col("doc_id").cast("long").alias("doc_id"),
         F.coalesce("source", F.lit("")).alias("part"),
-        (100 * capitals > 2 * F.length(text)).alias("c"),
-        text.rlike(r"[#$%&*|]").alias("d"),
-        F.unhex(F.sha2(text, 256)).alias("digest"),
+        F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256)).alias("digest"),
     )
-    area = run_area(docs.sparkSession, "filter-audit")
-    rows = area.write(row_totals(document_terms(docs, note)[0]).select("note.*", "n_words", "n_distinct"), "totals")
+    totals = row_totals(document_terms(docs, note)[0])
+    rows = run_area(docs.sparkSession, "filter-audit").write(totals.select("note.*", *totals.columns[1:]), "totals")
     # The id is part of the join key, so a text with many copies isn't one key.
     first = rows.where("doc_id is not null").groupBy("digest").agg(F.min("doc_id").alias("doc_id"))
     rows = rows.join(first.withColumn("first", F.lit(True)), ["doc_id", "digest"], "left")
     copy = F.col("doc_id").isNotNull() & F.col("first").isNull()
-    fails = [F.col("n_words") < 200, 100 * F.col("n_distinct") < 50 * F.col("n_words"), F.col("c"), F.col("d"), copy]
+    fails = [F.col("n_words") < 200, 100 * F.col("n_distinct") < 50 * F.col("n_words"), 100 * F.col("capitals") > 2 * F.col("characters"), F.col("symbols") > 0, copy]
     return rows.select("doc_id", "part", sum(test.cast("int") * (1 << bit) for bit, test in enumerate(fails)).alias("failed"))
 
 

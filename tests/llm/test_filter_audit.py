@@ -83,6 +83,7 @@ def test_matrix_holds_every_word(spark, monkeypatch):
     """Shards and dictionary give back the word counts of each document."""
     monkeypatch.setattr(filter_audit, "SHARD_ENTRIES", 50)
     rows = made_up_documents()[:40]
+    monkeypatch.setattr(filter_audit, "NUMBERED_WORDS", 20)
     docs = spark.createDataFrame(rows, SCHEMA).repartition(3)
     matrix, dictionary = filter_audit.document_terms(docs, F.col("doc_id"))
     words = {r["word_id"]: bytes(r["word"]).decode() for r in dictionary.collect()}
@@ -90,8 +91,8 @@ def test_matrix_holds_every_word(spark, monkeypatch):
     found = {}
     for shard in matrix.collect():
         starts, columns, counts = np.frombuffer(shard["starts"], "<i8"), np.frombuffer(shard["columns"], "<i8"), np.frombuffer(shard["counts"], "<i4")
-        for doc_id, a, b in zip(shard["notes"], starts, starts[1:]):
-            found[doc_id] = {words[c]: n for c, n in zip(columns[a:b].tolist(), counts[a:b].tolist())}
+        for notes, a, b in zip(shard["notes"], starts, starts[1:]):
+            found[notes["note"]] = {words[c]: n for c, n in zip(columns[a:b].tolist(), counts[a:b].tolist())}
     assert found == {r[0]: dict(Counter(WORD.findall(r[1] or ""))) for r in rows}
 
 
