@@ -14,21 +14,22 @@ from __future__ import annotations
 
 import json
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import permutations
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnlab.llm.common import hash_buckets, map_texts, small_batches
 from churnlab.workarea import run_area
 
 #: Entries (a document's distinct words) after which a shard is closed.
-SHARD_ENTRIES = 1 << 21
+SHARD_ENTRIES = 1 << 19
 #: Words of the shards' lists that are numbered in one group.
-NUMBERED_WORDS = 100_000
+NUMBERED_WORDS = 200_000
 FILTERS = "ABCDE"
 _CAPITALS, _SYMBOLS = b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"#$%&*|"
 _ENTRIES = "notes array<struct<note: {note}, characters: bigint, capitals: bigint, symbols: bigint>>, starts binary, columns binary, counts binary"
@@ -89,9 +90,61 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield shard.closed()
 
 
+def _dealt(groups: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Each shard's word list cut into hash buckets, with the places of the words in the list."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                words = batch["words"].slice(i, 1).flatten()
+                bucket = np.fromiter((crc32(word) % groups for word in words.to_pylist()), np.int64, len(words))
+                places = np.argsort(bucket, kind="stable")
+                used, starts = np.unique(bucket[places], return_index=True)
+                ends = [*starts[1:], len(places)]
+                yield pa.record_batch(
+                    {
+                        "bucket": pa.array(used),
+                        "shard": pa.array([batch["shard"][i].as_py()] * len(used), pa.int64()),
+                        "places": pa.array([places[a:b].astype("<i4").tobytes() for a, b in zip(starts, ends)], pa.binary()),
+                        "words": pa.ListArray.from_arrays(pa.array([*starts, len(places)], pa.int32()), words.take(pa.array(places))),
+                    }
+                )
+
+    return run
+
+
+def _ranked(bucket: pa.Table) -> tuple[np.ndarray, pa.Array]:
+    """For each word of a bucket its rank among the distinct ones, and these in order. Ranks
+    don't depend on the order of the rows, so a repeated task gives the same ones."""
+    coded = bucket["words"].combine_chunks().flatten().dictionary_encode()
+    order = pa.compute.sort_indices(coded.dictionary)
+    rank = np.empty(len(order), np.int64)
+    rank[order.to_numpy()] = np.arange(len(order))
+    return rank[coded.indices.to_numpy()], coded.dictionary.take(order)
+
+
+def _numbered(groups: int) -> Callable[[pa.Table], pa.Table]:
+    def run(bucket: pa.Table) -> pa.Table:
+        ids = _ranked(bucket)[0] * groups + bucket["bucket"][0].as_py()
+        ends = np.cumsum(pa.compute.list_value_length(bucket["words"]).to_numpy())
+        return pa.table({"shard": bucket["shard"], "places": bucket["places"], "word_ids": pa.array([own.tobytes() for own in np.split(ids, ends[:-1])], pa.binary())})
+
+    return run
+
+
+def _listed(groups: int) -> Callable[[pa.Table], pa.Table]:
+    def run(bucket: pa.Table) -> pa.Table:
+        words = _ranked(bucket)[1]
+        return pa.table({"word": words, "word_id": pa.array(np.arange(len(words)) * groups + bucket["bucket"][0].as_py())})
+
+    return run
+
+
 def _renumbered(shard: pa.Table, words: pa.Table) -> pa.Table:
-    ids = np.zeros(words.num_rows, np.int64)
-    ids[words["place"].to_numpy()] = words["word_id"].to_numpy()
+    joined = lambda column, kind: np.frombuffer(b"".join(words[column].to_pylist()), kind)
+    places = joined("places", "<i4")
+    ids = np.empty(len(places), np.int64)
+    ids[places] = joined("word_ids", "<i8")
     columns = ids[_numbers(shard["columns"], "<i4")]
     return shard.select(["notes", "starts", "columns", "counts"]).set_column(2, "columns", _binary(columns, "<i8"))
 
@@ -112,13 +165,10 @@ def document_terms(docs: DataFrame, note: Column) -> tuple[DataFrame, DataFrame]
     shards = area.write(shards.withColumn("shard", F.monotonically_increasing_id()), "shards")
 
     groups = hash_buckets(shards.agg(F.sum("width")).first()[0] or 0, NUMBERED_WORDS)
-    words = shards.select("shard", F.posexplode("words").alias("place", "word"))
-    words = words.withColumn("bucket", F.pmod(F.xxhash64("word"), F.lit(groups)))
-    number = F.dense_rank().over(Window.partitionBy("bucket").orderBy("word")).cast("long")
-    words = words.select("shard", "place", "word", (number * groups + F.col("bucket")).alias("word_id"))
-    placed = words.select("shard", "place", "word_id").groupBy("shard")
-    matrix = shards.drop("width", "words").groupBy("shard").cogroup(placed).applyInArrow(_renumbered, entries)
-    return matrix, words.select("word", "word_id").distinct()
+    dealt = shards.select("shard", "words").mapInArrow(_dealt(groups), "bucket long, shard long, places binary, words array<binary>").groupBy("bucket")
+    numbered = dealt.applyInArrow(_numbered(groups), "shard long, places binary, word_ids binary").groupBy("shard")
+    matrix = shards.drop("width", "words").groupBy("shard").cogroup(numbered).applyInArrow(_renumbered, entries)
+    return matrix, dealt.applyInArrow(_listed(groups), "word binary, word_id long")
 
 
 def _totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
