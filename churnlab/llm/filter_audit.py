@@ -74,7 +74,7 @@ class _Shard:
                 "columns": _binary(self.columns, "<i4"),
                 "counts": _binary(self.counts, "<i4"),
                 "width": pa.array([len(self.words)], pa.int64()),
-                "words": pa.array([list(self.words)], pa.list_(pa.binary())),
+                "words": pa.array([b" ".join(self.words)], pa.binary()),
             }
         )
 
@@ -95,18 +95,19 @@ def _dealt(groups: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Reco
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for i in range(batch.num_rows):
-                words = batch["words"].slice(i, 1).flatten()
-                bucket = np.fromiter((crc32(word) % groups for word in words.to_pylist()), np.int64, len(words))
+            for shard, words in zip(batch["shard"].to_pylist(), batch["words"].to_pylist()):
+                words = np.array(words.split(), object)
+                bucket = np.fromiter((crc32(word) % groups for word in words), np.int64, len(words))
                 places = np.argsort(bucket, kind="stable")
                 used, starts = np.unique(bucket[places], return_index=True)
-                ends = [*starts[1:], len(places)]
+                parts = np.split(places, starts[1:]) if len(used) else []
                 yield pa.record_batch(
                     {
                         "bucket": pa.array(used),
-                        "shard": pa.array([batch["shard"][i].as_py()] * len(used), pa.int64()),
-                        "places": pa.array([places[a:b].astype("<i4").tobytes() for a, b in zip(starts, ends)], pa.binary()),
-                        "words": pa.ListArray.from_arrays(pa.array([*starts, len(places)], pa.int32()), words.take(pa.array(places))),
+                        "shard": pa.array([shard] * len(used), pa.int64()),
+                        # Places rise within a bucket; their small steps take less room.
+                        "steps": pa.array([np.diff(part, prepend=0).astype("<i4").tobytes() for part in parts], pa.binary()),
+                        "words": pa.array([b" ".join(words[part]) for part in parts], pa.binary()),
                     }
                 )
 
@@ -116,23 +117,22 @@ def _dealt(groups: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Reco
 def _ranked(bucket: pa.Table) -> tuple[np.ndarray, pa.Array]:
     """For each word of a bucket its rank among the distinct ones, and these in order. Ranks
     don't depend on the order of the rows, so a repeated task gives the same ones."""
-    coded = bucket["words"].combine_chunks().flatten().dictionary_encode()
+    coded = pa.array(b" ".join(bucket["words"].to_pylist()).split(), pa.binary()).dictionary_encode()
     order = pa.compute.sort_indices(coded.dictionary)
-    rank = np.empty(len(order), np.int64)
+    rank = np.empty(len(order), "<i4")
     rank[order.to_numpy()] = np.arange(len(order))
     return rank[coded.indices.to_numpy()], coded.dictionary.take(order)
 
 
-def _numbered(groups: int) -> Callable[[pa.Table], pa.Table]:
-    def run(bucket: pa.Table) -> pa.Table:
-        ids = _ranked(bucket)[0] * groups + bucket["bucket"][0].as_py()
-        ends = np.cumsum(pa.compute.list_value_length(bucket["words"]).to_numpy())
-        return pa.table({"shard": bucket["shard"], "places": bucket["places"], "word_ids": pa.array([own.tobytes() for own in np.split(ids, ends[:-1])], pa.binary())})
-
-    return run
+def _numbered(bucket: pa.Table) -> pa.Table:
+    ends = np.cumsum([len(steps) // 4 for steps in bucket["steps"].to_pylist()])
+    ranks = [own.tobytes() for own in np.split(_ranked(bucket)[0], ends[:-1])]
+    return bucket.drop_columns("words").append_column("ranks", pa.array(ranks, pa.binary()))
 
 
 def _listed(groups: int) -> Callable[[pa.Table], pa.Table]:
+    """The distinct words of a bucket and their numbers in the whole dictionary."""
+
     def run(bucket: pa.Table) -> pa.Table:
         words = _ranked(bucket)[1]
         return pa.table({"word": words, "word_id": pa.array(np.arange(len(words)) * groups + bucket["bucket"][0].as_py())})
@@ -140,13 +140,15 @@ def _listed(groups: int) -> Callable[[pa.Table], pa.Table]:
     return run
 
 
-def _renumbered(shard: pa.Table, words: pa.Table) -> pa.Table:
-    joined = lambda column, kind: np.frombuffer(b"".join(words[column].to_pylist()), kind)
-    places = joined("places", "<i4")
-    ids = np.empty(len(places), np.int64)
-    ids[places] = joined("word_ids", "<i8")
-    columns = ids[_numbers(shard["columns"], "<i4")]
-    return shard.select(["notes", "starts", "columns", "counts"]).set_column(2, "columns", _binary(columns, "<i8"))
+def _renumbered(groups: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    def run(shard: pa.Table, words: pa.Table) -> pa.Table:
+        ids = np.empty(shard["width"][0].as_py(), np.int64)
+        for bucket, steps, ranks in zip(*(words[name].to_pylist() for name in ("bucket", "steps", "ranks"))):
+            ids[np.cumsum(np.frombuffer(steps, "<i4"))] = np.frombuffer(ranks, "<i4").astype(np.int64) * groups + bucket
+        columns = _binary(ids[_numbers(shard["columns"], "<i4")], "<i8")
+        return shard.select(["notes", "starts", "columns", "counts"]).set_column(2, "columns", columns)
+
+    return run
 
 
 def document_terms(docs: DataFrame, note: Column) -> tuple[DataFrame, DataFrame]:
@@ -161,13 +163,13 @@ def document_terms(docs: DataFrame, note: Column) -> tuple[DataFrame, DataFrame]
     area = run_area(docs.sparkSession, "document-terms")
     noted = docs.select(note.alias("note"), "text")
     entries = _ENTRIES.format(note=noted.schema["note"].dataType.simpleString())
-    shards = map_texts(noted, _counted, f"{entries}, width long, words array<binary>")
+    shards = map_texts(noted, _counted, f"{entries}, width long, words binary")
     shards = area.write(shards.withColumn("shard", F.monotonically_increasing_id()), "shards")
 
     groups = hash_buckets(shards.agg(F.sum("width")).first()[0] or 0, NUMBERED_WORDS)
-    dealt = shards.select("shard", "words").mapInArrow(_dealt(groups), "bucket long, shard long, places binary, words array<binary>").groupBy("bucket")
-    numbered = dealt.applyInArrow(_numbered(groups), "shard long, places binary, word_ids binary").groupBy("shard")
-    matrix = shards.drop("width", "words").groupBy("shard").cogroup(numbered).applyInArrow(_renumbered, entries)
+    dealt = shards.select("shard", "words").mapInArrow(_dealt(groups), "bucket long, shard long, steps binary, words binary").groupBy("bucket")
+    numbered = dealt.applyInArrow(_numbered, "bucket long, shard long, steps binary, ranks binary").groupBy("shard")
+    matrix = shards.drop("words").groupBy("shard").cogroup(numbered).applyInArrow(_renumbered(groups), entries)
     return matrix, dealt.applyInArrow(_listed(groups), "word binary, word_id long")
 
 
