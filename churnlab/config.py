@@ -73,12 +73,13 @@ class ModelSettings:
 class Source:
     """Where a labelled table lies, in any format Spark reads.
 
-    By default a CSV file or folder with a header, its types inferred.
+    By default a CSV file or folder with a header, its types inferred. ``options`` are
+    those of Spark's reader; for CSV they replace the library's own.
     """
 
     path: str
     format: str = "csv"
-    options: tuple[tuple[str, str], ...] = (("header", "true"), ("inferSchema", "true"))
+    options: tuple[tuple[str, str], ...] = ()
 
 
 @dataclass(frozen=True)

@@ -21,6 +21,7 @@ from churnlab.operators import cleaning, features, profiling, sampling
 from churnlab.operators import models as ml
 from churnlab.operators.quantiles import PERCENTILE_COLUMNS
 from churnlab.operators.schema import Roles, assign_roles, schema_report
+from churnlab.sources.csv_files import import_csv
 from churnlab.sources.tables import load_table, read_named, table_path
 from churnlab.workarea import RunArea, path_exists, run_area
 
@@ -85,15 +86,23 @@ def config_for_table(spark: SparkSession, tables_dir: str, table: str) -> Workfl
     return WorkflowConfig(config_name=f"{table}_default", table=TABLE_SPECS[table])
 
 
-def source_rows(spark: SparkSession, tables_dir: str | None, config: WorkflowConfig) -> DataFrame:
-    """The rows of the config's source, or of its table in ``tables_dir``."""
-    if config.source is not None:
-        return load_table(spark, config.source.path, config.source.format, **dict(config.source.options))
-    return read_named(spark, tables_dir, config.table.table_name)
+def source_rows(spark: SparkSession, tables_dir: str | None, config: WorkflowConfig, area: RunArea) -> DataFrame:
+    """The rows of the config's source, or of its table in ``tables_dir``.
+
+    CSV records that don't fit the header are written to ``malformed_records``.
+    """
+    source = config.source
+    if source is None:
+        return read_named(spark, tables_dir, config.table.table_name)
+    if source.format != "csv":
+        return load_table(spark, source.path, source.format, **dict(source.options))
+    imported = import_csv(spark, source.path, area, **dict(source.options))
+    area.write(imported.malformed, "malformed_records")
+    return imported.rows
 
 
 def clean_stage(spark: SparkSession, tables_dir: str | None, config: WorkflowConfig, area: RunArea) -> DataFrame:
-    return area.write(cleaning.clean(source_rows(spark, tables_dir, config)), "clean")
+    return area.write(cleaning.clean(source_rows(spark, tables_dir, config, area)), "clean")
 
 
 def encode(
@@ -247,7 +256,7 @@ def explore(
     """
     area = area or run_area(spark, f"explore-{config.table.table_name}")
     spec = config.table
-    raw = source_rows(spark, tables_dir, config) if rows is None else rows
+    raw = source_rows(spark, tables_dir, config, area) if rows is None else rows
     schema = area.write(schema_report(raw), "schema_report")
     groups = area.write(cleaning.row_groups(raw), "distinct_rows")
     clean = cleaning.clean_groups(groups)

@@ -1,9 +1,8 @@
 """Readers for whole tables.
 
-``load_table`` reads any format Spark knows; ``load_csv_inferred`` is the
-header-and-inference CSV read that the workflow takes by default; and
-``load_declared`` reads a table only after checking its stored schema against
-the declared one, so that a changed export fails before any row is read.
+``load_table`` reads any format Spark knows. ``load_declared`` reads a table only
+after checking its stored schema against the declared one, so that a changed
+export fails before any row is read. CSV files have a module of their own.
 """
 
 from __future__ import annotations
@@ -103,15 +102,6 @@ def load_table(spark: SparkSession, path: str, fmt: str = "parquet", **options)
     return spark.read.format(fmt).options(**options).load(path)
 
 
-def load_csv_inferred(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """CSV with a header row. Types are inferred unless an explicit schema is given,
-    which skips the extra inference pass over the data."""
-    reader = spark.read.option("header", "true")
-    if schema is not None:
-        return reader.schema(schema).csv(path)
-    return reader.option("inferSchema", "true").csv(path)
-
-
 def check_schema(actual: T.StructType, declared: T.StructType) -> None:
     """Raise ``SchemaMismatch`` unless names, order and types agree."""
     got = [(f.name, f.dataType) for f in actual.fields]

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from churnlab.operators import cleaning, profiling
 from churnlab.operators.schema import assign_roles, column_roles
 from churnlab.plans import profiles
-from churnlab.sources.tables import load_csv_inferred
+from churnlab.sources.csv_files import load_csv_inferred
 
 # made-up subscribers for the test: a repeated row, NULLs, and a wholly empty row
 TINY = [
