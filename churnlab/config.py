@@ -2,9 +2,9 @@
 
 A ``WorkflowConfig`` names the table, its id and target, the split and the
 settings of the four models; its defaults are the workflow's defaults. A
-``TableSpec`` also lists feature columns to leave out of the model: free text
-and line identifiers are categorical by type, but one-hot encoding them would
-give one slot per row.
+``TableSpec`` also says which feature columns to leave out of the model: free
+text and line identifiers are categorical by type, but one-hot encoding them
+would give one slot per row. Unless it lists them, they are found from their values.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ class TableSpec:
     table_name: str
     id_column: str
     target_column: str
-    exclude_features: tuple[str, ...] = ()
+    exclude_features: tuple[str, ...] | None = None
 
 
 # Known tables: the subscriber snapshots keep their free-text agent note out of
@@ -30,7 +30,7 @@ TABLE_SPECS = {
 
 def table_spec(table_name: str, id_column: str | None = None, target_column: str | None = None) -> TableSpec:
     """The spec of a known table, with id and target overridable; unknown tables
-    get a spec that leaves no feature out."""
+    get a spec that leaves out what looks like free text."""
     known = TABLE_SPECS.get(table_name)
     if known is None:
         if id_column is None or target_column is None:

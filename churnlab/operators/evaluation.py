@@ -118,6 +118,35 @@ def ranking_auc(
     return _share_of_pairs_won(running_totals(counts, group_cols, score, ["neg"]), group_cols)
 
 
+def ranking_auc_interval(
+    df: DataFrame, group_cols: list[str], label: str = "label", score: str = "probability"
+) -> DataFrame:
+    """``(group..., n1, n0, score_auc, standard_error, auc_low, auc_high)``: the ranking area and its 95% interval.
+
+    Every positive row wins against a share of the negative rows, and every negative row
+    loses to a share of the positive ones. The spread of these two shares gives the standard
+    error. Rows of equal score share theirs, so one row per distinct score is enough.
+    """
+    counts = _ranked_rows(df, label, score).groupBy(*group_cols, score).agg(*_class_counts(label))
+    ranked = running_totals(counts, group_cols, score, ["pos", "neg"])
+    totals = ranked.groupBy(*group_cols).agg(F.sum("pos").alias("n1"), F.sum("neg").alias("n0"))
+    totals = totals.join(_share_of_pairs_won(ranked, group_cols), group_cols)
+    half = F.lit(0.5)
+    won = F.try_divide(F.col("neg_before") + half * F.col("neg"), F.col("n0"))
+    lost = F.try_divide(F.col("n1") - F.col("pos_before") - half * F.col("pos"), F.col("n1"))
+    squares = lambda n, share: F.sum(F.col(n) * F.pow(share - F.col("score_auc"), 2))
+    # Both shares have the area as their mean.
+    spread = ranked.join(F.broadcast(totals), group_cols).groupBy(*group_cols, "n1", "n0", "score_auc").agg(squares("pos", won).alias("s1"), squares("neg", lost).alias("s0"))
+    variance = F.col("s1") / ((F.col("n1") - 1) * F.col("n1")) + F.col("s0") / ((F.col("n0") - 1) * F.col("n0"))
+    error = F.when((F.col("n1") > 1) & (F.col("n0") > 1), F.sqrt(variance))
+    spread = spread.withColumn("standard_error", error)
+    reach = 1.96 * F.col("standard_error")
+    bounded = lambda x: F.when(x.isNotNull(), F.least(F.lit(1.0), F.greatest(F.lit(0.0), x)))
+    return spread.select(
+        *group_cols, "n1", "n0", "score_auc", "standard_error", bounded(F.col("score_auc") - reach).alias("auc_low"), bounded(F.col("score_auc") + reach).alias("auc_high")
+    )
+
+
 # 12 * 12 edges put at most 1/144 of a group's negatives, plus the error of the
 # percentiles, between two edges.
 EDGE_BLOCK = 12

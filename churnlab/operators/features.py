@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from churnlab.functions import as_double, category_text, column_types, is_missing, qcol
+from churnlab.operators.running import running_totals
 from churnlab.operators.schema import Roles
 
 
@@ -60,8 +61,8 @@ def frequency_index(df: DataFrame, columns: list[str]) -> DataFrame:
     """``(column_name, value, n, category_index, slot)`` for every value present.
 
     ``category_index`` is 0, 1, .. by count descending, ties by text; ``slot``
-    is the index when below k - 1 for a column of k values, else NULL. The
-    window holds one column's distinct values, bounded by its cardinality.
+    is the index when below k - 1 for a column of k values, else NULL. Running
+    totals number the values, so no task holds all values of a column.
     """
     types = column_types(df)
     structs = [F.struct(F.lit(c).alias("column_name"), category_text(c, types[c]).alias("value")) for c in columns]
@@ -69,13 +70,11 @@ def frequency_index(df: DataFrame, columns: list[str]) -> DataFrame:
         df.select(F.inline(F.array(*structs)))
         .groupBy("column_name", "value")
         .agg(F.count(F.lit(1)).cast("bigint").alias("n"))
+        .select("*", F.struct(-F.col("n"), "value").alias("__order"), F.lit(1).alias("__one"))
     )
-    order = Window.partitionBy("column_name").orderBy(F.desc("n"), F.asc("value"))
-    size = Window.partitionBy("column_name")
-    indexed = counts.withColumn("category_index", (F.row_number().over(order) - 1).cast("int")).withColumn(
-        "__k", F.count(F.lit(1)).over(size)
-    )
-    return indexed.select(
+    indexed = running_totals(counts, ["column_name"], "__order", ["__one"]).withColumn("category_index", F.col("__one_before").cast("int"))
+    sizes = indexed.groupBy("column_name").agg(F.count(F.lit(1)).alias("__k"))
+    return indexed.join(F.broadcast(sizes), "column_name").select(
         "column_name",
         "value",
         "n",

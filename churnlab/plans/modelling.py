@@ -8,6 +8,7 @@ from churnlab.config import DEFAULT_CONFIG, TABLE_SPECS, WorkflowConfig
 from churnlab.operators import features, sampling
 from churnlab.operators import models as ml
 from churnlab.operators.schema import Roles, encoded_schema
+from churnlab.operators.sparse_features import encode_sparse
 from churnlab.plans import workflow
 from churnlab.plans.common import clean_rows, spec_and_roles
 from churnlab.workarea import run_area
@@ -49,9 +50,18 @@ def offer_feature_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return features.as_arrays(_encoded(spark, tables_dir, OFFERS).modelling)
 
 
+def offer_all_string_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The offer modelling table with every text column as a feature, as sparse vectors."""
+    spec = TABLE_SPECS[OFFERS]
+    clean = clean_rows(spark, tables_dir, OFFERS)
+    roles = spec_and_roles(clean, spec)
+    return encode_sparse(features.modelling_rows(clean, roles), roles)
+
+
 def invalid_modelling_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Cleaned subscriber rows the encoder cannot take, with the first offending column."""
-    return features.invalid_rows(*_clean_subscribers(spark, tables_dir))
+    """Write the cleaned subscriber rows that the encoder cannot take to a quarantine table,
+    with the first offending column."""
+    return run_area(spark, "invalid-rows").write(features.invalid_rows(*_clean_subscribers(spark, tables_dir)), "quarantine")
 
 
 def category_index(spark: SparkSession, tables_dir: str) -> DataFrame:

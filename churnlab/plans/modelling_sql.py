@@ -175,3 +175,27 @@ flags as (
 )
 select * from flags where n_invalid > 0
 """
+
+
+def _sparse_features(cats, conts) -> str:
+    """Size of the vector, and the positions and values of its entries other than 0."""
+    starts = ["0"]
+    for name, _ in cats:
+        starts.append(f"{starts[-1]} + ix_{name}.k - 1")
+    ones = ", ".join(f"case when ix_{name}.i < ix_{name}.k - 1 then {start} + ix_{name}.i end" for start, (name, _) in zip(starts, cats))
+    places = ", ".join(f"case when rows.{c} <> 0 then {starts[-1]} + {i} end" for i, c in enumerate(conts))
+    numbers = ", ".join(f"case when rows.{c} <> 0 then cast(rows.{c} as double) end" for c in conts)
+    present = lambda items: f"list_filter([{items}], lambda x: x is not null)"
+    return (
+        f"{starts[-1]} + {len(conts)} as size, list_concat({present(ones)}, {present(places)}) as positions,"
+        f" list_concat(list_transform({present(ones)}, lambda x: 1.0::double), {present(numbers)}) as entries"
+    )
+
+
+_OFFER_TEXTS = [("phone_number", "{t}phone_number"), *OFFER_FEATURES]
+OFFER_ALL_STRING_FEATURES = f"""
+{_modelling(CLEAN_OFFERS, "responded", "cast({t}responded as varchar)", _OFFER_TEXTS, OFFER_CONTINUOUS, OFFER_FLOATS)}
+select rows.account_id, ix_label.i::double as label, {_sparse_features(_OFFER_TEXTS, OFFER_CONTINUOUS)}
+from rows
+{_joins("cast({t}responded as varchar)", _OFFER_TEXTS)}
+"""

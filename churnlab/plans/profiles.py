@@ -10,9 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from churnlab.config import table_spec
-from churnlab.operators import cleaning, profiling, schema
+from churnlab.operators import cleaning, profiling, schema, value_sketches
 from churnlab.operators.quantiles import exact_percentiles
 from churnlab.plans.common import clean_rows, cleaned_table, spec_and_roles
 from churnlab.sources.tables import read_named
@@ -77,6 +78,24 @@ def offer_column_roles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return schema.column_roles(read_named(spark, tables_dir, OFFERS), spec.id_column, spec.target_column)
 
 
+def detected_column_roles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Roles of the columns of both labelled tables, with constants and free text found from the values."""
+
+    def roles(table: str) -> DataFrame:
+        spec = table_spec(table)
+        found = value_sketches.detected_roles(clean_rows(spark, tables_dir, table), spec.id_column, spec.target_column)
+        return found.select(F.lit(table).alias("table_name"), "*")
+
+    return roles(SUBSCRIBERS).unionByName(roles(OFFERS))
+
+
+def frequent_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Values that hold at least one in a hundred values of a text column."""
+    df, target = cleaned_table(spark, tables_dir, SUBSCRIBERS), table_spec(SUBSCRIBERS).target_column
+    texts = [f.name for f in df.schema.fields if isinstance(f.dataType, StringType) and f.name != target]
+    return value_sketches.frequent_values(df, texts)
+
+
 # --- report 1 and its parts ------------------------------------------------
 
 

@@ -250,3 +250,25 @@ OFFER_CLASS_MEANS = f"""
 with {CLEAN_OFFERS}, {_long_cte(OFFER_CONTINUOUS).replace("from clean", ", responded from clean")}
 select column_name, responded, avg(v) as average from long group by column_name, responded
 """
+
+_TEXTS = ("phone_number", "state", "intl_plan", "vmail_plan", "notes")
+FREQUENT_VALUES = f"""
+with {CLEAN_SUBSCRIBERS},
+texts as ({" union all ".join(f"select '{c}' as column_name, {c} as value from clean where {c} is not null" for c in _TEXTS)}),
+counts as (select column_name, value, count(*) as n from texts group by column_name, value),
+totals as (select column_name, count(*) as total from texts group by column_name)
+select column_name, value, total, n from counts join totals using (column_name) where 100 * n >= total
+"""
+
+
+def _distinct_shares(table: str, clean: str, columns: list[str]) -> str:
+    share = lambda c: f"select '{table}' as table_name, '{c}' as column_name, count(distinct {c}) as k, count(distinct {c}) / nullif(count({c}), 0) as share from clean"
+    return f"with {clean} " + " union all ".join(map(share, columns))
+
+
+#: Distinct values of each categorical column, and their exact share of its values.
+DISTINCT_SHARES = f"""
+select * from ({_distinct_shares("subscriber_churn", CLEAN_SUBSCRIBERS, ["state", "intl_plan", "vmail_plan", "is_prepaid", "notes"])})
+union all
+select * from ({_distinct_shares("offer_responses", CLEAN_OFFERS, ["phone_number", *OFFER_CATEGORICAL])})
+"""

@@ -91,6 +91,12 @@ def probability_auc(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _probability_auc(spark, tables_dir, ev.ranking_auc)
 
 
+def probability_auc_interval(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ranking ROC area per model with its 95% interval, to tell differences from chance."""
+    found = _probability_auc(spark, tables_dir, ev.ranking_auc_interval)
+    return found.fillna(0, ["n1", "n0"])
+
+
 def approx_probability_auc(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ranking ROC area from probability buckets, for very many scored rows."""
     return _probability_auc(spark, tables_dir, ev.approx_ranking_auc)

@@ -164,3 +164,34 @@ select case prediction when 1.0 then 'churn' when 0.0 then 'stay' else 'unknown'
 from o left join latest using (account_id)
 group by all
 """
+
+PROBABILITY_AUC_INTERVAL = """
+with d as (select distinct on (score_id) * from model_scores),
+v as (select * from d where label in (0.0, 1.0) and prediction in (0.0, 1.0)),
+models as (select distinct config_id, model_name from v),
+r as (select config_id, model_name, label, probability from v where probability is not null and not isnan(probability)),
+n as (select config_id, model_name, count(*) filter (where label = 1) as n1, count(*) filter (where label = 0) as n0 from r group by all),
+g as (
+    select config_id, model_name, probability, count(*) filter (where label = 1) as pos, count(*) filter (where label = 0) as neg
+    from r group by all
+),
+c as (
+    select *, sum(neg) over w - neg as neg_below, sum(pos) over w as pos_up_to
+    from g window w as (partition by config_id, model_name order by probability)
+),
+f as (
+    select r.config_id, r.model_name, r.label,
+           case when r.label = 1 then (neg_below + 0.5 * neg) / nullif(n0, 0) else (n1 - pos_up_to + 0.5 * pos) / nullif(n1, 0) end as share
+    from r join c using (config_id, model_name, probability) join n using (config_id, model_name)
+),
+s as (
+    select config_id, model_name, avg(share) filter (where label = 1) as score_auc,
+           var_samp(share) filter (where label = 1) as v1, var_samp(share) filter (where label = 0) as v0
+    from f group by all
+),
+e as (select *, case when n1 > 1 and n0 > 1 then sqrt(v1 / n1 + v0 / n0) end as standard_error from s join n using (config_id, model_name))
+select config_id, model_name, coalesce(n1, 0) as n1, coalesce(n0, 0) as n0, score_auc, standard_error,
+       case when standard_error is not null then greatest(0, score_auc - 1.96 * standard_error) end as auc_low,
+       case when standard_error is not null then least(1, score_auc + 1.96 * standard_error) end as auc_high
+from models left join e using (config_id, model_name)
+"""

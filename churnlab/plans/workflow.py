@@ -21,6 +21,7 @@ from churnlab.operators import cleaning, features, profiling, sampling
 from churnlab.operators import models as ml
 from churnlab.operators.quantiles import PERCENTILE_COLUMNS
 from churnlab.operators.schema import Roles, assign_roles, schema_report
+from churnlab.operators.value_sketches import text_columns
 from churnlab.sources.csv_files import import_csv
 from churnlab.sources.tables import load_table, read_named, table_path
 from churnlab.workarea import RunArea, path_exists, run_area
@@ -125,7 +126,7 @@ def encode(
         clean = clean_stage(spark, tables_dir, config, area)
     spec = config.table
     table_roles = assign_roles(clean.schema, spec.id_column, spec.target_column)
-    roles = table_roles.without(spec.exclude_features)
+    roles = table_roles.without(text_columns(clean, table_roles) if spec.exclude_features is None else spec.exclude_features)
     rows = features.modelling_rows(clean, roles)
     encoder = features.fit_encoder(rows, roles)
     encoder.pipeline.write().overwrite().save(area.table_path("encoder"))

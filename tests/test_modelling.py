@@ -7,8 +7,8 @@ import math
 import pytest
 from helpers import assert_same, duck_rows
 
-from churnlab.config import ModelSettings, WorkflowConfig
-from churnlab.operators import features, sampling
+from churnlab.config import ModelSettings, TableSpec, WorkflowConfig
+from churnlab.operators import features, sampling, sparse_features
 from churnlab.operators import models as ml
 from churnlab.operators.schema import assign_roles
 from churnlab.plans import modelling, workflow
@@ -24,6 +24,7 @@ CASES = [
     ("label_index", modelling.label_index, sql.LABEL_INDEX),
     ("feature_slot_names", modelling.feature_slot_names, sql.FEATURE_SLOT_NAMES),
     ("one_hot_blocks", modelling.one_hot_blocks, sql.ONE_HOT_BLOCKS),
+    ("offer_all_string_features", modelling.offer_all_string_features, sql.OFFER_ALL_STRING_FEATURES),
     ("invalid_modelling_rows", modelling.invalid_modelling_rows, sql.INVALID_MODELLING_ROWS),
 ]
 
@@ -221,3 +222,24 @@ def test_saved_encoder_encodes_new_rows_the_same(spark, sf0001):
     first = features.as_arrays(enc.modelling)
     key = ["phone_number", "label", "features"]
     assert sorted(map(tuple, again.select(key).collect()), key=repr) == sorted(map(tuple, first.select(key).collect()), key=repr)
+
+
+def test_rare_values_are_encoded_too(spark, monkeypatch):
+    """Values beyond the frequent ones give the same vectors; made-up rows with ties and zeros."""
+    monkeypatch.setattr(sparse_features, "FREQUENT_VALUES", 2)
+    rows = [(i, f"v{i % 7 * (i % 3)}", "only", i % 4, (0.0, -0.0, 1.5)[i % 3], "yn"[i % 5 == 0]) for i in range(60)]
+    df = spark.createDataFrame(rows, "id long, kind string, same string, calls int, minutes double, churn string").repartition(3)
+    roles = assign_roles(df.schema, "id", "churn")
+    dense = {r.id: (r.label, r.features) for r in features.as_arrays(features.fit_encoder(df, roles).transform(df)).collect()}
+    found = sparse_features.encode_sparse(df, roles).collect()
+    assert len(found) == 60
+    for r in found:
+        vector = [0.0] * r.size
+        for position, entry in zip(r.positions, r.entries, strict=True):
+            vector[position] = entry
+        assert (r.label, vector) == dense[r.id] and r.positions == sorted(r.positions) and 0.0 not in r.entries
+
+
+def test_free_text_is_left_out_unless_listed(spark, sf0001):
+    found = workflow.encode(spark, sf0001, WorkflowConfig(table=TableSpec("subscriber_churn", "phone_number", "churn")))
+    assert found.roles.categorical == ("state", "intl_plan", "vmail_plan", "is_prepaid")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from helpers import assert_same
 
+from churnlab.operators import value_sketches
 from churnlab.plans import profiles
 from churnlab.plans import profiles_sql as sql
 
@@ -26,6 +27,7 @@ CASES = [
     ("target_crosstab", profiles.target_crosstab, sql.TARGET_CROSSTAB),
     ("categorical_profile", profiles.categorical_profile, sql.CATEGORICAL_PROFILE),
     ("class_counts", profiles.class_counts, sql.CLASS_COUNTS),
+    ("frequent_values", profiles.frequent_values, sql.FREQUENT_VALUES),
     ("class_rates", profiles.class_rates, sql.CLASS_RATES),
     ("offer_numeric_profile", profiles.offer_numeric_profile, sql.OFFER_NUMERIC_PROFILE),
     ("offer_categorical_profile", profiles.offer_categorical_profile, sql.OFFER_CATEGORICAL_PROFILE),
@@ -107,3 +109,26 @@ def test_eda_reports_match_reference_sql(spark, request, folder):
 
     tables_dir = request.getfixturevalue(folder)
     assert_same(modelling.churn_eda_reports(spark, tables_dir), tables_dir, sql.CHURN_EDA_REPORTS)
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_detected_roles(spark, request, folder):
+    from helpers import duck_rows
+
+    tables_dir = request.getfixturevalue(folder)
+    exact = {(t, c): (k, share) for t, c, k, share in duck_rows(tables_dir, sql.DISTINCT_SHARES)}
+    found = profiles.detected_column_roles(spark, tables_dir).collect()
+    assert len(found) == 39 and {(r.table_name, r.column_name) for r in found if r.role in ("constant", "text", "categorical")} == exact.keys()
+    for r in found:
+        k, share = exact.get((r.table_name, r.column_name), (None, None))
+        assert r.distinct_share == (share and pytest.approx(share, rel=0.05))
+        if k is not None and not 0.47 < share < 0.53:
+            assert r.role == ("constant" if k <= 1 else "text" if share > 0.5 else "categorical")
+
+
+def test_frequent_values_of_long_and_odd_text(spark):
+    """Made-up texts: long ones that differ at the end, NULL, empty text, and many rare values."""
+    long = "x" * 5000
+    texts = [long + "a"] * 30 + [long + "b"] * 3 + [""] * 40 + [None] * 500 + [f"rare{i}" for i in range(1500)]
+    df = spark.createDataFrame([(t, None) for t in texts], "t string, none string").repartition(4)
+    assert {tuple(r) for r in value_sketches.frequent_values(df, ["t", "none"]).collect()} == {("t", long + "a", 1573, 30), ("t", "", 1573, 40)}

@@ -19,6 +19,7 @@ CASES = [
     ("model_scorecard", scores.model_scorecard, sql.MODEL_SCORECARD),
     ("scored_model_comparison", scores.scored_model_comparison, sql.SCORED_MODEL_COMPARISON),
     ("probability_auc", scores.probability_auc, sql.PROBABILITY_AUC),
+    ("probability_auc_interval", scores.probability_auc_interval, sql.PROBABILITY_AUC_INTERVAL),
     ("model_score_calibration", scores.model_score_calibration, sql.MODEL_SCORE_CALIBRATION),
     ("churner_lift_by_decile", scores.churner_lift_by_decile, sql.CHURNER_LIFT_BY_DECILE),
     ("model_drift_by_month", scores.model_drift_by_month, sql.MODEL_DRIFT_BY_MONTH),
@@ -125,3 +126,20 @@ def test_upsert_job_reruns_into_the_same_table(spark, odd):
     area = run_area(spark, "upsert-rerun-test")
     first = scores.scores_upsert(spark, odd, area).count()
     assert scores.scores_upsert(spark, odd, area).count() == first
+
+
+def test_auc_interval_from_pairs(spark):
+    """Made-up scores with ties, against the shares of every pair of rows."""
+    import statistics
+
+    rows = [(float(i % 3 == 0), (i * 7 % 11) / 10) for i in range(40)]
+    one, zero = [s for label, s in rows if label], [s for label, s in rows if not label]
+    wins = lambda a, b: (a > b) + 0.5 * (a == b)
+    v1 = [sum(wins(a, b) for b in zero) / len(zero) for a in one]
+    v0 = [sum(wins(a, b) for a in one) / len(one) for b in zero]
+    error = (statistics.variance(v1) / len(one) + statistics.variance(v0) / len(zero)) ** 0.5
+    df = spark.createDataFrame([("m", *r) for r in rows] + [("single", 1.0, 0.5), ("single", 0.0, 0.1)], "model string, label double, probability double")
+    found = {r.model: r for r in ev.ranking_auc_interval(df, ["model"]).collect()}
+    assert found["m"].score_auc == pytest.approx(statistics.mean(v1)) and found["m"].standard_error == pytest.approx(error)
+    assert found["m"].auc_high == pytest.approx(min(1, statistics.mean(v1) + 1.96 * error))
+    assert tuple(found["single"])[1:] == (1, 1, 1.0, None, None, None)
