@@ -7,6 +7,8 @@ Ratios are in percent, rounded half up to two decimals; an undefined ratio
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -67,3 +69,21 @@ def scorecard_columns() -> list[Column]:
         class0_precision().alias("precision"),
         class0_recall().alias("recall"),
     ]
+
+
+def sign_test(a: int, b: int) -> float:
+    """Chance of a split of ``a + b`` at least as uneven as this one, if each falls either way alike.
+
+    The terms of the binomial tail are added from the largest down until they no longer
+    count, which takes a number of steps near the square root of ``a + b``.
+    """
+    n, k = a + b, min(a, b)
+    if a == b:
+        return 1.0
+    term = math.exp(math.lgamma(n + 1) - math.lgamma(k + 1) - math.lgamma(n - k + 1) - n * math.log(2))
+    tail = 0.0
+    while k >= 0 and term > tail * 1e-12:
+        tail += term
+        term *= k / (n - k + 1)
+        k -= 1
+    return min(1.0, 2 * tail)

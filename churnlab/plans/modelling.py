@@ -159,6 +159,13 @@ def churn_model_weights(
     return workflow.model_weights(workflow.compare_models(samples))
 
 
+def model_pair_comparison(
+    spark: SparkSession, tables_dir: str, config: WorkflowConfig = DEFAULT_CONFIG
+) -> DataFrame:
+    """Which of the four churn models are really better: each pair on the rows where one is wrong."""
+    return workflow.compare_pairs(workflow.compare_models(workflow.prepare(spark, tables_dir, config)))
+
+
 def churn_cross_validation(
     spark: SparkSession, tables_dir: str, config: WorkflowConfig = DEFAULT_CONFIG
 ) -> DataFrame:

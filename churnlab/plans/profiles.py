@@ -14,9 +14,11 @@ from pyspark.sql.types import StringType
 
 from churnlab.config import table_spec
 from churnlab.operators import cleaning, profiling, schema, value_sketches
+from churnlab.operators.profile_history import ProfileHistory
 from churnlab.operators.quantiles import exact_percentiles
 from churnlab.plans.common import clean_rows, cleaned_table, spec_and_roles
 from churnlab.sources.tables import read_named
+from churnlab.workarea import RunArea, run_area
 
 SUBSCRIBERS = "subscriber_churn"
 OFFERS = "offer_responses"
@@ -153,6 +155,23 @@ def approx_distinct_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profiling.approx_distinct_counts(df)
 
 
+def load_profile_history(spark: SparkSession, tables_dir: str, area: RunArea | None = None) -> DataFrame:
+    """Report 1 after each monthly load. Each load is read alone and merged with what is stored
+    of the earlier ones; a rerun on the same ``area`` reads new loads only."""
+    table = read_named(spark, tables_dir, SUBSCRIBERS)
+    columns = list(spec_and_roles(table, table_spec(SUBSCRIBERS)).continuous)
+    area = area or run_area(spark, "profile-history")
+    history = ProfileHistory(spark, area.table_path("loads"))
+    month = F.trunc("loaded_at", "month")
+    months = [r[0] for r in table.select(month.alias("m")).where("m is not null").distinct().orderBy("m").collect()]
+    for i, start in enumerate(months):
+        in_month = (F.col("loaded_at") >= F.lit(start)) & (F.col("loaded_at") < F.add_months(F.lit(start), 1))
+        # Rows without a time belong to the first load.
+        load = table.where(in_month | F.col("loaded_at").isNull() if i == 0 else in_month)
+        history.add(start.isoformat(), cleaning.clean(load), columns)
+    return history.profiles()
+
+
 # --- reports 2 to 4 -----------------------------------------------------------
 
 

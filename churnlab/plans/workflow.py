@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, replace
 from functools import reduce
+from itertools import combinations
 from multiprocessing.pool import ThreadPool
 
 from pyspark import inheritable_thread_target
@@ -17,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlab.config import DEFAULT_CONFIG, TABLE_SPECS, TableSpec, WorkflowConfig
+from churnlab.functions.metrics import sign_test
 from churnlab.operators import cleaning, features, profiling, sampling
 from churnlab.operators import models as ml
 from churnlab.operators.quantiles import PERCENTILE_COLUMNS
@@ -32,6 +34,8 @@ RUN_CONFIGS = "run_configs"
 # the executors lack memory; pass 1 to run the fits one after another.
 MODEL_PARALLELISM = 4
 CONFIG_PARALLELISM = 2
+# Cross-validation has many fits waiting, so more of them fill the executors.
+FOLD_PARALLELISM = 8
 # Expected cost order of the fits, longest first.
 FIT_ORDER = (ml.GRADIENT_BOOSTING, ml.RANDOM_FOREST, ml.LINEAR_SVM, ml.LOGISTIC_REGRESSION)
 
@@ -454,37 +458,62 @@ def run_all_configs(
 # --- cross-validation and explanation ---------------------------------------------------
 
 
-def cross_validate(encoded: Encoded, folds: int = 5, parallelism: int = MODEL_PARALLELISM) -> DataFrame:
+def cross_validate(encoded: Encoded, folds: int = 5, parallelism: int = FOLD_PARALLELISM) -> DataFrame:
     """Scorecards of the four models on each fold, fitted on the other folds.
 
-    Rows sharing an id share a fold, so no line is both fitted and scored.
-    Returns ``(fold, model_order, model_name, n_train, n_test, accuracy, auc,
-    precision, recall)`` for every fold that has rows.
+    Rows sharing an id share a fold, so no line is both fitted and scored. All fits wait in
+    one queue, longest first, and ``parallelism`` of them run at a time. Returns ``(fold,
+    model_order, model_name, n_train, n_test, accuracy, auc, precision, recall)`` for every
+    fold that has rows.
     """
     cfg, area = encoded.config, encoded.area
     tagged = sampling.hash_folds(encoded.modelling, cfg.table.id_column, folds, cfg.seed)
     rows = area.write(tagged, "folds", partition_by=["fold"])
     sizes = {r["fold"]: r["count"] for r in rows.groupBy("fold").count().collect()}
-    cards = []
-    for fold in sorted(sizes):
+
+    def fit(task: tuple[str, int]) -> DataFrame:
+        name, fold = task
         sub = RunArea(area.spark, "fold", area.table_path(f"fold_{fold}"))
-        held_out = F.when(F.col("fold") == fold, sampling.TEST).otherwise(sampling.TRAIN)
-        samples = Samples(replace(encoded, area=sub), rows.withColumn("split", held_out).drop("fold"))
-        table = compare_models(samples, parallelism=parallelism).table
-        cards.append(
-            table.select(
-                F.lit(fold).alias("fold"),
-                "model_order",
-                "model_name",
-                F.lit(sum(sizes.values()) - sizes[fold]).cast("bigint").alias("n_train"),
-                F.lit(sizes[fold]).cast("bigint").alias("n_test"),
-                "accuracy",
-                "auc",
-                "precision",
-                "recall",
-            )
+        held_out = F.col("fold") == fold
+        fitted = ml.fit_and_score(name, cfg.models, rows.where(~held_out).drop("fold"), rows.where(held_out).drop("fold"), cfg.table.id_column, sub)
+        return fitted.scorecard.select(
+            F.lit(fold).alias("fold"),
+            F.lit(ml.MODEL_NAMES.index(name) + 1).alias("model_order"),
+            "model_name",
+            F.lit(sum(sizes.values()) - sizes[fold]).cast("bigint").alias("n_train"),
+            F.lit(sizes[fold]).cast("bigint").alias("n_test"),
+            "accuracy",
+            "auc",
+            "precision",
+            "recall",
         )
-    return reduce(DataFrame.unionByName, cards)
+
+    tasks = [(name, fold) for name in FIT_ORDER for fold in sorted(sizes)]
+    with ThreadPool(processes=parallelism) as pool:
+        cards = pool.map(inheritable_thread_target(area.spark)(fit), tasks, 1)
+    return area.write(reduce(DataFrame.unionByName, cards), "cross_validation")
+
+
+def compare_pairs(comparison: Comparison) -> DataFrame:
+    """Each pair of models on the test rows where only one of them is right.
+
+    Returns ``(model_a, model_b, n_test, both_right, only_a_right, only_b_right, both_wrong,
+    p_value)``. All models score a row together, so rows that share an id stay apart.
+    """
+    scored, fitted = comparison.samples.test, comparison.fitted
+    for i, one in enumerate(fitted):
+        model = one.model.copy()
+        for column in ("prediction", "rawPrediction", "probability"):
+            if model.hasParam(f"{column}Col"):
+                model.set(model.getParam(f"{column}Col"), f"{column}_{i}")
+        scored = model.transform(scored)
+    right = [F.col(f"prediction_{i}") == F.col("label") for i in range(len(fitted))]
+    pairs = list(combinations(range(len(fitted)), 2))
+    cells = lambda a, b: (right[a] & right[b], right[a] & ~right[b], ~right[a] & right[b], ~right[a] & ~right[b])
+    counts = scored.agg(*[F.struct(*map(F.count_if, cells(a, b))) for a, b in pairs]).first()
+    rows = [(fitted[a].name, fitted[b].name, sum(n), *n, sign_test(n[1], n[2])) for (a, b), n in zip(pairs, counts)]
+    schema = "model_a string, model_b string, n_test long, both_right long, only_a_right long, only_b_right long, both_wrong long, p_value double"
+    return comparison.table.sparkSession.createDataFrame(rows, schema)
 
 
 def model_weights(comparison: Comparison) -> DataFrame:

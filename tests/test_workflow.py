@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import itertools
+import math
+
 import pytest
 
 from churnlab.config import ModelSettings, Source, TableSpec, WorkflowConfig
+from churnlab.functions.metrics import sign_test
 from churnlab.operators import models as ml
 from churnlab.operators import profiling
 from churnlab.plans import extracts, modelling, workflow
@@ -106,3 +110,23 @@ def test_import_rerun_adds_nothing(spark, sf0001):
     area = run_area(spark, "import-rerun")
     first = extracts.extract_csv_import(spark, sf0001, area).count()
     assert extracts.extract_csv_import(spark, sf0001, area).count() == first
+
+
+def test_pairs_of_models(spark, sf0001):
+    comparison = workflow.compare_models(workflow.prepare(spark, sf0001, WorkflowConfig(models=SMALL)))
+    right = {f.name: sum(r.n for r in f.confusion.collect() if r.label == r.prediction) for f in comparison.fitted}
+    rows = workflow.compare_pairs(comparison).collect()
+    assert [(r.model_a, r.model_b) for r in rows] == list(itertools.combinations(ml.MODEL_NAMES, 2))
+    for r in rows:
+        assert r.n_test == comparison.samples.test.count() == r.both_right + r.only_a_right + r.only_b_right + r.both_wrong
+        assert (r.both_right + r.only_a_right, r.both_right + r.only_b_right) == (right[r.model_a], right[r.model_b])
+        assert r.p_value == pytest.approx(sign_test(r.only_a_right, r.only_b_right))
+
+
+def test_sign_test_adds_up_all_splits():
+    for n in range(60):
+        for a in range(n + 1):
+            uneven = [math.comb(n, k) for k in range(n + 1) if abs(n - 2 * k) >= abs(n - 2 * a)]
+            assert sign_test(a, n - a) == pytest.approx(sum(uneven) / 2**n)
+    assert sign_test(500_000_000, 500_100_000) == pytest.approx(0.00157, abs=1e-4)
+    assert sign_test(0, 10**6) == 0.0
