@@ -40,13 +40,15 @@ def observe(lines: list[str]) -> list[tuple[str, int]]:
 
 @dataclass
 class RoleModel:
-    """Log-probabilities of first states, transitions, markers and line shapes."""
+    """Log-probabilities of first states, transitions, markers and line shapes, and the
+    markers that name a speaker: those that mostly open turns, nearly always of one role."""
 
     first: np.ndarray
     step: np.ndarray
     markers: dict[str, np.ndarray]
     other_marker: np.ndarray
     shapes: np.ndarray
+    speakers: frozenset[str]
 
     def decode(self, seen: list[tuple[str, int]]) -> list[int]:
         """The likeliest states of a transcript's lines."""
@@ -117,7 +119,8 @@ def fit(labelled: DataFrame) -> RoleModel:
     other = np.array([0.1 + rest.get(s, 0) for s in range(STATES)])
     totals = other + sum(table.values())
     share = lambda x: np.log(x / x.sum(axis=-1, keepdims=True))
-    return RoleModel(share(first), share(step), {m: np.log(x / totals) for m, x in table.items()}, np.log(other / totals), share(shapes))
+    speakers = frozenset(m for m, x in table.items() if m and x[: len(ROLES)].max() > 0.8 * x.sum())
+    return RoleModel(share(first), share(step), {m: np.log(x / totals) for m, x in table.items()}, np.log(other / totals), share(shapes), speakers)
 
 
 def split_turns(text: str, model: RoleModel) -> list[tuple[str, str]]:
@@ -127,7 +130,7 @@ def split_turns(text: str, model: RoleModel) -> list[tuple[str, str]]:
     turns: list[tuple[str, list[str]]] = []
     for line, (marker, _), state in zip(lines, seen, model.decode(seen)):
         if state < len(ROLES):
-            turns.append((ROLES[state], [MARKER.sub("", line, count=1) if marker in model.markers and marker else line]))
+            turns.append((ROLES[state], [MARKER.sub("", line, count=1) if marker in model.speakers else line]))
         else:
             turns[-1][1].append(line)
     joined = [(role, "\n".join(part).strip("\n")) for role, part in turns]
@@ -135,8 +138,19 @@ def split_turns(text: str, model: RoleModel) -> list[tuple[str, str]]:
 
 
 def render(turns: list[tuple[str, str]]) -> str:
-    """Turns in the canonical layout: ``<|role|>``, the text, ``<|end|>``."""
-    return "".join(f"<|{role}|>\n{text}\n<|end|>\n" for role, text in turns)
+    """Turns in the canonical layout: ``<|role|>``, the text, ``<|end|>``.
+
+    Where a text itself holds ``<|``, a backslash is put between the two characters (and one
+    more where there are some), so that it can't pass for a token of the layout.
+    """
+    escaped = lambda text: re.sub(r"<(\\*)\|", r"<\\\1|", text)
+    return "".join(f"<|{role}|>\n{escaped(text)}\n<|end|>\n" for role, text in turns)
+
+
+def parse_rendered(text: str) -> list[tuple[str, str]]:
+    """The turns of a rendered conversation."""
+    turns = re.findall(r"<\|(\w+)\|>\n(.*?)\n<\|end\|>\n", text, re.S)
+    return [(role, re.sub(r"<\\(\\*)\|", r"<\1|", body)) for role, body in turns]
 
 
 def _parsed(model: RoleModel) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:

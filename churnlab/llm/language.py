@@ -162,11 +162,15 @@ def identify(records: DataFrame, languages: list[str], models: np.ndarray, area:
 
     logs = ["transform(coalesce(prior, wider), x -> ln(x))", "text_score"]
     out = out.withColumn("wider", share)
+    out = out.withColumn("own", F.when(F.col("sure"), _posterior("text_score")))
     for clue in ("declared", "suffix"):
-        # Chance that a page of each language shows this value, one unseen page added.
-        table = _sums(seen.where(F.col(clue).isNotNull()), [clue], n)
-        given = F.array(*(F.log((F.col("n")[i] + 0.5) / F.lit(corpus[i])) for i in range(n)))
-        out = out.join(area.write(table.select(clue, given.alias(f"{clue}_log")), clue), clue, "left")
+        # Chance that a page of each language shows this value, by the other pages that do and
+        # one page of the corpus's mixture. A value on no other page so tells nothing.
+        table = _sums(seen.where(F.col(clue).isNotNull()), [clue], n).withColumnRenamed("n", f"{clue}_pages")
+        out = out.join(area.write(table, clue), clue, "left")
+        others = lambda i: F.greatest(F.lit(0.0), F.col(f"{clue}_pages")[i] - F.coalesce(F.col("own")[i], F.lit(0.0)))
+        given = F.array(*(F.log((others(i) + x / sum(corpus)) / F.lit(x)) for i, x in enumerate(corpus)))
+        out = out.withColumn(f"{clue}_log", F.when(F.col(f"{clue}_pages").isNotNull(), given))
         logs.append(f"coalesce({clue}_log, array_repeat(0D, {n}))")
     score = logs[0]
     for more in logs[1:]:
@@ -191,7 +195,7 @@ def of_pages(pages: DataFrame) -> DataFrame:
     return pages.select(
         F.col("page_id").alias("record_id"),
         visible.alias("text"),
-        filled(F.lower(F.regexp_extract("html", r"(?i)<html\b[^>]{0,500}?\blang\s*=\s*[\"']?([A-Za-z]{2,3})\b", 1))).alias("declared"),
+        filled(F.lower(F.regexp_extract("html", r"(?i)<html\b[^>]*?\blang\s*=\s*[\"']?([A-Za-z]{2,3})\b", 1))).alias("declared"),
         filled(F.regexp_extract(host, r"\.([^.]+)$", 1)).alias("suffix"),
         filled(F.regexp_extract(host, r"([^.]+\.[^.]+)$", 1)).alias("domain"),
         filled(host).alias("host"),

@@ -29,6 +29,10 @@ from churnlab.workarea import run_area
 
 #: Documents of a source in one ordered run of its stream.
 DOCS_PER_RUN = 2000
+#: Blocks of a mixture at most; longer ones take longer blocks, as the sampler counts up to 10^9.
+MOST_BLOCKS = 500_000_000
+#: Nodes of the splitting tree that a task remembers.
+KNOWN_NODES = 200_000
 
 
 def capped_targets(sizes: Sequence[int], weights: Sequence[float], most_copies: float) -> list[float]:
@@ -45,59 +49,70 @@ def capped_targets(sizes: Sequence[int], weights: Sequence[float], most_copies:
     return targets
 
 
-def split_quotas(blocks: Sequence[int], shards: int, seed: int) -> np.ndarray:
-    """Blocks of each source (columns) in each shard (rows), by recursive halving."""
-    out = np.zeros((shards, len(blocks)), np.int64)
-    rng = np.random.default_rng(seed)
-
-    def deal(first: int, last: int, quota: np.ndarray) -> None:
-        if last - first == 1:
-            out[first] = quota
-            return
-        middle = (first + last) // 2
-        wanted = int(quota.sum()) * (middle - first) // (last - first)
-        near, rest, room = np.zeros_like(quota), int(quota.sum()), wanted
-        for i, own in enumerate(quota.tolist()):  # one source after the other, given those before it
-            rest -= own
-            near[i] = _drawn(rng, own, rest, room)
-            room -= int(near[i])
-        deal(first, middle, near)
-        deal(middle, last, quota - near)
-
-    deal(0, shards, np.asarray(blocks, np.int64))
-    return out
-
-
-def _drawn(rng: np.random.Generator, own: int, others: int, room: int) -> int:
-    """A hypergeometric count; the sampler takes up to 10^9 of either kind, beyond which a
-    rounded normal within the exact bounds stands in."""
-    if own == 0 or room == 0:
-        return 0
-    if max(own, others) < 10**9:
-        return int(rng.hypergeometric(own, others, room))
-    total = own + others
-    mean = room * own / total
-    spread = math.sqrt(mean * (others / total) * (total - room) / max(1, total - 1))
-    return int(min(own, room, max(0, room - others, round(rng.normal(mean, spread)))))
-
-
-def _shard_of(counts: np.ndarray, blocks: Sequence[int], seed: int) -> Callable[[pa.Array, pa.Array], pa.Array]:
-    ends = counts.cumsum(axis=0)
-    steps = []
-    for n in blocks:
-        step = max(1, int(n * 0.6180339887)) + seed % 7
-        while math.gcd(step, max(1, n)) > 1:
-            step += 1
-        steps.append(step)
+class SplittingTree:
+    """Deals the blocks of all sources out to shards by recursive halving.
 
+    A node halves its shards, and a multivariate-hypergeometric draw splits its blocks of each
+    source between the two halves. The draw is seeded by the node's place in the tree, so every
+    task finds the same split, and computes only the nodes on the way to the shards it needs.
+    """
+
+    def __init__(self, blocks: Sequence[int], shards: int, seed: int):
+        self.blocks, self.shards, self.seed = tuple(blocks), shards, seed
+        self.known: dict[tuple[int, int], list[int]] = {}
+
+    def near(self, first: int, last: int, quota: list[int]) -> list[int]:
+        """Blocks of each source that go to the first half of the shards from ``first`` to ``last``."""
+        found = self.known.get((first, last))
+        if found is None:
+            rng = np.random.default_rng([self.seed, first, last])
+            rest = sum(quota)
+            room, found = rest * ((first + last) // 2 - first) // (last - first), []
+            for own in quota:  # one source after the other, given those before it
+                rest -= own
+                found.append(int(rng.hypergeometric(own, rest, room)) if own and room else 0)
+                room -= found[-1]
+            if len(self.known) >= KNOWN_NODES:
+                self.known.clear()
+            self.known[first, last] = found
+        return found
+
+    def shard(self, source: int, place: int) -> int:
+        """The shard of the block of ``source`` that is at ``place`` in the source's permuted order."""
+        first, last, quota = 0, self.shards, list(self.blocks)
+        while last - first > 1:
+            near, middle = self.near(first, last, quota), (first + last) // 2
+            if place < near[source]:
+                last, quota = middle, near
+            else:
+                place -= near[source]
+                first, quota = middle, [q - n for q, n in zip(quota, near)]
+        return first
+
+
+def permuted(number: int, size: int, seed: int) -> int:
+    """The place of ``number`` in a seeded permutation of the numbers below ``size``.
+
+    Four rounds mix the two halves of its bits, again until the result is below ``size``.
+    """
+    half = max(1, (size - 1).bit_length() + 1 >> 1)
+    mask = (1 << half) - 1
+    while True:
+        left, right = number >> half, number & mask
+        for round_ in range(4):
+            mixed = (right + seed * 4 + round_ + 1) * 0x9E3779B97F4A7C15 & (1 << 64) - 1
+            mixed = (mixed ^ mixed >> 29) * 0xBF58476D1CE4E5B9 & (1 << 64) - 1
+            left, right = right, left ^ (mixed >> 32 & mask)
+        number = left << half | right
+        if number < size:
+            return number
+
+
+def _shard_of(blocks: Sequence[int], shards: int, seed: int) -> Callable[[pa.Array, pa.Array], pa.Array]:
     def run(source: pa.Array, block: pa.Array) -> pa.Array:
-        source, block = source.to_numpy(), block.to_numpy()
-        out = np.zeros(len(source), np.int64)
-        for s in np.unique(source).tolist():
-            here = source == s
-            place = [b * steps[s] % blocks[s] for b in block[here].tolist()]
-            out[here] = np.searchsorted(ends[:, s], place, side="right")
-        return pa.array(out)
+        tree = SplittingTree(blocks, shards, seed)
+        found = {(s, b): tree.shard(s, permuted(b, blocks[s], seed + s)) for s, b in set(zip(source.to_pylist(), block.to_pylist()))}
+        return pa.array([found[at] for at in zip(source.to_pylist(), block.to_pylist())], pa.int64())
 
     return run
 
@@ -116,7 +131,7 @@ def mix(
     ``weight_of`` gives the weights of the sources, which it gets in code-point order with
     null last. Two frames come back. Sizes: doc_id, size (words), source_size and target
     for every document. Draws: one row for each copy of a document in the mixture, with doc_id,
-    copy (from 0), n_words, block, shard and place, by which the shard is ordered. The last
+    source, copy (from 0), n_words, block, shard and place, by which the shard is ordered. The last
     document of a quota may be drawn in part: its first ``n_words`` words. With
     ``whole_documents`` it is drawn whole, and a source may exceed its target by part of it.
 
@@ -150,9 +165,10 @@ def mix(
     placed = keyed.withColumn("in_run", F.coalesce(F.sum("size").over(within), F.lit(0))).join(runs, ["source_no", "run"])
     placed = placed.withColumn("start", F.col("run_start") + F.col("in_run")).where("start < quota")
 
+    block_words = max(block_words, math.ceil(sum(quotas) / MOST_BLOCKS))
     blocks = [math.ceil(q / block_words) for q in quotas]
     shards = max(1, round(sum(quotas) / words_per_shard))
-    shard_of = F.arrow_udf(_shard_of(split_quotas(blocks, shards, seed), blocks, seed), LongType())
+    shard_of = F.arrow_udf(_shard_of(blocks, shards, seed), LongType())
     copies = F.explode(F.sequence(F.lit(0).cast("long"), F.expr("(quota - start - 1) div source_size")))
     draws = (
         placed.withColumn("copy", copies)
@@ -160,6 +176,7 @@ def mix(
         .withColumn("block", F.expr(f"start div {block_words}"))
         .select(
             "doc_id",
+            "source",
             "copy",
             (F.col("size") if whole_documents else F.least("size", F.col("quota") - F.col("start"))).alias("n_words"),
             "block",
@@ -170,19 +187,30 @@ def mix(
     return sizes, draws
 
 
+def _each_once(docs: DataFrame) -> DataFrame:
+    """``docs`` with one row for each doc_id and source. The texts only move if some are repeated."""
+    key = ["doc_id", "source"]
+    if not docs.where("doc_id is not null").groupBy(*key).count().where("count > 1").limit(1).count():
+        return docs
+    longest = F.struct(F.size(words(F.col("text"))).alias("n"), F.struct(*docs.columns).alias("row"))
+    return docs.groupBy(*key).agg(F.max(longest)["row"].alias("row")).select("row.*")
+
+
 def mixed_documents(docs: DataFrame, draws: DataFrame) -> DataFrame:
     """The drawn rows of ``docs`` with all their columns, shard by shard in shuffled order.
 
     A document drawn more than once comes back as often; one drawn in part keeps its first
-    words. ``n_chars``, where there is one, follows the text.
+    words. Rows that repeat a doc_id and source are drawn as one, the longest text of them.
+    ``n_chars``, where there is one, follows the text.
     """
-    drawn = draws.select(F.col("doc_id").alias("drawn_id"), F.col("n_words").alias("drawn_words"), F.col("shard").alias("drawn_shard"), F.col("place").alias("drawn_place"))
+    docs = _each_once(docs)
+    drawn = draws.select(F.col("doc_id").alias("drawn_id"), F.col("source").alias("drawn_source"), F.col("n_words").alias("drawn_words"), F.col("shard").alias("drawn_shard"), F.col("place").alias("drawn_place"))
     drawn = sent_if_small(run_area(docs.sparkSession, "mixture").write(drawn, "draws"))
     text = F.coalesce("text", F.lit(""))
     lead = F.when(text.rlike(f"^[{SPACES}]"), 1).otherwise(0)
     rest = F.element_at(F.split(text, f"[{SPACES}]+", (F.col("drawn_words") + lead + 1).cast("int")), -1)
     whole = F.size(words(F.col("text"))) <= F.col("drawn_words")
-    kept = docs.join(drawn, F.col("doc_id") == F.col("drawn_id"))
+    kept = docs.join(drawn, (F.col("doc_id") == F.col("drawn_id")) & F.col("source").eqNullSafe(F.col("drawn_source")))
     kept = kept.withColumn("text", F.when(whole, F.col("text")).otherwise(F.substring(text, F.lit(1), F.length(text) - F.length(rest))))
     if "n_chars" in docs.columns:
         kept = kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))

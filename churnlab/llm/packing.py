@@ -23,6 +23,8 @@ from churnlab.llm.common import hash_buckets, map_texts, small_batches
 GROUP_BYTES = 8 << 20
 #: Bytes that a document counts besides its text, so that groups of short ones stay small too.
 DOCUMENT_BYTES = 64
+#: White space in a row that the fast encoder surely takes.
+LONG_SPACE = 50_000
 _PIECES = "doc_id long, start long, doc_tokens long, ids binary"
 PACKED = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -32,17 +34,28 @@ def load_encoder(folder: str) -> Callable[[str], np.ndarray]:
     """The byte-level BPE with 50,257 ids in ``folder``, as a function from text to ids.
 
     Its rank file gives the ids of its tokenizer file several times faster. As there, the
-    text of the end-of-text token becomes its own id.
+    text of the end-of-text token becomes its own id. Texts with a very long run of white
+    space, which the fast encoder can't take, go to the tokenizer file itself.
     """
     import base64
+    import re
     from pathlib import Path
 
     import tiktoken
+    from tokenizers import Tokenizer
 
     ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, Path(folder, "byte_bpe_50k.tiktoken").read_bytes().splitlines())}
     special = {"<|endoftext|>": len(ranks)}
     coder = tiktoken.Encoding("byte_bpe_50k", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens=special)
-    return lambda text: np.array(coder.encode(text, allowed_special="all") if "<|endoftext|>" in text else coder.encode_ordinary(text), np.uint32)
+    space, whole = re.compile(r"\s+"), []
+
+    def encode(text: str) -> np.ndarray:
+        if len(text) > LONG_SPACE and max((m.end() - m.start() for m in space.finditer(text)), default=0) > LONG_SPACE:
+            whole[:] = whole or [Tokenizer.from_file(str(Path(folder, "byte_bpe_50k.json")))]
+            return np.array(whole[0].encode(text, add_special_tokens=False).ids, np.uint32)
+        return np.array(coder.encode(text, allowed_special="all") if "<|endoftext|>" in text else coder.encode_ordinary(text), np.uint32)
+
+    return encode
 
 
 def first_fit_decreasing(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:

@@ -16,6 +16,7 @@ import base64
 import gzip
 import hashlib
 import math
+import re
 import uuid
 from collections.abc import Iterator
 
@@ -37,9 +38,11 @@ RECORDS = "record_id string, record_type string, uri string, date string, refers
 def arc_records(data: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
     """Fields and content of each record of an ARC file, its version block left out.
 
-    Fields are read from the right of a record line, since addresses may hold spaces. A
-    record that is cut off, or a line without a length, raises ``ValueError``.
+    Addresses and content types may hold spaces; the date between them tells them apart. Files
+    may be compressed, also record by record. A record that is cut off, or a line that isn't
+    one of a record, raises ``ValueError``.
     """
+    data = _plain(data)
     at, names = 0, None
     while at < len(data):
         end = data.find(b"\n", at)
@@ -48,8 +51,10 @@ def arc_records(data: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
         if not line:
             at = start
             continue
-        columns = line.decode("utf-8", "replace").rsplit(" ", len(names) - 1 if names else 4)
-        if not columns[-1].isdigit() or start + int(columns[-1]) > len(data):
+        after_type = len(names) - 5 if names else 0
+        found = re.fullmatch(rf"(.*) (\S+) (\d{{8,14}}) (.*?){r' (\S+)' * after_type} (\d+)", line.decode("utf-8", "replace"))
+        columns = found.groups() if found else ("-1",)
+        if not found or start + int(columns[-1]) > len(data):
             raise ValueError(f"no whole record at byte {at}")
         content = data[start : start + int(columns[-1])]
         at = start + len(content)
@@ -62,6 +67,16 @@ def arc_records(data: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
             yield dict(zip(names, columns)), content
 
 
+def _plain(data: bytes) -> bytes:
+    return gzip.decompress(data) if data[:2] == b"\x1f\x8b" else data
+
+
+def http_parts(content: bytes) -> tuple[bytes, bytes]:
+    """HTTP head with the empty line that ends it, and payload. Some servers end lines in bare line feeds."""
+    end = re.search(rb"\r?\n\r?\n", content)
+    return (content[: end.end()], content[end.end() :]) if end else (content, b"")
+
+
 def digest(payload: bytes) -> str:
     """SHA-1 in upper-case base32, as WARC headers have it."""
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
@@ -73,11 +88,11 @@ def _captured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             rows, held = [], 0
             for number, (fields, content) in enumerate(arc_records(data or b"")):
                 http = content.startswith(b"HTTP/")
-                head, gap, payload = content.partition(b"\r\n\r\n") if http else (b"", b"", content)
+                head, payload = http_parts(content) if http else (b"", content)
                 digits = fields["Archive-date"].ljust(14, "0")
                 date = f"{digits[:4]}-{digits[4:6]}-{digits[6:8]}T{digits[8:10]}:{digits[10:12]}:{digits[12:14]}Z"
                 own = uuid.uuid5(uuid.NAMESPACE_URL, f"{path} {number} {fields['URL']} {date}")
-                rows.append((f"urn:uuid:{own}", fields["URL"], fields["IP-address"], date, fields["Content-type"], http, head + gap, payload, digest(payload)))
+                rows.append((f"urn:uuid:{own}", fields["URL"], fields["IP-address"], date, fields["Content-type"], http, head, payload, digest(payload)))
                 held += len(content)
                 if held > _BATCH_BYTES:
                     yield _batch(rows, CAPTURES)
@@ -157,10 +172,10 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for data in batch["content"].to_pylist():
             rows, held = [], 0
-            for fields, block in warc_records(gzip.decompress(data) if data[:2] == b"\x1f\x8b" else data):
+            for fields, block in warc_records(_plain(data)):
                 kind = fields["warc-type"]
-                head, _, payload = block.partition(b"\r\n\r\n") if kind in ("response", "revisit") else (b"", b"", block)
-                http = [(n.lower(), v.strip()) for n, _, v in (x.partition(":") for x in head.decode("latin-1").split("\r\n")[1:])]
+                head, payload = http_parts(block) if kind in ("response", "revisit") else (b"", block)
+                http = [(n.lower(), v.strip()) for n, _, v in (x.partition(":") for x in head.decode("latin-1").splitlines()[1:] if x)]
                 bare = lambda name: (fields.get(name) or "").strip("<>") or None
                 found = fields.get("warc-payload-digest", "").removeprefix("sha1:") or None
                 if kind != "revisit" and found != digest(payload):

@@ -124,6 +124,15 @@ def test_packing_round_trip(docs, rows, empty, group_bytes):
     assert packing.pack(empty, folder).count() == 0
 
 
+@pytest.mark.parametrize("text", [" " * 2_000_000, "\n" * 2_000_000, "a" + " " * 1_500_000 + "b <|endoftext|>"])
+def test_packing_takes_very_long_white_space(text):
+    from tokenizers import Tokenizer
+
+    folder = os.environ["TOKENIZER_DIR"]
+    ids = Tokenizer.from_file(f"{folder}/byte_bpe_50k.json").encode(text, add_special_tokens=False).ids
+    assert packing.load_encoder(folder)(text).tolist() == ids
+
+
 def test_first_fit_decreasing():
     lengths = np.sort(np.random.default_rng(3).integers(1, 101, 400))[::-1]
     where, offset = packing.first_fit_decreasing(lengths, 100)
@@ -178,9 +187,34 @@ def test_mixture_counts_written_words(spark, docs, tmp_path, monkeypatch):
 
 def test_quotas():
     assert mixing.capped_targets([100, 10, 0], [1, 9, 5], 3) == [80, 30, 0]
-    counts = mixing.split_quotas([1000, 7, 0, 93], 9, seed=5)
-    assert counts.sum(axis=0).tolist() == [1000, 7, 0, 93]
-    assert counts.min() >= 0 and np.ptp(counts.sum(axis=1)) <= 4
+    blocks = [1000, 7, 0, 93]
+    tree, other = mixing.SplittingTree(blocks, 9, seed=5), mixing.SplittingTree(blocks, 9, seed=5)
+    shards = Counter(tree.shard(s, b) for s, n in enumerate(blocks) for b in range(n))
+    assert len(shards) == 9 and max(shards.values()) - min(shards.values()) <= 4
+    assert [other.shard(0, b) for b in reversed(range(1000))] == [tree.shard(0, b) for b in reversed(range(1000))]
+
+
+def test_huge_mixtures_keep_exact_quotas():
+    """A tree of millions of shards visits a few nodes for each block, and its halves add up."""
+    blocks = [400_000_000, 3, 99_999_997]
+    tree = mixing.SplittingTree(blocks, 4_000_000, seed=1)
+    near = tree.near(0, 4_000_000, blocks)
+    assert sum(near) == sum(blocks) // 2 and all(0 <= n <= b for n, b in zip(near, blocks))
+    assert {tree.shard(2, b) < 2_000_000 for b in (0, near[2] - 1)} == {True} and tree.shard(2, near[2]) >= 2_000_000
+    assert len(tree.known) < 70
+
+
+@pytest.mark.parametrize("size", [1, 2, 3, 64, 1000])
+def test_permutation(size):
+    assert sorted(mixing.permuted(i, size, 3) for i in range(size)) == list(range(size))
+    assert size < 1000 or [mixing.permuted(i, size, 3) for i in range(size)] != [mixing.permuted(i, size, 4) for i in range(size)]
+
+
+def test_repeated_rows_are_drawn_once(spark):
+    rows = [(1, "one two three", "a"), (1, "one two three", "a"), (1, "x", "a"), (1, "four five", None), (2, "six", "a")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    draws = mixing.mix(docs, lambda sources: [4.0, 2.0])[1]
+    assert sorted(r["text"] for r in mixing.mixed_documents(docs, draws).collect()) == ["four five", "one two three", "six"]
 
 
 def test_quality(spark, docs, rows, empty):
@@ -284,6 +318,22 @@ def test_rare_languages_and_junk(spark):
     assert [tuple(r) for r in found.orderBy("record_id").select("language", "kept").collect()] == [("aa", True), ("bb", True), (None, False), (None, False)]
 
 
+def test_unknown_clues_tell_nothing(spark):
+    """Made-up pages: clues that no other page has leave the language as the text has it, also where one language is rare."""
+    say = lambda lang, i, n=30: " ".join(w + {"aa": "ung", "bb": "ção"}[lang] for w in prose(i, n).split())
+    names, models = language.train_models(spark.createDataFrame([(i, say(lang, i), lang) for i in range(40) for lang in ("aa", "bb")], "doc_id long, text string, lang string"))
+    page = lambda i, lang, code, suffix: (i, f"http://h{i}.example.{suffix}/", f'<html class="{"x" * 900}" lang="{code}"><p>{say(lang, i + 300)}')
+    pages = [page(i, "aa", "aa", "aa") for i in range(200)] + [page(i, "bb", "bb", "bb") for i in range(200, 203)]
+    short = (900, "http://new.example.qq/", '<html lang="qq"><p>kabenung mi')
+    bare = (901, None, "<p>kabenung mi")
+    late = (902, "http://late.example.zz/", f'<html class="{"x" * 900}" lang="bb"><p>ka')
+    rows = spark.createDataFrame([*pages, short, bare, late], "page_id long, url string, html string")
+    assert language.of_pages(rows).where("record_id = 902").first()["declared"] == "bb"
+    found = {r[0]: r for r in language.identify(language.of_pages(rows), names, models).collect()}
+    assert found[900]["language"] == found[901]["language"] == "aa"
+    assert found[900]["confidence"] == pytest.approx(found[901]["confidence"], abs=0.01)
+
+
 def arc(version: int, records: list[tuple[str, bytes]]) -> bytes:
     """A made-up ARC file."""
     fields = {1: "URL IP-address Archive-date Content-type Archive-length", 2: "URL IP-address Archive-date Content-type Result-code Checksum Location Offset Filename Archive-length"}
@@ -309,6 +359,19 @@ def test_archives_round_trip(spark):
     assert (by[0]["uri"], by[0]["date"]) == ("http://e.example/a b0", "2020-01-02T03:04:05Z")
 
 
+def test_archives_as_crawlers_wrote_them(spark):
+    """Made-up records with bare line feeds, content types with spaces, and compression by record."""
+    import gzip
+
+    heads = [b"HTTP/1.0 200 OK\nX-N: 0\n\n", b"HTTP/1.0 200 OK\r\nX-N: 1\r\n\r\n", b"HTTP/1.0 200 OK\nX-N: 2\n\n"]
+    bodies = [b"first\r\n\r\npage", b"second\n\npage", b"third"]
+    plain = arc(2, [(f"http://e.example/{i}", head + body) for i, (head, body) in enumerate(zip(heads, bodies))]).replace(b" text/html ", b" text/html; charset=utf-8 ")
+    cut = plain.index(b"http://e.example/1")
+    files = spark.createDataFrame([("a.arc.gz", gzip.compress(plain[:cut]) + gzip.compress(plain[cut:]))], "path string, content binary")
+    found = warc.read(spark, warc.convert(files, run_area(spark, "test-crawls"))).collect()
+    assert {int(r["http_headers"]["x-n"]): (r["record_type"], bytes(r["payload"]), r["payload_digest"]) for r in found} == {i: ("response", b, warc.digest(b)) for i, b in enumerate(bodies)}
+
+
 @pytest.mark.parametrize("cut", [5, 60, -3])
 def test_damaged_archives_are_refused(cut):
     with pytest.raises((ValueError, IndexError)):
@@ -332,6 +395,19 @@ def test_transcripts(spark):
     assert [(found[i]["messages"], found[i]["rendered"]) for i in (1, 2)] == [([], "")] * 2
 
 
+def test_every_word_of_a_turn_stays(spark):
+    """Made-up turns whose own words look like markers or layout tokens."""
+    said = lambda i, k: f"{'Note: keep this word' if k % 2 == i % 2 else 'plain words'} {i} {k}\nNote: and this <|end|> <\\|user|>"
+    turns = lambda i: [{"role": r, "text": f"{m}: {said(i, k)}", "after_blank": 1} for k, (r, m) in enumerate([("user", "User"), ("assistant", "Bot")] * 2)]
+    model = chat.fit(spark.createDataFrame([(turns(i),) for i in range(80)], "turns array<struct<role:string,text:string,after_blank:int>>"))
+    assert model.speakers == {"user", "bot"}
+    for i in range(80, 90):
+        found = chat.split_turns("\n\n".join(t["text"] for t in turns(i)), model)
+        assert found == [("user", said(i, 0)), ("assistant", said(i, 1)), ("user", said(i, 2)), ("assistant", said(i, 3))]
+        assert chat.parse_rendered(chat.render(found)) == found
+    assert chat.split_turns("User: hello\n\nNote: keep this word", model)[-1][1].endswith("Note: keep this word")
+
+
 def test_pipeline_stages(spark, docs, empty):
     import corpus_pipeline
 
