@@ -475,7 +475,7 @@ def cross_validate(encoded: Encoded, folds: int = 5, parallelism: int = FOLD_PAR
         name, fold = task
         sub = RunArea(area.spark, "fold", area.table_path(f"fold_{fold}"))
         held_out = F.col("fold") == fold
-        fitted = ml.fit_and_score(name, cfg.models, rows.where(~held_out).drop("fold"), rows.where(held_out).drop("fold"), cfg.table.id_column, sub)
+        fitted = ml.fit_and_score(name, cfg.models, rows.where(~held_out).drop("fold"), rows.where(held_out).drop("fold"), cfg.table.id_column, sub, save_model=False)
         return fitted.scorecard.select(
             F.lit(fold).alias("fold"),
             F.lit(ml.MODEL_NAMES.index(name) + 1).alias("model_order"),
