@@ -22,9 +22,9 @@ BUCKETS = 1 << 16
 #: Trusted documents that the target multinomial is counted on, at most.
 TRUSTED_DOCS = 50_000
 #: Lowest mean log-likelihood ratio of a document that stays.
-THRESHOLD = -0.16
-#: Counts added to each bucket.
-SMOOTHING = 1.0
+THRESHOLD = -0.13
+#: N-grams added to the found and to the expected ones of each bucket.
+SMOOTHING = 5.0
 
 
 def _without(text: Column, characters: str) -> Column:
@@ -75,8 +75,10 @@ def bucket_weights(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     counts = counts.groupBy("bucket").agg(F.count(F.lit(1)).alias("corpus"), F.count("trusted").alias("target"))
     counts = run_area(docs.sparkSession, "quality").write(counts, "buckets")
     total = counts.agg(F.coalesce(F.sum("corpus"), F.lit(0)), F.coalesce(F.sum("target"), F.lit(0))).first()
-    share = lambda n, all_: F.log((F.col(n) + SMOOTHING) / (all_ + SMOOTHING * BUCKETS))
-    return counts.select("bucket", (share("target", total[1]) - share("corpus", total[0])).alias("weight"))
+    # Without a preference, trusted documents hold their share of a bucket's n-grams. The counts
+    # added to both sides let buckets with little evidence say little, at any size of the corpus.
+    expected = F.col("corpus") * F.lit(float(total[1]) / (total[0] or 1))
+    return counts.select("bucket", F.log((F.col("target") + SMOOTHING) / (expected + SMOOTHING)).alias("weight"))
 
 
 def judge(docs: DataFrame, trusted: DataFrame, threshold: float = THRESHOLD) -> DataFrame:

@@ -124,6 +124,17 @@ def test_packing_round_trip(docs, rows, empty, group_bytes):
     assert packing.pack(empty, folder).count() == 0
 
 
+def test_quality_verdicts_at_two_sizes(spark, sf0001, sf001):
+    """Documents without a label stay in similar shares, and labelled ones as their label says."""
+    shares = []
+    for folder in (sf0001, sf001):
+        labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "quality")
+        found = jobs.quality_verdicts(spark, folder).where("not base_failed").join(labels, "doc_id", "left")
+        shares.append({r[0]: r[1] for r in found.groupBy("quality").agg(F.avg(F.col("kept").cast("int"))).collect()})
+    assert abs(shares[0][None] - shares[1][None]) < 0.15
+    assert all(s[1] > 0.98 and s[0] < 0.2 for s in shares)
+
+
 @pytest.mark.parametrize("text", [" " * 2_000_000, "\n" * 2_000_000, "a" + " " * 1_500_000 + "b <|endoftext|>"])
 def test_packing_takes_very_long_white_space(text):
     from tokenizers import Tokenizer
