@@ -19,6 +19,7 @@ from churnlab.functions.metrics import (
     scorecard_columns,
     valid_prediction,
 )
+from churnlab.operators.drift import ordered_shift
 from churnlab.operators.running import running_totals
 
 # Fixed order in which the workflow reports its four models.
@@ -233,9 +234,7 @@ def drift_by_month(df: DataFrame, group_cols: list[str], score: str = "probabili
 
     The shift is the largest difference between the month's cumulative
     distribution of scores and that of the group's first month (the
-    Kolmogorov-Smirnov distance), NULL when either month has no score. The
-    first month's distinct scores are repeated for every month they are
-    compared with.
+    Kolmogorov-Smirnov distance), NULL when either month has no score.
     """
     by_month = [*group_cols, "month"]
     correct = F.count_if(F.col("label") == F.col("prediction"))
@@ -245,20 +244,7 @@ def drift_by_month(df: DataFrame, group_cols: list[str], score: str = "probabili
         F.avg("label").alias("churn_share"),
         F.avg("prediction").alias("predicted_share"),
     )
-    first = df.groupBy(*group_cols).agg(F.min("month").alias("__first"))
-    counts = _ranked_rows(df, "label", score).groupBy(*by_month, score).agg(F.count(F.lit(1)).alias("here"))
-    reference = counts.join(first, group_cols).where("month = __first").select(*group_cols, score, "here")
-    compared = reference.withColumnRenamed("here", "base").join(months.select(*by_month), group_cols)
-    both = (
-        counts.unionByName(compared, allowMissingColumns=True)
-        .groupBy(*by_month, score)
-        .agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("here", "base")])
-    )
-    ranked = running_totals(both, by_month, score, ["here", "base"])
-    sizes = ranked.groupBy(*by_month).agg(F.sum("here").alias("__here"), F.sum("base").alias("__base"))
-    gap = F.abs(
-        F.try_divide(F.col("here_before") + F.col("here"), F.col("__here"))
-        - F.try_divide(F.col("base_before") + F.col("base"), F.col("__base"))
-    )
-    shifts = ranked.join(sizes, by_month).groupBy(*by_month).agg(F.max(gap).alias("probability_shift"))
-    return months.join(shifts, by_month, "left")
+    first = df.groupBy(*group_cols).agg(F.min("month").alias("first"))
+    counts = _ranked_rows(df, "label", score).groupBy(*by_month, score).agg(F.count(F.lit(1)).alias("n"))
+    shifts = ordered_shift(counts.join(first, group_cols), group_cols, score)
+    return months.join(shifts.withColumnRenamed("shift", "probability_shift"), by_month, "left")

@@ -16,6 +16,7 @@ Only the category lists, bounded by the columns' cardinality, reach the driver.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -120,10 +121,10 @@ class Encoder:
     def prepared(self, rows: DataFrame) -> DataFrame:
         return _prepare(rows, self.roles)
 
-    def transform(self, rows: DataFrame) -> DataFrame:
-        """Encode modelling rows into ``(id, label, features)`` with a vector column."""
-        encoded = self.pipeline.transform(self.prepared(rows))
-        return encoded.select(F.col("__id").alias(self.roles.id_column), "label", "features")
+    def transform(self, rows: DataFrame, *keep: str) -> DataFrame:
+        """Encode modelling rows into ``(id, label, features)`` with a vector column, and the columns to ``keep``."""
+        encoded = self.pipeline.transform(_prepare(rows, self.roles, keep))
+        return encoded.select(F.col("__id").alias(self.roles.id_column), "label", "features", *map(qcol, keep))
 
     def one_hot_blocks(self, rows: DataFrame) -> DataFrame:
         """``(id, <column>_vec...)``: each categorical block as an array of doubles."""
@@ -137,10 +138,10 @@ class Encoder:
         return encoded.select(F.col("__id").alias(self.roles.id_column), *blocks)
 
 
-def _prepare(rows: DataFrame, roles: Roles) -> DataFrame:
+def _prepare(rows: DataFrame, roles: Roles, keep: Sequence[str] = ()) -> DataFrame:
     target = column_types(rows)[roles.target_column]
-    keep = [qcol(roles.id_column).alias("__id"), category_text(roles.target_column, target).alias("__y")]
-    return prepare_features(rows, roles, keep)
+    own = [qcol(roles.id_column).alias("__id"), category_text(roles.target_column, target).alias("__y")]
+    return prepare_features(rows, roles, [*own, *map(qcol, keep)])
 
 
 def prepare_features(rows: DataFrame, roles: Roles, keep: list) -> DataFrame:

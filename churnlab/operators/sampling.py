@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnlab.functions import qcol, split_hash, train_threshold
+from churnlab.operators.quantiles import exact_percentiles
 
 TRAIN, TEST = "train", "test"
 
@@ -37,6 +38,19 @@ def hash_folds(df: DataFrame, id_column: str, folds: int = 5, seed: int = 1234)
     return df.withColumn("fold", (F.lit(1) + split_hash(qcol(id_column), seed) % F.lit(folds)).cast("int"))
 
 
+def time_split(df: DataFrame, time_column: str, train_percent: int = 80) -> DataFrame:
+    """Add ``split`` and ``train_until``: the earliest ``train_percent`` of the rows are 'train'.
+
+    Rows of the same time share a sample, so train holds at least that share. ``df`` is read
+    twice and has no NULL in ``time_column``.
+    """
+    times = df.select(F.unix_micros(qcol(time_column)).alias("at"))
+    last = exact_percentiles(times, ["at"], (train_percent,)).first()["value"]
+    until = F.timestamp_micros(F.lit(None if last is None else int(last)).cast("long"))
+    split = F.when(qcol(time_column) <= until, F.lit(TRAIN)).otherwise(F.lit(TEST))
+    return df.withColumn("split", split).withColumn("train_until", until)
+
+
 def split_summary(df: DataFrame, label: str = "label") -> DataFrame:
     """``(split, label, count, split_total)`` for every split and label present."""
     grouped = df.groupBy("split", qcol(label)).agg(F.count(F.lit(1)).cast("bigint").alias("count"))

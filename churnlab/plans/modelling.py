@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from churnlab.config import DEFAULT_CONFIG, TABLE_SPECS, WorkflowConfig
 from churnlab.operators import features, sampling
@@ -11,6 +12,7 @@ from churnlab.operators.schema import Roles, encoded_schema
 from churnlab.operators.sparse_features import encode_sparse
 from churnlab.plans import workflow
 from churnlab.plans.common import clean_rows, spec_and_roles
+from churnlab.sources.tables import read_named
 from churnlab.workarea import run_area
 
 SUBSCRIBERS = "subscriber_churn"
@@ -173,6 +175,20 @@ def churn_cross_validation(
     return workflow.cross_validate(workflow.encode(spark, tables_dir, config))
 
 
+def churn_out_of_time_comparison(
+    spark: SparkSession, tables_dir: str, config: WorkflowConfig = DEFAULT_CONFIG
+) -> DataFrame:
+    """The four-model comparison on later snapshots than those fitted, as in real use."""
+    return workflow.compare_over_time(workflow.encode(spark, tables_dir, config), "snapshot_ts")
+
+
+def churn_penalty_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which run setting's logistic regression predicts churn best, by folds of the train sample."""
+    settings = read_named(spark, tables_dir, workflow.RUN_CONFIGS).where(F.col("table_name") == SUBSCRIBERS)
+    candidates = {row["config_id"]: WorkflowConfig.from_row(row).models for row in settings.collect()}
+    return workflow.search_penalty(workflow.prepare(spark, tables_dir, DEFAULT_CONFIG), candidates)
+
+
 def churn_model_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whole workflow on the subscriber table, with the first run setting."""
     cfg = workflow.default_config(spark, tables_dir)

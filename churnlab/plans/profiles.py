@@ -14,6 +14,7 @@ from pyspark.sql.types import StringType
 
 from churnlab.config import table_spec
 from churnlab.operators import cleaning, profiling, schema, value_sketches
+from churnlab.operators.drift import feature_drift
 from churnlab.operators.profile_history import ProfileHistory
 from churnlab.operators.quantiles import exact_percentiles
 from churnlab.plans.common import clean_rows, cleaned_table, spec_and_roles
@@ -218,6 +219,16 @@ def categorical_profile_wide(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profiling.categorical_profile_wide(df, list(spec_and_roles(df, spec).categorical), spec.target_column)
 
 
+def feature_drift_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the values of each churn feature have moved since the first month, and how many are missing."""
+    spec = table_spec(SUBSCRIBERS)
+    clean = clean_rows(spark, tables_dir, SUBSCRIBERS).where("snapshot_ts is not null")
+    roles = spec_and_roles(clean, spec).without(spec.exclude_features)
+    month = F.trunc("snapshot_ts", "month").alias("month")
+    rows = run_area(spark, "feature-months").write(clean.select(month, *roles.categorical, *roles.continuous), "rows")
+    return feature_drift(rows, list(roles.categorical), list(roles.continuous))
+
+
 def class_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows per churn class of the cleaned table."""
     df = clean_rows(spark, tables_dir, SUBSCRIBERS)

@@ -272,3 +272,50 @@ select * from ({_distinct_shares("subscriber_churn", CLEAN_SUBSCRIBERS, ["state"
 union all
 select * from ({_distinct_shares("offer_responses", CLEAN_OFFERS, ["phone_number", *OFFER_CATEGORICAL])})
 """
+
+
+def _by_month(columns: list[str], kind: str) -> str:
+    return " union all ".join(f"select '{c}' as column_name, month, cast({c} as {kind}) as v from m" for c in columns)
+
+
+#: Values of each feature in each month against those of the first month, threshold by threshold or value by value.
+FEATURE_DRIFT_BY_MONTH = f"""
+with {CLEAN_SUBSCRIBERS},
+m as (select *, date_trunc('month', snapshot_ts)::date as month from clean where snapshot_ts is not null),
+months as (select month, min(month) over () as first_month, count(*) as n from m group by month),
+numbers as ({_by_month(SUBSCRIBER_CONTINUOUS, "double")}),
+texts as ({_by_month(SUBSCRIBER_CATEGORICAL[:-1], "varchar")}),
+missing as (
+    select column_name, month, count(*) filter (where v is null or isnan(v)) as missing from numbers group by all
+    union all
+    select column_name, month, count(*) filter (where v is null) from texts group by all
+),
+pairs as (
+    select column_name, month, v, 1 as here, 0 as base from numbers where v is not null and not isnan(v)
+    union all
+    select column_name, months.month, v, 0, 1
+    from numbers join months on numbers.month = first_month where v is not null and not isnan(v)
+),
+steps as (
+    select column_name, month, sum(here) over upto as here, sum(base) over upto as base,
+           sum(here) over whole as all_here, sum(base) over whole as all_base
+    from pairs
+    window upto as (partition by column_name, month order by v), whole as (partition by column_name, month)
+),
+counts as (select column_name, month, v, count(*) as n from texts where v is not null group by all),
+shares as (select column_name, month, v, n / sum(n) over (partition by column_name, month) as share from counts),
+both_shares as (
+    select column_name, month, v, share as here, 0 as base from shares
+    union all
+    select column_name, months.month, v, 0, share from shares join months on shares.month = first_month
+),
+gaps as (select column_name, month, v, sum(here) as here, sum(base) as base from both_shares group by all),
+shifts as (
+    select column_name, month, max(case when all_here > 0 and all_base > 0 then abs(here / all_here - base / all_base) end) as shift
+    from steps group by all
+    union all
+    select column_name, month, case when sum(here) > 0 and sum(base) > 0 then sum(abs(here - base)) / 2 end from gaps group by all
+)
+select column_name, month, n, missing / n as missing_share, shift
+from missing join months using (month) left join shifts using (column_name, month)
+"""

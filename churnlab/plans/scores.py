@@ -13,11 +13,13 @@ from pyspark.sql import functions as F
 from churnlab.operators import evaluation as ev
 from churnlab.operators.asof import latest_before
 from churnlab.operators.merge import append_new, latest_per_key
+from churnlab.operators.running import running_totals
 from churnlab.sources.tables import read_named
 from churnlab.workarea import RunArea, run_area
 
 SCORES = "model_scores"
 OFFERS = "offer_responses"
+SUBSCRIBERS = "subscriber_churn"
 # Main line under which business accounts are reported.
 PLACEHOLDER_LINE = "000-555-0100"
 MODEL = ["config_id", "model_name"]
@@ -152,6 +154,27 @@ def offer_outcomes_by_churn_risk(spark: SparkSession, tables_dir: str) -> DataFr
     return outcomes.withColumn("take_share", F.try_divide(F.col("taken").cast("double"), F.col("answered")))
 
 
+def retention_contact_list(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the list of subscriber lines to call next, likeliest churners first.
+
+    Each line has the rank of its latest prediction; equal probabilities share one. Lines that
+    have churned and lines with an offer since that prediction are left out.
+    """
+    area = run_area(spark, "contact-list")
+    predictions = read_named(spark, tables_dir, SCORES).where(F.col("probability").between(0.0, 1.0) & (F.col("phone_number") != PLACEHOLDER_LINE))
+    latest = F.max(F.struct("scored_at", "score_id", "probability")).alias("latest")
+    lines = predictions.groupBy("phone_number").agg(latest).select("phone_number", "latest.*")
+    # One row for each line on both sides, so the placeholder and repeated rows weigh nothing in the joins.
+    left = read_named(spark, tables_dir, SUBSCRIBERS).where("churn = 'True.'").select("phone_number").distinct()
+    offered = read_named(spark, tables_dir, OFFERS).groupBy("phone_number").agg(F.max("offered_at").alias("offered_at"))
+    waiting = lines.join(left, "phone_number", "left_anti").join(offered, "phone_number", "left")
+    waiting = area.write(waiting.where("offered_at is null or offered_at < scored_at").drop("offered_at"), "lines")
+    counts = waiting.groupBy("probability").agg(F.count(F.lit(1)).alias("n")).withColumn("safety", -F.col("probability"))
+    ranks = running_totals(counts, [], "safety", ["n"]).select("probability", (F.col("n_before") + 1).alias("contact_rank"))
+    listed = waiting.join(ranks, "probability").select("contact_rank", "phone_number", "score_id", "probability", "scored_at")
+    return area.write(listed, "contacts")
+
+
 def merge_scores(spark: SparkSession, delivered: DataFrame, table: str) -> DataFrame:
     """Add the predictions that ``table`` doesn't hold yet, and return the table.
 

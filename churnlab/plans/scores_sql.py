@@ -195,3 +195,17 @@ select config_id, model_name, coalesce(n1, 0) as n1, coalesce(n0, 0) as n0, scor
        case when standard_error is not null then least(1, score_auc + 1.96 * standard_error) end as auc_high
 from models left join e using (config_id, model_name)
 """
+
+RETENTION_CONTACT_LIST = """
+with p as (
+    select distinct on (phone_number) phone_number, score_id, probability, scored_at from model_scores
+    where probability between 0 and 1 and not isnan(probability) and phone_number <> '000-555-0100'
+    order by phone_number, scored_at desc, score_id desc
+),
+listed as (
+    select * from p
+    where not exists (select 1 from subscriber_churn s where s.phone_number = p.phone_number and s.churn = 'True.')
+      and not exists (select 1 from offer_responses o where o.phone_number = p.phone_number and o.offered_at >= p.scored_at)
+)
+select rank() over (order by probability desc) as contact_rank, phone_number, score_id, probability, scored_at from listed
+"""

@@ -14,13 +14,16 @@ from itertools import combinations
 from multiprocessing.pool import ThreadPool
 
 from pyspark import inheritable_thread_target
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnlab.config import DEFAULT_CONFIG, TABLE_SPECS, TableSpec, WorkflowConfig
+from churnlab.config import DEFAULT_CONFIG, TABLE_SPECS, ModelSettings, TableSpec, WorkflowConfig
+from churnlab.functions import qcol
 from churnlab.functions.metrics import sign_test
 from churnlab.operators import cleaning, features, profiling, sampling
 from churnlab.operators import models as ml
+from churnlab.operators.evaluation import ranking_auc
 from churnlab.operators.quantiles import PERCENTILE_COLUMNS
 from churnlab.operators.schema import Roles, assign_roles, schema_report
 from churnlab.operators.value_sketches import text_columns
@@ -494,6 +497,61 @@ def cross_validate(encoded: Encoded, folds: int = 5, parallelism: int = FOLD_PAR
     return area.write(reduce(DataFrame.unionByName, cards), "cross_validation")
 
 
+def compare_over_time(encoded: Encoded, time_column: str, train_percent: int = 80) -> DataFrame:
+    """Scorecards of the four models fitted on the earlier rows and scored on the later ones.
+
+    Rows without a time are left out. Returns ``(model_order, model_name, train_until, n_train,
+    n_test, accuracy, auc, precision, recall)``; label counts of both samples are written too.
+    """
+    area = encoded.area
+    rows = features.modelling_rows(encoded.clean, encoded.roles).where(qcol(time_column).isNotNull())
+    timed = area.write(encoded.encoder.transform(rows, time_column), "modelling_by_time")
+    tagged = area.write(sampling.time_split(timed, time_column, train_percent), "samples_by_time", partition_by=["split"])
+    area.write(sampling.split_summary(tagged), "split_summary_by_time")
+    in_sample = lambda split: F.count_if(F.col("split") == split)
+    sizes = tagged.agg(
+        F.first("train_until").alias("train_until"), in_sample(sampling.TRAIN).alias("n_train"), in_sample(sampling.TEST).alias("n_test")
+    )
+    cards = compare_models(Samples(encoded, tagged.drop("train_until", time_column))).table
+    columns = ["model_order", "model_name", "train_until", "n_train", "n_test", "accuracy", "auc", "precision", "recall"]
+    return area.write(cards.crossJoin(F.broadcast(sizes)).select(*columns), "comparison_over_time")
+
+
+def search_penalty(samples: Samples, candidates: dict[int, ModelSettings], folds: int = 5, parallelism: int = FOLD_PARALLELISM) -> DataFrame:
+    """Choose the logistic regression settings that predict the train sample best.
+
+    Each candidate predicts every fold of the train sample by a fit on the other folds.
+    ``log_loss`` is the mean over all of these rows. The candidate with the lowest one, and on
+    ties the lowest number, is fitted again on the whole train sample and kept as
+    ``chosen_model``; only it is scored on the test sample. Returns ``(config_id, log_loss,
+    chosen, test_auc)``.
+    """
+    cfg, area = samples.encoded.config, samples.encoded.area
+    rows = area.write(sampling.hash_folds(samples.train, cfg.table.id_column, folds, cfg.seed), "search_folds", partition_by=["fold"])
+    present = sorted(r["fold"] for r in rows.select("fold").distinct().collect())
+
+    def loss(task: tuple[int, int]) -> tuple[int, float, int]:
+        config_id, fold = task
+        model = ml.logistic_regression(candidates[config_id]).fit(rows.where(F.col("fold") != fold))
+        of_label = F.get(vector_to_array("probability"), F.col("label").cast("int"))
+        losses = -F.log(F.greatest(of_label, F.lit(1e-15)))
+        return config_id, *model.transform(rows.where(F.col("fold") == fold)).agg(F.sum(losses), F.count(F.lit(1))).first()
+
+    with ThreadPool(processes=parallelism) as pool:
+        found = pool.map(inheritable_thread_target(area.spark)(loss), [(c, fold) for c in sorted(candidates) for fold in present], 1)
+    mean = {c: sum(s for i, s, _ in found if i == c) / sum(n for i, _, n in found if i == c) for c in sorted(candidates)}
+    result = []
+    if mean:
+        chosen = min(mean, key=lambda c: (mean[c], c))
+        model = ml.logistic_regression(candidates[chosen]).fit(samples.train)
+        model.write().overwrite().save(area.table_path("chosen_model"))
+        scored = model.transform(samples.test).select("label", F.get(vector_to_array("probability"), F.lit(1)).alias("probability"))
+        area_under_curve = ranking_auc(scored, []).first()
+        test_auc = area_under_curve["score_auc"] if area_under_curve else None
+        result = [(c, mean[c], c == chosen, test_auc if c == chosen else None) for c in mean]
+    return area.spark.createDataFrame(result, "config_id int, log_loss double, chosen boolean, test_auc double")
+
+
 def compare_pairs(comparison: Comparison) -> DataFrame:
     """Each pair of models on the test rows where only one of them is right.
 

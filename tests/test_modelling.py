@@ -243,3 +243,43 @@ def test_rare_values_are_encoded_too(spark, monkeypatch):
 def test_free_text_is_left_out_unless_listed(spark, sf0001):
     found = workflow.encode(spark, sf0001, WorkflowConfig(table=TableSpec("subscriber_churn", "phone_number", "churn")))
     assert found.roles.categorical == ("state", "intl_plan", "vmail_plan", "is_prepaid")
+
+
+def test_comparison_over_time(spark, odd):
+    """No fitted row is later than a scored one, and rows of one time stay together."""
+    encoded = workflow.encode(spark, odd, WorkflowConfig(models=SMALL))
+    table = workflow.compare_over_time(encoded, "snapshot_ts").orderBy("model_order").collect()
+    assert [r.model_name for r in table] == list(ml.MODEL_NAMES)
+    times = sorted(r[0] for r in features.modelling_rows(encoded.clean, encoded.roles).select("snapshot_ts").collect() if r[0])
+    until = times[-(-4 * len(times) // 5) - 1]
+    for row in table:
+        assert row.train_until == until
+        assert (row.n_train, row.n_test) == (sum(t <= until for t in times), sum(t > until for t in times))
+
+
+def test_time_split_keeps_equal_times_together(spark):
+    rows = spark.sql("select id, timestamp_seconds(if(id < 7, id, 7)) as at from range(10)")
+    tagged = sampling.time_split(rows, "at").collect()
+    assert {r.split for r in tagged} == {"train"}
+    assert sampling.time_split(rows.where("id < 0"), "at").count() == 0
+
+
+def test_penalty_search_chooses_by_held_out_rows(spark, small_samples):
+    """The three candidates: one that keeps features, one that the penalty leaves without any, and a copy of the first."""
+    from dataclasses import replace
+    from math import log
+
+    empty = replace(SMALL, reg_param=50.0, elastic_net_param=1.0)
+    found = {r.config_id: r for r in workflow.search_penalty(small_samples, {3: SMALL, 5: empty, 9: SMALL}).collect()}
+    assert found[3].log_loss == pytest.approx(found[9].log_loss)
+    assert [i for i in found if found[i].chosen] == [min((3, 5, 9), key=lambda i: (found[i].log_loss, i))]
+    assert found[5].test_auc is None and 0.5 < next(r.test_auc for r in found.values() if r.chosen) <= 1
+    # Without features a model predicts the share of each label among the rows it was fitted on.
+    train = sampling.hash_folds(small_samples.train, "phone_number").groupBy("fold", "label").count().collect()
+    total = sum(r["count"] for r in train)
+    loss = 0.0
+    for r in train:
+        others = [o for o in train if o.fold != r.fold]
+        loss -= r["count"] * log(sum(o["count"] for o in others if o.label == r.label) / sum(o["count"] for o in others))
+    assert found[5].log_loss == pytest.approx(loss / total, rel=1e-3)
+    assert workflow.search_penalty(small_samples, {}).count() == 0

@@ -27,6 +27,7 @@ CASES = [
     ("target_crosstab", profiles.target_crosstab, sql.TARGET_CROSSTAB),
     ("categorical_profile", profiles.categorical_profile, sql.CATEGORICAL_PROFILE),
     ("class_counts", profiles.class_counts, sql.CLASS_COUNTS),
+    ("feature_drift_by_month", profiles.feature_drift_by_month, sql.FEATURE_DRIFT_BY_MONTH),
     ("frequent_values", profiles.frequent_values, sql.FREQUENT_VALUES),
     ("class_rates", profiles.class_rates, sql.CLASS_RATES),
     ("offer_numeric_profile", profiles.offer_numeric_profile, sql.OFFER_NUMERIC_PROFILE),

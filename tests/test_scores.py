@@ -24,6 +24,7 @@ CASES = [
     ("churner_lift_by_decile", scores.churner_lift_by_decile, sql.CHURNER_LIFT_BY_DECILE),
     ("model_drift_by_month", scores.model_drift_by_month, sql.MODEL_DRIFT_BY_MONTH),
     ("offer_outcomes_by_churn_risk", scores.offer_outcomes_by_churn_risk, sql.OFFER_OUTCOMES_BY_CHURN_RISK),
+    ("retention_contact_list", scores.retention_contact_list, sql.RETENTION_CONTACT_LIST),
 ]
 
 
