@@ -11,6 +11,8 @@ these are joined, and their windows are counted exactly. All steps are Spark exp
 from __future__ import annotations
 
 import math
+import re
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -80,36 +82,47 @@ def phrase_places(docs: DataFrame) -> DataFrame:
     )
 
 
-def matching_windows(docs: DataFrame) -> DataFrame:
-    """Label and containment of the notices that windows of ``docs`` (doc_id, spaced) match."""
+def matching_windows(docs: DataFrame, notices: Sequence[tuple[str, str]] = NOTICES) -> DataFrame:
+    """Label and containment of the ``notices`` that windows of ``docs`` (doc_id, spaced) match."""
     spark = docs.sparkSession
+    lowered = [(label, re.sub(_BREAK, " ", text.translate(str.maketrans(_UPPER, _LOWER))).split()) for label, text in notices]
+    lowered = [(label, tokens) for label, tokens in lowered if tokens]
+    if not lowered:
+        return spark.createDataFrame([], docs.select("doc_id").schema.add("label", "string").add("containment", "double"))
     texts = docs.select("doc_id", F.split(F.trim("spaced"), " ").alias("tokens"))
-    notices = [(label, text.lower().replace("-", " ").replace(".", " ").split()) for label, text in NOTICES]
-    known = sorted(set().union(*(tokens for _, tokens in notices)))
+    known = sorted(set().union(*(tokens for _, tokens in lowered)))
     used = texts.select(F.explode("tokens").alias("token")).where(F.col("token").isin(known)).groupBy("token").count()
     often = {r["token"]: r["count"] for r in used.collect()}
     order = sorted(known, key=lambda token: (often.get(token, 0), token))
+    rank = {token: i for i, token in enumerate(order)}
     index = []
-    for label, tokens in notices:
-        ranked = sorted(set(tokens), key=order.index)
+    for label, tokens in lowered:
+        ranked = sorted(set(tokens), key=rank.get)
         needed = math.ceil(CONTAINMENT * len(ranked) - 1e-9)
         index += [(token, label, ranked, needed, len(tokens) + OTHER_WORDS) for token in ranked[: len(ranked) - needed + 1]]
     table = spark.createDataFrame(index, "token string, label string, words array<string>, needed int, length int")
-    first = F.array(*(F.lit(token) for token in sorted({row[0] for row in index})))
+    in_order = lambda tokens: F.array(*map(F.lit, tokens))
+    first = in_order(sorted({row[0] for row in index}, key=rank.get))
 
     longest = max(row[4] for row in index)
     cut = F.expr(f"transform(sequence(0, (size(tokens) - 1) div {longest}), i -> slice(tokens, cast(i * {longest} + 1 as int), {2 * longest - 1}))")
     found = texts.where(F.arrays_overlap("tokens", first)).select("doc_id", F.explode(cut).alias("stretch"))
-    found = found.withColumn("token", F.explode(F.array_intersect("stretch", first))).join(F.broadcast(table), "token")
-    found = found.where("size(array_intersect(words, stretch)) >= needed")
+    # The notice words of the stretch, each once and rare ones first.
+    found = found.withColumn("held", F.array_intersect(in_order(order), "stretch")).where(F.size("held") >= min(row[3] for row in index))
+    found = found.withColumn("token", F.explode(F.array_intersect("held", first))).join(F.broadcast(table), "token")
+    found = found.where("size(held) - array_position(held, token) + 1 >= needed")
+    found = found.where("get(array_intersect(words, held), 0) = token and size(array_intersect(words, held)) >= needed")
     windows = "transform(sequence(1, greatest(size(stretch) - length + 1, 1)), i -> size(array_intersect(words, slice(stretch, i, length))))"
     found = found.withColumn("overlap", F.array_max(F.expr(windows))).where("overlap >= needed")
     return found.select("doc_id", "label", (F.col("overlap") / F.size("words")).alias("containment"))
 
 
-def scan(docs: DataFrame) -> DataFrame:
+def scan(docs: DataFrame, notices: Sequence[tuple[str, str]] = NOTICES) -> DataFrame:
     """Scan every row of ``docs`` (doc_id, text) for licenses.
 
+    ``notices`` are pairs of a label and a notice's text. Their words travel with the plan, so
+    a few thousand notices are the most.
+
     One row comes back for each: doc_id, n_words, n_base (places of the known phrases),
     first_word and last_word (their smallest and largest start), base_labels, labels (those
     of matching notices too) and score: the largest share of a notice found in one window,
@@ -119,7 +132,7 @@ def scan(docs: DataFrame) -> DataFrame:
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     spaced = texts.select("doc_id", _spaced(F.col("text")).alias("spaced"))
     base = phrase_places(spaced.withColumn("n_words", _count(F.col("spaced"))))
-    matches = matching_windows(spaced).groupBy("doc_id").agg(F.collect_set("label").alias("found"), F.max("containment").alias("containment"))
+    matches = matching_windows(spaced, notices).groupBy("doc_id").agg(F.collect_set("label").alias("found"), F.max("containment").alias("containment"))
     matches = run_area(docs.sparkSession, "licenses").write(matches, "matches")
     text_of = lambda labels: F.array_join(F.array_sort(F.array_distinct(labels)), ",")
     return base.join(matches, "doc_id", "left").select(

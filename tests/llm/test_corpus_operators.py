@@ -276,6 +276,30 @@ def test_license_notices_across_lines(spark):
     assert [found[i] for i in range(len(texts))] == ["mit", "bsd", "gpl", "cc-by-nc", "mit", "rights-reserved", ""] + ["mit"] * 60
 
 
+def test_notice_windows_against_brute_force(spark):
+    """Made-up notices and texts of few different words, so that many windows nearly match."""
+    rng = random.Random(11)
+    notices = [(f"n{k}", " ".join(rng.choices(WORDS[:24], k=k))) for k in (1, 2, 5, 9, 14, 20)] + [("none", "--")]
+    texts = [rng.choices(WORDS[: rng.choice((12, 24, 40))], k=rng.randrange(0, 90)) for _ in range(150)]
+    for i, text in enumerate(texts):
+        if i % 3 == 0:
+            at = rng.randrange(len(text) + 1)
+            words = rng.choice(notices[:-1])[1].split()
+            text[at:at] = [w for w in words if rng.random() < 0.95]
+    want = {}
+    for i, text in enumerate(texts):
+        for label, notice in notices[:-1]:
+            own, length = set(notice.split()), len(notice.split()) + licenses.OTHER_WORDS
+            most = max(len(own & set(text[j : j + length])) for j in range(max(1, len(text) - length + 1)))
+            if most >= licenses.CONTAINMENT * len(own) - 1e-9:
+                want.setdefault(i, {})[label] = most / len(own)
+    rows = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    found = licenses.scan(rows, notices).collect()
+    assert {r["doc_id"]: r["labels"] for r in found} == {i: ",".join(sorted(want.get(i, {}))) for i in range(len(texts))}
+    assert all(r["score"] == pytest.approx(max(want.get(r["doc_id"], {"": 0.0}).values())) for r in found)
+    assert {r["labels"] for r in licenses.scan(rows, []).collect()} == {""}
+
+
 def test_toxicity_of_held_out_texts(spark, docs, rows, empty):
     """The insult is made up for the test: one word of forty marks a toxic text."""
     text = lambda i: prose(i, 40) + (" Grobzak" + "ly" * (i % 3) + "!" if i % 4 == 0 else "")
