@@ -31,7 +31,7 @@ from pyspark.sql.window import Window
 from churnlab.llm.common import map_texts, sent_if_small, small_batches, with_ids
 from churnlab.llm.components import smallest_reachable
 from churnlab.llm.shingles import shingle_sets, stirred
-from churnlab.workarea import run_area
+from churnlab.workarea import RunArea, run_area
 
 #: Documents in one part of a block; a task holds the sets of two parts.
 BLOCK_DOCS = 256
@@ -142,35 +142,39 @@ def _linked(percent: int) -> Callable[[pa.Table], pa.Table]:
     return run
 
 
-def _blocks(sets: DataFrame, percent: int) -> DataFrame:
+def _blocks(sets: DataFrame, percent: int, area: RunArea) -> DataFrame:
     """Blocks of documents that may match: block, doc_id, n_shingles.
 
-    The documents that share a class are put in order of set size and cut where
-    the next is too large to match the one before. Each run of two or more is part of the
-    block of its smallest doc_id.
+    The set sizes that occur in a class are put in order and cut where the next is too large to
+    match the one before. Each run with two or more documents is part of the block of its
+    smallest doc_id. Documents are counted by class and size first, so a class that very many
+    share has only as many rows here as it has sizes.
     """
     steps = 4  # of set size, between sizes that can just match
-    size = F.floor(steps * F.log("n_shingles") / math.log(100 / percent) + 1e-9)
+    size = F.floor(steps * F.log("n_shingles") / math.log(100 / percent) + 1e-9).cast("int")
     lead = sets.select("doc_id", "n_shingles", F.explode("classes").alias("class")).withColumn("size", size)
-    by_size = Window.partitionBy("class").orderBy("size", "doc_id")
+    sizes = lead.groupBy("class", "size").agg(F.min("doc_id").alias("low"), F.count(F.lit(1)).alias("docs"))
+    by_size = Window.partitionBy("class").orderBy("size")
     opens = F.coalesce(F.col("size") - F.lag("size").over(by_size) > steps, F.lit(True))
-    ends = F.coalesce(F.lead("size").over(by_size) - F.col("size") > steps, F.lit(True))
-    lead = lead.withColumn("opens", opens).withColumn("ends", ends).withColumn("run", F.sum(F.col("opens").cast("int")).over(by_size))
-    block = F.min("doc_id").over(Window.partitionBy("class", "run"))
-    return lead.where("not (opens and ends)").select(block.alias("block"), "doc_id", "n_shingles").distinct()
+    runs = sizes.withColumn("opens", opens).withColumn("run", F.sum(F.col("opens").cast("int")).over(by_size))
+    run = Window.partitionBy("class", "run")
+    shared = runs.select("class", "size", F.min("low").over(run).alias("block"), F.sum("docs").over(run).alias("docs"))
+    shared = area.write(shared.where("docs > 1").drop("docs"), "shared_classes")
+    return lead.join(shared, ["class", "size"]).select("block", "doc_id", "n_shingles").distinct()
 
 
 def _parts(members: DataFrame, percent: int) -> DataFrame:
     """Deal the documents of each block (block, doc_id, n_shingles) to tasks (doc_id, block, task).
 
-    Set sizes fall into classes of ratio percent/100, so matches lie in the same class or in
-    neighbours. Each class is dealt into parts at random, and every two parts that may match
-    get a task, named by class and part of both.
+    A block of up to ``BLOCK_DOCS`` documents is one task. In larger ones, set sizes fall into
+    grades of ratio percent/100, so matches lie in the same grade or in neighbours. Each grade
+    is dealt into parts at random, and every two parts that may match get a task, named by
+    grade and part of both. Only large blocks are looked up, so none is gathered by its key.
     """
+    large = members.groupBy("block").agg(F.count(F.lit(1)).alias("docs")).where(F.col("docs") > BLOCK_DOCS)
     grade = F.floor(F.log("n_shingles") / math.log(100 / percent) + 1e-9).cast("int")
-    block = members.groupBy("block").agg(F.count(F.lit(1)).alias("docs")).where("docs > 1")
-    members = members.join(block, "block").withColumn("grade", F.when(F.col("docs") <= BLOCK_DOCS, 0).otherwise(grade))
-    counts = members.groupBy("block", "grade").agg(F.ceil(F.count(F.lit(1)) / BLOCK_DOCS).cast("int").alias("parts"))
+    graded = members.join(sent_if_small(large), "block", "left").withColumn("grade", F.when(F.col("docs").isNotNull(), grade))
+    counts = graded.where("grade is not null").groupBy("block", "grade").agg(F.ceil(F.count(F.lit(1)) / BLOCK_DOCS).cast("int").alias("parts"))
     near = lambda by, name: counts.select("block", (F.col("grade") + by).alias("grade"), F.col("parts").alias(name))
     split = (
         counts.join(near(-1, "above"), ["block", "grade"], "left")
@@ -181,10 +185,11 @@ def _parts(members: DataFrame, percent: int) -> DataFrame:
     same = task.format(n="parts", a="grade", i="least(p, part)", b="grade", j="greatest(p, part)")
     above = task.format(n="above", a="grade", i="part", b="grade + 1", j="p")
     below = task.format(n="below", a="grade - 1", i="p", b="grade", j="part")
-    none = "filter(" + task.format(n="1", a="0", i="0", b="0", j="0") + ", t -> false)"
-    tasks = f"concat({same}, if(above > 0, {above}, {none}), if(below > 0, {below}, {none}))"
+    one = task.format(n="1", a="0", i="0", b="0", j="0")
+    none = f"filter({one}, t -> false)"
+    tasks = f"if(parts is null, {one}, concat({same}, if(above > 0, {above}, {none}), if(below > 0, {below}, {none})))"
     return (
-        members.join(split, ["block", "grade"])
+        graded.join(sent_if_small(split), ["block", "grade"], "left")
         .withColumn("part", F.expr("cast(pmod(xxhash64(doc_id, 5), parts) as int)"))
         .select("doc_id", "block", F.explode(F.expr(tasks)).alias("task"))
     )
@@ -211,7 +216,7 @@ def near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> D
     first = area.write(first, "distinct_sets")
 
     firsts = sent_if_small(first.select(F.col("first_id").alias("doc_id")))
-    members = area.write(_blocks(sets.join(firsts, "doc_id", "left_semi"), percent), "members")
+    members = area.write(_blocks(sets.join(firsts, "doc_id", "left_semi"), percent, area), "members")
     parts = area.write(_parts(members, percent), "parts")
     wanted = with_ids(texts, parts.select("doc_id").distinct(), "doc_id", "left_semi")
     shingles = map_texts(wanted, _as_sets(shingle_words), "doc_id long, shingles binary")
