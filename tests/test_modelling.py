@@ -6,6 +6,7 @@ import math
 
 import pytest
 from helpers import assert_same, duck_rows
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 
 from churnlab.config import ModelSettings, TableSpec, WorkflowConfig
 from churnlab.operators import features, sampling, sparse_features
@@ -150,6 +151,21 @@ def test_same_seed_same_forest(spark, small_samples):
     assert a.toDebugString.split("\n", 1)[1] == b.toDebugString.split("\n", 1)[1]
 
 
+def test_large_forest_is_grown_in_groups(spark, small_samples, monkeypatch, tmp_path):
+    fit, grown = RandomForestClassifier.fit, []
+    monkeypatch.setattr(RandomForestClassifier, "fit", lambda self, rows: grown.append(self.getNumTrees()) or fit(self, rows))
+    model = ml.fit_model(ml.RANDOM_FOREST, ModelSettings(max_depth=2, n_trees=250), small_samples.train)
+    assert sorted(grown) == [50, 100, 100]
+    assert (model.getNumTrees, model.getOrDefault("numTrees"), model.getMaxDepth(), model.getSeed()) == (250, 250, 2, 1234)
+    bodies = [tree.toDebugString.split("\n", 1)[1] for tree in model.trees]
+    assert bodies[:50] != bodies[100:150] != bodies[200:] != bodies[:50]
+    assert model.featureImportances.toArray().sum() == pytest.approx(1.0)
+    model.write().save(f"{tmp_path}/forest")
+    loaded = RandomForestClassificationModel.load(f"{tmp_path}/forest")
+    chances = [[r.probability[1] for r in m.transform(small_samples.test).collect()] for m in (model, loaded)]
+    assert chances[0] == pytest.approx(chances[1])
+
+
 def test_hash_split_matches_md5_rule(spark, sf001):
     got = {(r.phone_number, r.split) for r in modelling.churn_train_test_split(spark, sf001).select("phone_number", "split").collect()}
     want = {(r[0], r[3]) for r in duck_rows(sf001, sql.CHURN_TRAIN_TEST_SPLIT)}
