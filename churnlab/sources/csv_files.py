@@ -33,8 +33,9 @@ READ_OPTIONS = FORMAT | {
     "nullValue": "\x00null\x00",
 }
 WRITE_OPTIONS = FORMAT | {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
-#: Rows of a written file, so that each suits one reading task.
-ROWS_PER_FILE = 500_000
+#: Rows of a written file. A task that reads whole files takes them until it has
+#: ``spark.sql.files.maxPartitionBytes``, so the last one adds its full size to that.
+ROWS_PER_FILE = 100_000
 _MALFORMED = "__malformed_record"
 
 

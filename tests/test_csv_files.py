@@ -38,3 +38,10 @@ def test_files_of_both_line_ends(spark, tmp_path):
     found = import_csv(spark, str(tmp_path))
     assert {tuple(r) for r in found.rows.collect()} == {(1, "two\nlines"), (2, None), (3, "Di")}
     assert found.malformed.count() == 0
+
+
+def test_large_partitions_are_written_as_several_files(spark, tmp_path):
+    write_csv(spark.range(0, 250_001, 1, 1), f"{tmp_path}/files")
+    files = list((tmp_path / "files").glob("part-*"))
+    assert sum(len(f.read_text().splitlines()) - 1 for f in files) == 250_001
+    assert max(f.read_text().count("\n") for f in files) <= 100_001
