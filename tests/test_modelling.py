@@ -166,6 +166,21 @@ def test_large_forest_is_grown_in_groups(spark, small_samples, monkeypatch, tmp_
     assert chances[0] == pytest.approx(chances[1])
 
 
+def test_small_samples_are_trained_in_few_tasks(spark, small_samples, monkeypatch):
+    cores = spark.sparkContext.defaultParallelism
+    spread = small_samples.train.repartition(2 * cores + 1)
+    rows = ml.training_rows(spread)
+    assert rows.rdd.getNumPartitions() == 1
+    assert rows.exceptAll(spread.select("label", "features")).isEmpty() and rows.count() == spread.count()
+    monkeypatch.setattr(ml, "TRAIN_ROWS_PER_TASK", 1)
+    assert ml.training_rows(spread).rdd.getNumPartitions() == 2 * cores
+    fit, used = RandomForestClassifier.fit, []
+    monkeypatch.setattr(ml, "TRAIN_ROWS_PER_TASK", spread.count())
+    monkeypatch.setattr(RandomForestClassifier, "fit", lambda self, df: used.append(df.rdd.getNumPartitions()) or fit(self, df))
+    ml.fit_model(ml.RANDOM_FOREST, SMALL, spread)
+    assert used == [1]
+
+
 def test_hash_split_matches_md5_rule(spark, sf001):
     got = {(r.phone_number, r.split) for r in modelling.churn_train_test_split(spark, sf001).select("phone_number", "split").collect()}
     want = {(r[0], r[3]) for r in duck_rows(sf001, sql.CHURN_TRAIN_TEST_SPLIT)}
