@@ -181,6 +181,17 @@ def test_small_samples_are_trained_in_few_tasks(spark, small_samples, monkeypatc
     assert used == [1]
 
 
+def test_training_rows_are_dealt_evenly(spark, small_samples, monkeypatch):
+    """Partitions without rows, as written samples are often read, don't leave cores idle."""
+    cores = spark.sparkContext.defaultParallelism
+    crowded = small_samples.train.coalesce(1).union(small_samples.train.where("false").repartition(cores))
+    monkeypatch.setattr(ml, "TRAIN_ROWS_PER_TASK", 1)
+    rows = ml.training_rows(crowded)
+    sizes = rows.rdd.mapPartitions(lambda part: [sum(1 for _ in part)]).collect()
+    assert len(sizes) == cores and sum(sizes) == crowded.count() and max(sizes) - min(sizes) <= 2
+    assert rows.collect() == ml.training_rows(crowded).collect()
+
+
 def test_hash_split_matches_md5_rule(spark, sf001):
     got = {(r.phone_number, r.split) for r in modelling.churn_train_test_split(spark, sf001).select("phone_number", "split").collect()}
     want = {(r[0], r[3]) for r in duck_rows(sf001, sql.CHURN_TRAIN_TEST_SPLIT)}
